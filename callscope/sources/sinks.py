@@ -39,7 +39,46 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
+    hadoop_path, fs = _fs(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers written under ``table`` (folders named ``version=<n>``)."""
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version of ``table`` and return that version's path.
+
+    Readers take the newest complete version, so a failed write never leaves a
+    half-written table behind the current one.
+    """
+    spark = df.sparkSession
+    done = versions(spark, table)
+    path = f"{table.rstrip('/')}/version={(done[-1] + 1) if done else 0}"
+    write_table(df, path, partition_by)
+    return path
+
+
+def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The newest version of ``table``, or None when it has none yet."""
+    done = versions(spark, table)
+    if not done:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{table.rstrip('/')}/version={done[-1]}")
