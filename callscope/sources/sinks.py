@@ -82,3 +82,16 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table.rstrip('/')}/version={done[-1]}")
+
+
+def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[str] | None = None) -> None:
+    """Add ``df`` to ``table`` as batch ``batch_id``.
+
+    Rows land in partitions keyed by ``batch_id`` (after any ``partition_by``
+    columns) and replace only that batch's earlier rows, so a replayed batch
+    leaves the table as one run would.
+    """
+    from pyspark.sql import functions as F
+
+    cols = list(partition_by or []) + ["batch_id"]
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), table, cols)

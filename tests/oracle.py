@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(root: str):
@@ -20,6 +21,8 @@ def duck(root: str):
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
