@@ -11,7 +11,7 @@ the last value wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -32,6 +32,30 @@ def parse_strict(text: Column) -> Column:
     return F.when(is_json(text), F.get(_items(text, ",0]"), 0))
 
 
+def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` plus ``out``: ``text`` parsed strictly (see ``parse_strict``), each parse done once.
+
+    The two wrapped parses are produced by a one-row generator.  Catalyst does
+    not push a filter on a generator's output beneath the generator, so a
+    later filter on the parsed value (say, on its kind) cannot be moved below
+    the parse and repeat it, or run it ahead of a repartition that spreads
+    the parsing work.
+    """
+    wrapped = F.struct(_items(F.col(text), "]").alias("_w1"), _items(F.col(text), ",0]").alias("_w2"))
+    staged = df.select("*", F.inline(F.array(wrapped)))
+    ok = F.coalesce((F.size("_w1") == 1) & (F.size("_w2") == 2), F.lit(False))
+    return staged.select(*df.columns, F.when(ok, F.get(F.col("_w2"), 0)).alias(out))
+
+
+# JSON white space, then an opening brace: a well-formed text starting so is an object.
+OBJECT_TEXT = r"^[ \t\n\r]*\{"
+
+
+def text_is_object(text: Column) -> Column:
+    """For text already known to be one JSON value: whether that value is an object (no re-scan of the value)."""
+    return F.regexp_like(text, F.lit(OBJECT_TEXT))
+
+
 def field(v: Column, key: str) -> Column:
     """The member ``key`` of object ``v`` as a VARIANT; SQL NULL when absent, a JSON null stays a VARIANT null."""
     return F.variant_get(v, f"$.{key}", "variant")

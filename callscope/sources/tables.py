@@ -39,3 +39,14 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
         folder, _, leaf = path.rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
+
+    CPU-heavy row work (JSON parsing, regex redaction) on a small file would
+    otherwise run in one task; a large input already has enough splits and
+    is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
