@@ -21,24 +21,6 @@ Request = dict[str, Any]
 Result = Any
 
 
-def _tokens(result: Any, first: str, second: str) -> int | None:
-    """A token count from the result's usage: ``first`` when present (0 counts), else ``second``."""
-    usage = result.get("usage", result) if isinstance(result, dict) else {}
-    if not isinstance(usage, dict):
-        return None
-    value = usage.get(first)
-    if value is None:
-        value = usage.get(second)
-    return int(value) if value is not None else None
-
-
-def _default_output(result: Any) -> str | None:
-    if isinstance(result, dict):
-        text = result.get("text")
-        return None if text is None else str(text)
-    return None if result is None else str(result)
-
-
 def run_inference(
     requests: DataFrame,
     call: Callable[[Request], Result],
@@ -54,9 +36,28 @@ def run_inference(
     prompt_tokens; output_tokens, else completion_tokens).  The output has the
     captured-call columns, ready for ``calls_to_logs``.
     """
-    extract = extract_output or _default_output
     columns = [f.name for f in LLM_CALLS.fields]
 
+    # Helpers are nested so the task function ships whole to Python workers,
+    # which then need nothing from this package.
+    def tokens(result: Any, first: str, second: str) -> int | None:
+        """A token count from the result's usage: ``first`` when present (0 counts), else ``second``."""
+        usage = result.get("usage", result) if isinstance(result, dict) else {}
+        if not isinstance(usage, dict):
+            return None
+        value = usage.get(first)
+        if value is None:
+            value = usage.get(second)
+        return int(value) if value is not None else None
+
+    def default_output(result: Any) -> str | None:
+        if isinstance(result, dict):
+            text = result.get("text")
+            return None if text is None else str(text)
+        return None if result is None else str(result)
+
+    extract = extract_output or default_output
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
@@ -65,8 +66,8 @@ def run_inference(
                 try:
                     result = call(req)
                     ended = dt.datetime.now(dt.timezone.utc)
-                    row = dict(output_text=extract(result), input_tokens=_tokens(result, "input_tokens", "prompt_tokens"),
-                               output_tokens=_tokens(result, "output_tokens", "completion_tokens"), failed=False, error=None)
+                    row = dict(output_text=extract(result), input_tokens=tokens(result, "input_tokens", "prompt_tokens"),
+                               output_tokens=tokens(result, "output_tokens", "completion_tokens"), failed=False, error=None)
                 except Exception as exc:  # a failed model call becomes an ERROR row
                     ended = dt.datetime.now(dt.timezone.utc)
                     row = dict(output_text=None, input_tokens=None, output_tokens=None, failed=True, error=str(exc))
