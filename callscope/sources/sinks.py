@@ -49,19 +49,24 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers written under ``table`` (folders named ``version=<n>``)."""
+def partition_values(spark: SparkSession, table: str, column: str) -> list[int]:
+    """Integer values of the ``column=<n>`` folders directly under ``table``, sorted."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(f"{column}="):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers written under ``table`` (folders named ``version=<n>``)."""
+    return partition_values(spark, table, "version")
+
+
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of ``table`` and return that version's path.
 
