@@ -76,9 +76,10 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     entries = ingest_entries(parsed, envelopes=False, singles=True)
     stored = stored_keys(spark, read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id)
     order = F.struct(F.col("received_at"), F.col("request_id"))
-    classified = I.classify(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order).checkpoint()
-    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
-    norm = I.normalize(classified)
+    flagged = I.flag_entries(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order).checkpoint()
+    classified = I.assign_outcomes(flagged).checkpoint()
+    append_batch(I.created_rows(spread(classified)), f"{out}/inference_logs", batch_id, ["requested_date"])
+    norm = I.normalize(spread(classified))
     created = F.col("outcome") == "created"
     return norm.select(
         "request_id", "outcome",

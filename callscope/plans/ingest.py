@@ -105,8 +105,10 @@ def run_ingest(
     receipts come from the same computation.
     """
     stored = stored_keys(spark, stored_base, out, batch_id)
-    classified = I.classify(entries, thread_ids, stored).checkpoint()
-    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
+    flagged = I.flag_entries(entries, thread_ids, stored).checkpoint()
+    classified = I.assign_outcomes(flagged).checkpoint()
+    # Normalizing (time parsing, preview redaction) is CPU work on few bytes; spread it over the cores.
+    append_batch(I.created_rows(spread(classified)), f"{out}/inference_logs", batch_id, ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     return spark.read.parquet(f"{out}/receipts").where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
 
