@@ -61,19 +61,16 @@ def has_pii(text: Column, profile: str = "server") -> Column:
 
     A tag never matches any rule, and a rule that finds nothing leaves the
     text as it was, so the text changes exactly when some rule matches the
-    original.  Matching stops at the first hit, which is cheaper than
-    rewriting.
+    original.  Detection therefore needs no rewriting and no ordering: one
+    scan with the rules as alternatives (email, the costly one, only when
+    the text holds an '@').
     """
-    hits = [
-        (F.contains(text, F.lit("@")) & F.regexp_like(text, F.lit(rule[1])))
-        if rule is EMAIL
-        else F.regexp_like(text, F.lit(rule[1]))
-        for rule in PROFILES[profile]
-    ]
-    out = hits[0]
-    for hit in hits[1:]:
-        out = out | hit
-    return out
+    rules = PROFILES[profile]
+    others = "|".join(f"(?:{pattern})" for _, pattern in rules if _ != EMAIL[0])
+    hit = F.regexp_like(text, F.lit(others))
+    if EMAIL in rules:
+        hit = hit | (F.contains(text, F.lit("@")) & F.regexp_like(text, F.lit(EMAIL[1])))
+    return hit
 
 
 def cut(text: Column, max_len: int = PREVIEW_LENGTH) -> Column:

@@ -9,7 +9,7 @@ from callscope.functions.times import utc_date
 from callscope.operators import text as X
 from callscope.session import configure, scratch_path
 from callscope.sources.sinks import write_version
-from callscope.sources.tables import read_table
+from callscope.sources.tables import read_table, spread
 
 SEARCH_TERM = "Café"
 
@@ -17,14 +17,14 @@ SEARCH_TERM = "Café"
 def redact_pii(spark: SparkSession, root: str) -> DataFrame:
     """Every message's content with the server's six rules applied."""
     configure(spark)
-    return X.redact_pii(read_table(spark, root, "chat_messages", ["id", "content"]))
+    return X.redact_pii(spread(read_table(spark, root, "chat_messages", ["id", "content"])))
 
 
 def make_previews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Backfill message previews under the current rule and write the new message table version."""
     configure(spark)
     out = out or scratch_path(spark, "make_previews")
-    path = write_version(X.with_previews(read_table(spark, root, "chat_messages")), f"{out}/chat_messages")
+    path = write_version(X.with_previews(spread(read_table(spark, root, "chat_messages"))), f"{out}/chat_messages")
     return spark.read.parquet(path).select("id", "content_preview")
 
 
@@ -32,7 +32,7 @@ def scrub_error_messages(spark: SparkSession, root: str, out: str | None = None)
     """Redact stored error messages and write the new log table version, partitioned by request date."""
     configure(spark)
     out = out or scratch_path(spark, "scrub_error_messages")
-    logs = X.scrub_error_messages(read_table(spark, root, "inference_logs"))
+    logs = X.scrub_error_messages(spread(read_table(spark, root, "inference_logs")))
     dated = logs.withColumn("requested_date", utc_date(F.col("requested_at")))
     path = write_version(dated, f"{out}/inference_logs", ["requested_date"])
     return spark.read.parquet(path).where(F.col("error_message").isNotNull()).select("id", "error_message")
@@ -41,12 +41,13 @@ def scrub_error_messages(spark: SparkSession, root: str, out: str | None = None)
 def pii_leak_audit(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return X.pii_leak_audit(
-        read_table(spark, root, "chat_messages", ["content"]),
+        spread(read_table(spark, root, "chat_messages", ["content"])),
         read_table(spark, root, "chat_threads", ["title"]),
-        read_table(spark, root, "inference_logs", ["error_message", "metadata", "input_preview", "output_preview"]),
+        spread(read_table(spark, root, "inference_logs", ["error_message", "metadata", "input_preview", "output_preview"])),
     )
 
 
 def search_messages(spark: SparkSession, root: str, term: str = SEARCH_TERM) -> DataFrame:
     configure(spark)
-    return X.search_messages(read_table(spark, root, "chat_messages", ["id", "conversation_id", "role", "content", "created_at"]), term)
+    messages = spread(read_table(spark, root, "chat_messages", ["id", "conversation_id", "role", "content", "created_at"]))
+    return X.search_messages(messages, term)
