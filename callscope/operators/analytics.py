@@ -246,19 +246,23 @@ PAGE_COLUMNS = [
 def logs_page(logs: DataFrame, threads: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
     """One offset page of logs, newest first, with the conversation's title and status.
 
-    Only ``page * limit`` rows survive the per-task top-k, so the page is
-    joined to the thread table by broadcasting the page itself, a side whose
-    size the paging parameters bound.
+    Only ``page * limit`` rows survive the per-task top-k; the page is
+    checkpointed once so the log table is scanned once.  The page's
+    conversation ids (at most ``limit``, a bound set by the paging
+    parameters) are broadcast to pick the matching threads out of the thread
+    table without shuffling it; those few threads are then joined to the page.
     """
     page, limit = _check_paging(page, limit)
     offset = (page - 1) * limit
     top = logs.select(*PAGE_COLUMNS).orderBy(*_newest_first()).limit(offset + limit)
     ranked = top.select(F.row_number().over(Window.orderBy(*_newest_first())).alias("_pos"), *PAGE_COLUMNS).where(
         F.col("_pos") > offset
-    )
+    ).checkpoint()
     conv = threads.select(F.col("id").alias("_tid"), F.col("title").alias("conversation_title"),
                           F.col("status").alias("conversation_status"))
-    joined = conv.join(F.broadcast(ranked), F.col("_tid") == F.col("conversation_id"), "right")
+    keys = F.broadcast(ranked.select(F.col("conversation_id").alias("_cid")))
+    wanted = conv.join(keys, F.col("_tid") == F.col("_cid"), "left_semi")
+    joined = ranked.join(F.broadcast(wanted), F.col("conversation_id") == F.col("_tid"), "left")
     return joined.select(
         (F.col("_pos") - F.lit(offset)).cast("int").alias("rank"), *PAGE_COLUMNS, "conversation_title",
         "conversation_status",
