@@ -9,7 +9,7 @@ from callscope.operators import calls as K
 from callscope.operators import conversations as C
 from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
-from callscope.plans.ingest import ingest_entries, stored_keys
+from callscope.plans.ingest import classify_once, ingest_entries, stored_keys
 from callscope.session import configure, scratch_path
 from callscope.sources.sinks import append_batch, write_version
 from callscope.sources.tables import read_table, spread
@@ -76,9 +76,8 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     entries = ingest_entries(parsed, envelopes=False, singles=True)
     stored = stored_keys(spark, read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id)
     order = F.struct(F.col("received_at"), F.col("request_id"))
-    flagged = I.flag_entries(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order).checkpoint()
-    classified = I.assign_outcomes(flagged).checkpoint()
-    append_batch(I.created_rows(spread(classified)), f"{out}/inference_logs", batch_id, ["requested_date"])
+    classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
+    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
     norm = I.normalize(spread(classified))
     created = F.col("outcome") == "created"
     return norm.select(

@@ -9,6 +9,7 @@ table plus every other batch already appended under ``out``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,12 @@ def explode_log_batches(spark: SparkSession, root: str) -> DataFrame:
     return I.explode_log_batches(_parsed(spark, root))
 
 
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    return I.entries_of_objects(I.log_entries(_parsed(spark, root)))
+
+
 def validate_logs(spark: SparkSession, root: str) -> DataFrame:
-    return I.log_entries(_parsed(spark, root)).select("arrival_seq", "pos", "errors", "valid")
+    return _entries(spark, root).select("arrival_seq", "pos", "errors", "valid")
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -42,19 +47,19 @@ def validate_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_logs(spark: SparkSession, root: str) -> DataFrame:
-    valid = I.log_entries(_parsed(spark, root)).where("valid")
+    valid = _entries(spark, root).where("valid")
     return I.normalize(valid).select("arrival_seq", "pos", *I.NORMALIZED_COLUMNS, "storable")
 
 
 def split_orphan_logs(spark: SparkSession, root: str) -> DataFrame:
-    valid = I.entry_keys(I.log_entries(_parsed(spark, root)).where("valid"))
+    valid = I.entry_keys(_entries(spark, root).where("valid"))
     ids = read_table(spark, root, "chat_threads", ["id"])
     j = valid.join(ids, valid.conversation_id == ids.id, "left")
     return j.select("arrival_seq", "pos", "conversation_id", F.col("id").isNull().alias("orphan"))
 
 
 def dedup_logs(spark: SparkSession, root: str) -> DataFrame:
-    entries = I.entry_keys(I.log_entries(_parsed(spark, root)))
+    entries = I.entry_keys(_entries(spark, root))
     return I.dedup_logs(entries, read_table(spark, root, "inference_logs", ["request_id"]))
 
 
@@ -73,10 +78,10 @@ def stored_keys(spark: SparkSession, base: DataFrame, out: str, batch_id: str) -
 
 
 def ingest_entries(parsed: DataFrame, envelopes: bool, singles: bool) -> DataFrame:
-    """The entries one ingest run considers, with their keys, plus unparsable single bodies.
+    """The entries one ingest run considers: entries of accepted envelopes and/or every other body.
 
-    Entries of rejected envelopes are dropped whole; bodies that are not a
-    JSON object become invalid single entries.
+    Entries of rejected envelopes are dropped whole; a body that is not a
+    JSON object stays as one invalid single entry.
     """
     entries = I.entry_keys(I.log_entries(parsed))
     keep = F.lit(False)
@@ -84,16 +89,22 @@ def ingest_entries(parsed: DataFrame, envelopes: bool, singles: bool) -> DataFra
         keep = keep | (F.col("in_batch") & F.col("batch_accepted"))
     if singles:
         keep = keep | ~F.col("in_batch")
-    chosen = entries.where(keep)
-    if singles:
-        junk = parsed.where(F.col("kind").isNull() | (F.col("kind") == "other")).select(
-            "arrival_seq", "received_at", F.lit(None).cast("int").alias("pos"), F.col("doc").alias("entry"),
-            F.array(F.lit("entry")).alias("errors"), F.lit(False).alias("in_batch"), F.lit(True).alias("batch_accepted"),
-            F.lit(False).alias("valid"), F.lit(None).cast("string").alias("request_id"),
-            F.lit(None).cast("string").alias("conversation_id"), F.lit(True).alias("storable"),
-        )
-        chosen = chosen.unionByName(junk.select(*chosen.columns))
-    return chosen
+    return entries.where(keep)
+
+
+def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame, order=None) -> DataFrame:
+    """Classify ``entries`` and checkpoint the result.
+
+    The flagged entries are read twice (for the winners and for the join
+    back).  They are persisted for that: the cached rows keep their
+    partitioning by request id, so neither read shuffles them again or
+    parses the bodies again, and a lost executor only recomputes its blocks.
+    """
+    flagged = I.flag_entries(entries, thread_ids, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return I.assign_outcomes(flagged).checkpoint()
+    finally:
+        flagged.unpersist()
 
 
 def run_ingest(
@@ -105,10 +116,8 @@ def run_ingest(
     receipts come from the same computation.
     """
     stored = stored_keys(spark, stored_base, out, batch_id)
-    flagged = I.flag_entries(entries, thread_ids, stored).checkpoint()
-    classified = I.assign_outcomes(flagged).checkpoint()
-    # Normalizing (time parsing, preview redaction) is CPU work on few bytes; spread it over the cores.
-    append_batch(I.created_rows(spread(classified)), f"{out}/inference_logs", batch_id, ["requested_date"])
+    classified = classify_once(entries, thread_ids, stored)
+    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     return spark.read.parquet(f"{out}/receipts").where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
 
