@@ -111,3 +111,25 @@ def merge_rollups(existing: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Replace the hours ``recomputed`` covers and keep every other hour of ``existing``."""
     kept = existing.join(recomputed.select("hour"), "hour", "left_anti")
     return kept.select(*ROLLUP_COLUMNS).unionByName(recomputed.select(*ROLLUP_COLUMNS))
+
+
+def daily_model_usage(logs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per UTC day of requested_at, provider and model: calls, errors, token sums and priced cost.
+
+    Each call is priced as ``with_costs`` prices it (rounded per call); calls
+    without a price row or token counts add nothing to the cost and are not
+    counted in ``priced_calls``.  The grouping keys are few per day, so the
+    partial aggregates leave almost nothing to shuffle.
+    """
+    costed = with_costs(logs, prices)
+    return costed.groupBy(
+        utc_date(F.col("requested_at")).alias("day"), "provider", "model"
+    ).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("status") == F.lit("ERROR")).alias("error_calls"),
+        F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("long").alias("input_tokens"),
+        F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("long").alias("output_tokens"),
+        F.coalesce(F.sum("total_tokens"), F.lit(0)).cast("long").alias("total_tokens"),
+        F.count("cost_usd_micro").alias("priced_calls"),
+        F.coalesce(F.sum("cost_usd_micro"), F.lit(0)).cast("long").alias("cost_usd_micro"),
+    )

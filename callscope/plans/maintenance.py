@@ -74,3 +74,11 @@ def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> Da
     logs = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms", "input_tokens",
                                                       "output_tokens", "total_tokens"])
     return spark.read.parquet(refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups")).select(*M.ROLLUP_COLUMNS)
+
+
+def daily_model_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily calls, errors, tokens and priced cost per provider and model."""
+    configure(spark)
+    logs = read_table(spark, root, "inference_logs", ["requested_at", "provider", "model", "status", "input_tokens",
+                                                      "output_tokens", "total_tokens"])
+    return M.daily_model_usage(logs, read_table(spark, root, "model_prices"))

@@ -43,3 +43,25 @@ SELECT make_timestamp(CAST(floor(epoch(requested_at) / 3600) * 3600 * 1000000 AS
 FROM inference_logs
 GROUP BY 1
 """
+
+DAILY_MODEL_USAGE_SQL = """
+SELECT day, provider, model,
+       count(*) AS calls,
+       count(*) FILTER (WHERE status = 'ERROR') AS error_calls,
+       coalesce(sum(input_tokens), 0)::BIGINT AS input_tokens,
+       coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens,
+       coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+       count(cost) AS priced_calls,
+       coalesce(sum(cost), 0)::BIGINT AS cost_usd_micro
+FROM (
+  SELECT CAST(to_timestamp(floor(epoch(l.requested_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+         l.provider, l.model, l.status, l.input_tokens, l.output_tokens, l.total_tokens,
+         CASE WHEN p.provider IS NOT NULL AND (l.input_tokens IS NOT NULL OR l.output_tokens IS NOT NULL)
+              THEN (2 * (coalesce(l.input_tokens, 0)::BIGINT * p.input_usd_micro_per_1k
+                         + coalesce(l.output_tokens, 0)::BIGINT * p.output_usd_micro_per_1k) + 1000) // 2000
+         END AS cost
+  FROM inference_logs l
+  LEFT JOIN (SELECT DISTINCT * FROM model_prices) p ON p.provider = l.provider AND p.model = l.model
+) c
+GROUP BY day, provider, model
+"""

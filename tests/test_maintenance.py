@@ -15,6 +15,7 @@ CASES = [
     ("archive_old_logs", P.archive_old_logs, SQL.ARCHIVE_OLD_LOGS_SQL),
     ("orphan_audit", P.orphan_audit, SQL.ORPHAN_AUDIT_SQL),
     ("hourly_rollups", P.hourly_rollups, SQL.HOURLY_ROLLUPS_SQL),
+    ("daily_model_usage", P.daily_model_usage, SQL.DAILY_MODEL_USAGE_SQL),
 ]
 
 
