@@ -184,12 +184,16 @@ def series_cutoff(as_of: str | dt.datetime, hours: int) -> dt.datetime:
 def hourly_timeseries(logs: DataFrame, as_of: str | dt.datetime, hours: int = 24) -> DataFrame:
     """Per UTC hour since ``as_of - hours`` (inclusive, no upper bound): calls, mean SUCCESS latency, errors.
 
-    The cutoff is a literal, so the filter reaches the Parquet scan.  Hours
+    The cutoff is a literal, so the filter reaches the Parquet scan (and
+    prunes date partitions when the table is stored by request date).  Hours
     without calls are not filled in; an hour without SUCCESS latencies has a
     NULL mean.
     """
     cutoff = series_cutoff(as_of, hours)
     recent = logs.where(F.col("requested_at") >= F.lit(cutoff))
+    if "requested_date" in logs.columns:
+        # Tables stored by request date: the same bound on the partition column prunes whole folders.
+        recent = recent.where(F.col("requested_date") >= F.lit(cutoff.date()))
     agg = recent.groupBy(utc_hour(F.col("requested_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("count"),
         F.sum(_success(F.col("latency_ms").cast("long"))).alias("s"),

@@ -9,7 +9,7 @@ from callscope.functions.numbers import mean_half_up, percent_2dp
 from callscope.functions.times import utc_hour
 from callscope.operators import analytics as A
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import write_table
+from callscope.sources.sinks import read_written, write_table
 from callscope.sources.tables import read_table
 
 # Reporting instant of the dashboard series unless a caller passes its own.
@@ -209,4 +209,4 @@ def dashboard_refresh(
     write_table(A.recent_logs(logs, recent_n), f"{out}/recent_logs")
     write_table(series, f"{out}/hourly_timeseries")
     write_table(result, f"{out}/overview")
-    return spark.read.parquet(f"{out}/overview")
+    return read_written(spark, f"{out}/overview", result)

@@ -9,7 +9,7 @@ from callscope.functions.times import utc_date
 from callscope.operators import conversations as C
 from callscope.operators.responses import assemble_responses
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import append_batch, write_table, write_version
+from callscope.sources.sinks import append_batch, plus_columns, read_written, write_table, write_version
 from callscope.sources.tables import read_table
 
 
@@ -75,8 +75,10 @@ def build_messages(spark: SparkSession, root: str, out: str | None = None, batch
     configure(spark)
     out = out or scratch_path(spark, "build_messages")
     rows = C.build_messages(_admitted(spark, root), assemble_responses(read_table(spark, root, "chat_frames")))
-    append_batch(rows.select(*C.MESSAGE_COLUMNS, "request_id"), f"{out}/chat_messages", batch_id)
-    written = spark.read.parquet(f"{out}/chat_messages").where(F.col("batch_id") == batch_id)
+    new = rows.select(*C.MESSAGE_COLUMNS, "request_id")
+    append_batch(new, f"{out}/chat_messages", batch_id)
+    written = read_written(spark, f"{out}/chat_messages", plus_columns(new, batch_id="string"))
+    written = written.where(F.col("batch_id") == batch_id)
     return written.select("request_id", "conversation_id", "role", "content", "content_preview", "created_at")
 
 
@@ -85,8 +87,9 @@ def apply_completed_turns(spark: SparkSession, root: str, out: str | None = None
     configure(spark)
     out = out or scratch_path(spark, "apply_completed_turns")
     completed = C.completed_turns(_admitted(spark, root), assemble_responses(read_table(spark, root, "chat_frames")))
-    path = write_version(C.apply_completed_turns(_threads(spark, root), completed), f"{out}/chat_threads")
-    return spark.read.parquet(path).select("id", "title", "status", "updated_at")
+    updated = C.apply_completed_turns(_threads(spark, root), completed)
+    path = write_version(updated, f"{out}/chat_threads")
+    return read_written(spark, path, updated).select("id", "title", "status", "updated_at")
 
 
 def create_conversations(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "thread_requests") -> DataFrame:
@@ -105,7 +108,7 @@ def cancel_conversations(spark: SparkSession, root: str, out: str | None = None)
     updated, unknown = C.cancel_conversations(_threads(spark, root), read_table(spark, root, "thread_actions"))
     write_table(unknown, f"{out}/errors/cancel_unknown_ids")
     path = write_version(updated, f"{out}/chat_threads")
-    return spark.read.parquet(path).select("id", "status", "updated_at")
+    return read_written(spark, path, updated).select("id", "status", "updated_at")
 
 
 def _write_cascade(spark: SparkSession, root: str, out: str, removed: DataFrame, threads: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def _write_cascade(spark: SparkSession, root: str, out: str, removed: DataFrame,
     }
     for name, (df, parts) in tables.items():
         path = write_version(df, f"{out}/{name}", parts)
-        kept = spark.read.parquet(path).count()
+        kept = read_written(spark, path, df).count()
         rows.append((name, kept, sources[name].count() - kept))
     return spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_removed bigint")
 
@@ -152,5 +155,6 @@ def apply_thread_actions(spark: SparkSession, root: str, out: str | None = None)
     outcomes = C.sequence_actions(threads, read_table(spark, root, "thread_actions")).checkpoint()
     removed = outcomes.where(F.col("outcome") == "deleted").select(F.col("conversation_id").alias("id"))
     _write_cascade(spark, root, out, removed, C.apply_sequenced(threads, outcomes))
-    write_table(outcomes.select("action_id", "conversation_id", "action", "outcome"), f"{out}/thread_action_results")
-    return spark.read.parquet(f"{out}/thread_action_results")
+    results = outcomes.select("action_id", "conversation_id", "action", "outcome")
+    write_table(results, f"{out}/thread_action_results")
+    return read_written(spark, f"{out}/thread_action_results", results)

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 
 from callscope.operators import ingest as I
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import append_batch, path_exists
+from callscope.sources.sinks import append_batch, path_exists, read_written
 from callscope.sources.tables import read_table, spread
 
 RECEIPT_COLUMNS = ["arrival_seq", "pos", "request_id", "outcome", "log_id"]
+RECEIPT_SCHEMA = "arrival_seq bigint, pos int, request_id string, outcome string, log_id string, batch_id string"
+# The appended log table: stored columns plus the partition columns of the append.
+APPENDED_SCHEMA = (
+    "id string, conversation_id string, request_id string, provider string, model string, status string, "
+    "latency_ms int, input_tokens int, output_tokens int, total_tokens int, cost_usd_micro int, "
+    "requested_at timestamp, responded_at timestamp, input_preview string, output_preview string, "
+    "error_code string, error_message string, metadata string, created_at timestamp, requested_date date, "
+    "batch_id string"
+)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +81,7 @@ def stored_keys(spark: SparkSession, base: DataFrame, out: str, batch_id: str) -
     table = f"{out}/inference_logs"
     keys = base.select("request_id", "id")
     if path_exists(spark, table):
-        appended = spark.read.parquet(table).where(F.col("batch_id") != batch_id).select("request_id", "id")
+        appended = read_written(spark, table, APPENDED_SCHEMA).where(F.col("batch_id") != batch_id).select("request_id", "id")
         keys = keys.unionByName(appended)
     return keys
 
@@ -119,7 +128,8 @@ def run_ingest(
     classified = classify_once(entries, thread_ids, stored)
     append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
-    return spark.read.parquet(f"{out}/receipts").where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
+    receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA)
+    return receipts.where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
 
 
 def ingest_batches(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "envelopes") -> DataFrame:
@@ -152,4 +162,4 @@ def append_logs(spark: SparkSession, root: str, out: str | None = None) -> DataF
     ingest_batches(spark, root, out, batch_id="envelopes")
     ingest_logs(spark, root, out, batch_id="singles")
     base = read_table(spark, root, "inference_logs", APPENDED_COLUMNS)
-    return base.unionByName(spark.read.parquet(f"{out}/inference_logs").select(*APPENDED_COLUMNS))
+    return base.unionByName(read_written(spark, f"{out}/inference_logs", APPENDED_SCHEMA).select(*APPENDED_COLUMNS))

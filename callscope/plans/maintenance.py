@@ -9,10 +9,14 @@ from callscope.functions.times import utc_date, utc_hour
 from callscope.operators import maintenance as M
 from callscope.operators.joins import bounded_broadcast
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import read_latest, write_table, write_version
+from callscope.sources.sinks import read_latest, read_written, write_table, write_version
 from callscope.sources.tables import read_table
 
 ARCHIVE_AS_OF = "2025-05-01T00:00:00Z"
+ROLLUP_SCHEMA = (
+    "hour timestamp, calls bigint, success_calls bigint, success_latency_sum bigint, success_latency_n bigint, "
+    "error_calls bigint, input_tokens bigint, output_tokens bigint, total_tokens bigint"
+)
 ARCHIVE_DAYS = 90
 
 
@@ -23,7 +27,7 @@ def cost_estimates(spark: SparkSession, root: str, out: str | None = None) -> Da
     logs = M.with_costs(read_table(spark, root, "inference_logs"), read_table(spark, root, "model_prices"))
     dated = logs.withColumn("requested_date", utc_date(F.col("requested_at")))
     path = write_version(dated, f"{out}/inference_logs", ["requested_date"])
-    return spark.read.parquet(path).select("id", "provider", "model", F.col("cost_usd_micro").cast("long"))
+    return read_written(spark, path, dated).select("id", "provider", "model", F.col("cost_usd_micro").cast("long"))
 
 
 def archive_old_logs(
@@ -40,7 +44,7 @@ def archive_old_logs(
     write_table(archived, f"{out}/inference_logs_archive", ["requested_date"])
     write_version(live.withColumn("requested_date", utc_date(F.col("requested_at"))), f"{out}/inference_logs",
                   ["requested_date"])
-    return spark.read.parquet(f"{out}/inference_logs_archive").select("id", "requested_date")
+    return read_written(spark, f"{out}/inference_logs_archive", archived).select("id", "requested_date")
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,7 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
     that ``new_logs`` touch are recomputed from ``logs`` (which must already
     include them) and merged into the previous version.
     """
-    existing = read_latest(spark, table)
+    existing = read_latest(spark, table, ROLLUP_SCHEMA)
     if existing is None or new_logs is None:
         return write_version(M.hourly_rollups(logs), table)
     touched = new_logs.select(utc_hour(F.col("requested_at")).alias("hour")).distinct()
@@ -73,7 +77,7 @@ def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or scratch_path(spark, "hourly_rollups")
     logs = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms", "input_tokens",
                                                       "output_tokens", "total_tokens"])
-    return spark.read.parquet(refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups")).select(*M.ROLLUP_COLUMNS)
+    return read_written(spark, refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups"), ROLLUP_SCHEMA)
 
 
 def daily_model_usage(spark: SparkSession, root: str) -> DataFrame:

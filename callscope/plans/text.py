@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.times import utc_date
 from callscope.operators import text as X
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import write_version
+from callscope.sources.sinks import read_written, write_version
 from callscope.sources.tables import read_table, spread
 
 SEARCH_TERM = "Café"
@@ -24,8 +24,9 @@ def make_previews(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Backfill message previews under the current rule and write the new message table version."""
     configure(spark)
     out = out or scratch_path(spark, "make_previews")
-    path = write_version(X.with_previews(spread(read_table(spark, root, "chat_messages"))), f"{out}/chat_messages")
-    return spark.read.parquet(path).select("id", "content_preview")
+    messages = X.with_previews(spread(read_table(spark, root, "chat_messages")))
+    path = write_version(messages, f"{out}/chat_messages")
+    return read_written(spark, path, messages).select("id", "content_preview")
 
 
 def scrub_error_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def scrub_error_messages(spark: SparkSession, root: str, out: str | None = None)
     logs = X.scrub_error_messages(spread(read_table(spark, root, "inference_logs")))
     dated = logs.withColumn("requested_date", utc_date(F.col("requested_at")))
     path = write_version(dated, f"{out}/inference_logs", ["requested_date"])
-    return spark.read.parquet(path).where(F.col("error_message").isNotNull()).select("id", "error_message")
+    return read_written(spark, path, dated).where(F.col("error_message").isNotNull()).select("id", "error_message")
 
 
 def pii_leak_audit(spark: SparkSession, root: str) -> DataFrame:

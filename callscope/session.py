@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen call digests, hourly and window aggregates) lives off-heap in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -28,11 +31,18 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
+        if not _is_set(spark, key):
             spark.conf.set(key, value)
     return spark
 
 
+def _is_set(spark: SparkSession, key: str) -> bool:
+    """Whether the session or the application configuration sets ``key`` explicitly."""
+    if spark.sparkContext.getConf().contains(key):
+        return True
+    return spark.sql("SET").where(f"key = '{key}'").count() > 0
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -100,3 +100,24 @@ def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[st
 
     cols = list(partition_by or []) + ["batch_id"]
     overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), table, cols)
+
+
+def read_written(spark: SparkSession, path: str, like) -> DataFrame:
+    """Read back a table this library wrote, with the schema it was written with.
+
+    ``like`` is the written DataFrame or its schema; partition columns must be
+    part of it.  A write that produced no rows leaves no data files, so the
+    schema is never inferred from them.
+    """
+    schema = like.schema if isinstance(like, DataFrame) else like
+    return spark.read.schema(schema).parquet(path)
+
+
+def plus_columns(df: DataFrame, **columns: str):
+    """The schema of ``df`` with extra columns (name=DDL type), such as partition columns added on write."""
+    from pyspark.sql.types import StructField, _parse_datatype_string
+
+    schema = df.schema
+    for name, ddl in columns.items():
+        schema = schema.add(StructField(name, _parse_datatype_string(ddl), True))
+    return schema

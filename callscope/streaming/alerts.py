@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.functions.numbers import percent_2dp
-from callscope.sources.sinks import overwrite_partitions
+from callscope.sources.sinks import overwrite_partitions, read_written
 from callscope.streaming.common import finish, prepare, source
 
 WINDOW = "5 minutes"
@@ -26,6 +26,10 @@ GRACE_MINUTES = 10
 WATERMARK = "15 minutes"
 THRESHOLD_PERCENT = 5
 ALERT_COLUMNS = ["window_start", "window_end", "calls", "error_calls", "error_rate"]
+UPDATE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, calls bigint, error_calls bigint, error_rate double, "
+    "alert boolean, batch bigint"
+)
 
 
 def counted_windows(logs: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def start_error_rate_alerts(
     logs = source(spark, root, "inference_logs", max_files_per_trigger).withWatermark("requested_at", WATERMARK)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{out}/window_updates", ["batch"])
+        overwrite_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/window_updates", ["batch"])
 
     writer = counted_windows(logs).writeStream.outputMode("update").foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -58,7 +62,7 @@ def start_error_rate_alerts(
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The newest state of every window, keeping those above the threshold."""
-    updates = spark.read.parquet(f"{out}/window_updates")
+    updates = read_written(spark, f"{out}/window_updates", UPDATE_SCHEMA)
     newest = updates.withColumn("_n", F.row_number().over(Window.partitionBy("window_start").orderBy(F.col("batch").desc())))
     return newest.where((F.col("_n") == 1) & F.col("alert")).select(*ALERT_COLUMNS)
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators import ingest as I
-from callscope.plans.ingest import RECEIPT_COLUMNS, ingest_entries, run_ingest
+from callscope.plans.ingest import RECEIPT_COLUMNS, RECEIPT_SCHEMA, ingest_entries, run_ingest
+from callscope.sources.sinks import read_written
 from callscope.sources.tables import read_table, spread
 from callscope.streaming.common import finish, prepare, source
 
@@ -42,5 +43,5 @@ def stream_ingest(spark: SparkSession, root: str, out: str | None = None, max_fi
     """Ingest every available body as a stream and return all receipts: (arrival_seq, pos, request_id, outcome)."""
     out, checkpoint = prepare(spark, "stream_ingest", out)
     finish(start_stream_ingest(spark, root, out, checkpoint, max_files_per_trigger))
-    receipts = spark.read.parquet(f"{out}/receipts").where(F.col("batch_id").startswith("stream-"))
+    receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA).where(F.col("batch_id").startswith("stream-"))
     return receipts.select(*[c for c in RECEIPT_COLUMNS if c != "log_id"])

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.responses import chat_events, finish_responses
-from callscope.sources.sinks import overwrite_partitions, partition_values, path_exists
+from callscope.sources.sinks import overwrite_partitions, partition_values, path_exists, read_written
 from callscope.sources.tables import spread
 from callscope.streaming.common import finish, prepare, source
 
 EVENT_COLUMNS = ["request_id", "seq", "type", "content", "assistant_message_id", "first_batch"]
 EVENT_SCHEMA = "request_id string, seq int, type string, content string, assistant_message_id string, first_batch long"
 RESPONSE_COLUMNS = ["request_id", "outcome", "content", "assistant_message_id"]
+RESPONSE_SCHEMA = "request_id string, outcome string, content string, assistant_message_id string, batch bigint"
 DEFAULT_EXPIRE_AFTER = 10
 
 
@@ -39,7 +40,7 @@ def _emitted_ids(spark: SparkSession, out: str, before: int) -> DataFrame | None
     path = f"{out}/responses"
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch") < before).select("request_id")
+    return read_written(spark, path, RESPONSE_SCHEMA).where(F.col("batch") < before).select("request_id")
 
 
 def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: int, expire_after: int | None) -> None:
@@ -64,7 +65,7 @@ def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: in
     complete = F.col("end").isNotNull() & (F.size(F.filter("seqs", lambda s: s < F.col("end.seq"))) == F.col("end.seq"))
     expired = F.lit(False) if expire_after is None else (F.lit(batch_id) - F.col("first_batch") >= expire_after)
     decided = per.withColumn("_emit", complete | expired).checkpoint()
-    emit = finish_responses(decided.where("_emit")).withColumn("batch", F.lit(batch_id))
+    emit = finish_responses(decided.where("_emit")).withColumn("batch", F.lit(batch_id).cast("long"))
     overwrite_partitions(emit, f"{out}/responses", ["batch"])
     keep = merged.join(decided.where(~F.col("_emit")).select("request_id"), "request_id", "left_semi")
     keep.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/pending/batch={batch_id}")
@@ -99,4 +100,4 @@ def stream_assemble_responses(spark: SparkSession, root: str, out: str | None =
     out, checkpoint = prepare(spark, "stream_assemble_responses", out)
     finish(start_stream_assemble(spark, root, out, checkpoint, DEFAULT_EXPIRE_AFTER, max_files_per_trigger))
     expire_all(spark, out)
-    return spark.read.parquet(f"{out}/responses").select(*RESPONSE_COLUMNS)
+    return read_written(spark, f"{out}/responses", RESPONSE_SCHEMA).select(*RESPONSE_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.maintenance import ROLLUP_COLUMNS, hourly_rollups
+from callscope.plans.maintenance import ROLLUP_SCHEMA
 from callscope.sources.sinks import read_latest, write_table
 from callscope.streaming.common import finish, prepare, source
 
@@ -36,4 +37,4 @@ def stream_hourly_rollups(spark: SparkSession, root: str, out: str | None = None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     out, checkpoint = prepare(spark, "stream_hourly_rollups", out)
     finish(start_stream_hourly_rollups(spark, root, out, checkpoint, max_files_per_trigger))
-    return read_latest(spark, f"{out}/hourly_rollups").select(*ROLLUP_COLUMNS)
+    return read_latest(spark, f"{out}/hourly_rollups", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
