@@ -9,7 +9,7 @@ from callscope.functions.times import utc_date, utc_hour
 from callscope.operators import maintenance as M
 from callscope.operators.joins import bounded_broadcast
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import read_latest, read_written, write_table, write_version
+from callscope.sources.sinks import read_latest, read_written, versions, write_table, write_version
 from callscope.sources.tables import read_table
 
 ARCHIVE_AS_OF = "2025-05-01T00:00:00Z"
@@ -63,9 +63,9 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
     that ``new_logs`` touch are recomputed from ``logs`` (which must already
     include them) and merged into the previous version.
     """
-    existing = read_latest(spark, table, ROLLUP_SCHEMA)
-    if existing is None or new_logs is None:
+    if not versions(spark, table) or new_logs is None:
         return write_version(M.hourly_rollups(logs), table)
+    existing = read_latest(spark, table, ROLLUP_SCHEMA)
     touched = new_logs.select(utc_hour(F.col("requested_at")).alias("hour")).distinct()
     scoped = logs.join(bounded_broadcast(touched), utc_hour(F.col("requested_at")) == F.col("hour"), "left_semi")
     return write_version(M.merge_rollups(existing, M.hourly_rollups(scoped)), table)

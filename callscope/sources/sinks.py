@@ -81,10 +81,10 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
 
 
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    """The newest version of ``table``, or None when it has none yet."""
+    """The newest version of ``table``; when it has none yet, an empty table with ``schema`` (or None without one)."""
     done = versions(spark, table)
     if not done:
-        return None
+        return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table.rstrip('/')}/version={done[-1]}")
 
@@ -110,6 +110,8 @@ def read_written(spark: SparkSession, path: str, like) -> DataFrame:
     schema is never inferred from them.
     """
     schema = like.schema if isinstance(like, DataFrame) else like
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -52,6 +52,7 @@ def _calls(spark, rows):
 
 
 def test_calls_to_logs(spark):
+    # Made-up calls; the address and numbers in them are invented for the test.
     calls = _calls(spark, [
         {},
         {},  # an exact repeat counts once
@@ -70,6 +71,7 @@ def test_calls_to_logs(spark):
 
 
 def test_client_payloads(spark):
+    # Made-up calls; the address and numbers in them are invented for the test.
     calls = _calls(spark, [
         {"origin": "sdk", "input_text": "ip 10.0.0.1 and 123-45-6789", "output_tokens": 0},
         {"origin": "sdk", "request_id": "r2", "failed": True, "error": "boom", "output_text": "partial", "input_text": ""},
