@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.numbers import div_half_up, mean_half_up, percent_2dp
 from callscope.functions.times import utc_hour
+from callscope.session import materialize
 
 ERROR_RATE_THRESHOLD = 5.0
 
@@ -259,9 +260,11 @@ def logs_page(logs: DataFrame, threads: DataFrame, page: int = 1, limit: int = 5
     page, limit = _check_paging(page, limit)
     offset = (page - 1) * limit
     top = logs.select(*PAGE_COLUMNS).orderBy(*_newest_first()).limit(offset + limit)
-    ranked = top.select(F.row_number().over(Window.orderBy(*_newest_first())).alias("_pos"), *PAGE_COLUMNS).where(
-        F.col("_pos") > offset
-    ).checkpoint()
+    ranked = materialize(
+        top.select(F.row_number().over(Window.orderBy(*_newest_first())).alias("_pos"), *PAGE_COLUMNS).where(
+            F.col("_pos") > offset
+        )
+    )
     conv = threads.select(F.col("id").alias("_tid"), F.col("title").alias("conversation_title"),
                           F.col("status").alias("conversation_status"))
     keys = F.broadcast(ranked.select(F.col("conversation_id").alias("_cid")))

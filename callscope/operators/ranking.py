@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.session import materialize
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name`` = position 1..N in ``order``, which must be a total order (end it with a key)."""
@@ -18,11 +20,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Local positions come from each sorted range; checkpointing fixes them before they are read twice.
-    local = ranged.select(
+    local = materialize(ranged.select(
         "*",
         F.spark_partition_id().alias("_range"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint()
+    ))
     local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_range").cast("long"), 33))
     sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.numbers import mean_half_up, percent_2dp
 from callscope.functions.times import utc_hour
 from callscope.operators import analytics as A
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import read_written, write_table
 from callscope.sources.tables import read_table
 
@@ -156,7 +156,7 @@ def dashboard_refresh(
         ["id", "provider", "model", "status", "latency_ms", "input_tokens", "output_tokens", "total_tokens",
          "requested_at", "error_code"],
     )
-    cube = dashboard_cube(logs, A.series_cutoff(as_of, hours)).checkpoint()
+    cube = materialize(dashboard_cube(logs, A.series_cutoff(as_of, hours)))
 
     def sum0(c: str):
         return F.coalesce(F.sum(c), F.lit(0)).cast("long")

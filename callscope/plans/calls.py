@@ -10,7 +10,7 @@ from callscope.operators import conversations as C
 from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
 from callscope.plans.ingest import classify_once, ingest_entries, stored_keys
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, write_version
 from callscope.sources.tables import read_table, spread
 
@@ -110,7 +110,7 @@ def process_chat_turns(spark: SparkSession, root: str, out: str | None = None, b
         "request_id", F.col("text").alias("_text"), F.col("input_tokens").alias("_in"), F.col("output_tokens").alias("_out")
     )
     acc = admitted.where(F.col("outcome") == "accepted").select("request_id", "conversation_id", "message", "sent_at")
-    calls = (
+    calls = materialize(
         acc.join(requests.select("request_id", "provider", "model"), "request_id")
         .join(replies, "request_id", "left")
         .select(
@@ -120,7 +120,6 @@ def process_chat_turns(spark: SparkSession, root: str, out: str | None = None, b
             F.col("_in").alias("input_tokens"), F.col("_out").alias("output_tokens"),
             F.col("_text").isNull().alias("failed"), F.when(F.col("_text").isNull(), F.lit(NO_RESPONSE)).alias("error"),
         )
-        .checkpoint()
     )
     logs = K.calls_to_logs(calls)
     responses = calls.select("request_id", F.when(~F.col("failed"), F.lit("done")).otherwise(F.lit("error")).alias("outcome"),

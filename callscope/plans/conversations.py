@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.times import utc_date
 from callscope.operators import conversations as C
 from callscope.operators.responses import assemble_responses
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, plus_columns, read_written, write_table, write_version
 from callscope.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def create_conversations(spark: SparkSession, root: str, out: str | None = None,
     """Validate thread requests; created threads are appended to the thread table as one batch."""
     configure(spark)
     out = out or scratch_path(spark, "create_conversations")
-    results = C.create_conversations(read_table(spark, root, "thread_requests")).checkpoint()
+    results = materialize(C.create_conversations(read_table(spark, root, "thread_requests")))
     append_batch(C.created_threads(results), f"{out}/chat_threads", batch_id)
     return results
 
@@ -142,7 +142,7 @@ def delete_conversations(spark: SparkSession, root: str, out: str | None = None)
     out = out or scratch_path(spark, "delete_conversations")
     threads = _threads(spark, root)
     found, unknown = C.delete_targets(threads, read_table(spark, root, "thread_actions"))
-    removed = found.checkpoint()
+    removed = materialize(found)
     write_table(unknown, f"{out}/errors/delete_unknown_ids")
     return _write_cascade(spark, root, out, removed, C.without_conversations(threads, removed, "id"))
 
@@ -152,7 +152,7 @@ def apply_thread_actions(spark: SparkSession, root: str, out: str | None = None)
     configure(spark)
     out = out or scratch_path(spark, "apply_thread_actions")
     threads = _threads(spark, root)
-    outcomes = C.sequence_actions(threads, read_table(spark, root, "thread_actions")).checkpoint()
+    outcomes = materialize(C.sequence_actions(threads, read_table(spark, root, "thread_actions")))
     removed = outcomes.where(F.col("outcome") == "deleted").select(F.col("conversation_id").alias("id"))
     _write_cascade(spark, root, out, removed, C.apply_sequenced(threads, outcomes))
     results = outcomes.select("action_id", "conversation_id", "action", "outcome")

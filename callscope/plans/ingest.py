@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators import ingest as I
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, path_exists, read_written
 from callscope.sources.tables import read_table, spread
 
@@ -110,8 +110,10 @@ def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame,
     parses the bodies again, and a lost executor only recomputes its blocks.
     """
     flagged = I.flag_entries(entries, thread_ids, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache once; otherwise both readers start computing it at the same time.
+    flagged.count()
     try:
-        return I.assign_outcomes(flagged).checkpoint()
+        return materialize(I.assign_outcomes(flagged))
     finally:
         flagged.unpersist()
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs. UTC keeps hour buckets and date partitions stable;
 # duplicate JSON keys are legal in ingest bodies (the last value wins).
@@ -28,21 +29,16 @@ RECOMMENDED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on to an existing session."""
+    explicit = spark.conf.getAll
     for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+        if explicit.get(key) != value:
+            spark.conf.set(key, value)
     for key, value in RECOMMENDED_SETTINGS.items():
-        if not _is_set(spark, key):
+        if key not in explicit:
             spark.conf.set(key, value)
     return spark
 
 
-def _is_set(spark: SparkSession, key: str) -> bool:
-    """Whether the session or the application configuration sets ``key`` explicitly."""
-    if spark.sparkContext.getConf().contains(key):
-        return True
-    return spark.sql("SET").where(f"key = '{key}'").count() > 0
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -65,3 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/callscope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in ``spark.checkpoint.dir``.
+
+    A bare ``checkpoint()`` computes the plan twice: once for its eager count
+    and once more to write the checkpoint files.  Persisting first lets the
+    write read the cached blocks; the cache is released once the files exist.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.responses import chat_events, finish_responses
+from callscope.session import materialize
 from callscope.sources.sinks import overwrite_partitions, partition_values, path_exists, read_written
 from callscope.sources.tables import spread
 from callscope.streaming.common import finish, prepare, source
@@ -51,10 +52,10 @@ def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: in
         events = events.join(emitted, "request_id", "left_anti")
     pending = _pending(spark, out, batch_id - 1)
     merged = events if pending is None else pending.unionByName(events)
-    merged = merged.groupBy("request_id", "seq").agg(
+    merged = materialize(merged.groupBy("request_id", "seq").agg(
         F.min("first_batch").alias("first_batch"), F.first("type").alias("type"), F.first("content").alias("content"),
         F.first("assistant_message_id").alias("assistant_message_id"),
-    ).checkpoint()
+    ))
     terminal = F.col("type").isin("done", "error")
     per = merged.groupBy("request_id").agg(
         F.min(F.when(terminal, F.struct("seq", "type", "assistant_message_id"))).alias("end"),
@@ -64,7 +65,7 @@ def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: in
     )
     complete = F.col("end").isNotNull() & (F.size(F.filter("seqs", lambda s: s < F.col("end.seq"))) == F.col("end.seq"))
     expired = F.lit(False) if expire_after is None else (F.lit(batch_id) - F.col("first_batch") >= expire_after)
-    decided = per.withColumn("_emit", complete | expired).checkpoint()
+    decided = materialize(per.withColumn("_emit", complete | expired))
     emit = finish_responses(decided.where("_emit")).withColumn("batch", F.lit(batch_id).cast("long"))
     overwrite_partitions(emit, f"{out}/responses", ["batch"])
     keep = merged.join(decided.where(~F.col("_emit")).select("request_id"), "request_id", "left_semi")
