@@ -42,51 +42,61 @@ def entity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_success_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded mean latency of SUCCESS calls over all time; 0 when there are none."""
     configure(spark)
     return A.avg_success_latency(_logs(spark, root, ["status", "latency_ms"]))
 
 
 def error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """ERROR calls, their percentage of all calls (two decimals, half up) and whether it is above 5."""
     configure(spark)
     return A.error_rate(_logs(spark, root, ["status"]))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-time sums of total, input and output tokens, each summed on its own over every status."""
     configure(spark)
     return A.token_totals(_logs(spark, root, ["total_tokens", "input_tokens", "output_tokens"]))
 
 
 def provider_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and rounded mean latency (every status) per provider, ranked busiest first."""
     configure(spark)
     return A.provider_breakdown(_logs(spark, root, ["provider", "latency_ms"]))
 
 
 def provider_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each provider's whole-number percentage of all calls, as the dashboard pie shows it."""
     configure(spark)
     return A.provider_share(_logs(spark, root, ["provider"]))
 
 
 def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """SUCCESS calls with a latency counted in the five fixed latency buckets."""
     configure(spark)
     return A.latency_histogram(_logs(spark, root, ["status", "latency_ms"]))
 
 
 def hourly_timeseries(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, hours: int = SERIES_HOURS) -> DataFrame:
+    """Per UTC hour since ``as_of - hours``: calls, rounded mean SUCCESS latency and errors."""
     configure(spark)
     return A.hourly_timeseries(_logs(spark, root, ["requested_at", "status", "latency_ms"]), as_of, hours)
 
 
 def recent_logs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recent calls with their main fields, rank 1 the newest."""
     configure(spark)
     return A.recent_logs(_logs(spark, root, A.RECENT_COLUMNS), n)
 
 
 def page_info(spark: SparkSession, root: str, page: int = 1, limit: int = 50) -> DataFrame:
+    """Paging figures of the log listing: total rows, page, limit (at most 100) and page count."""
     configure(spark)
     return A.page_info(_logs(spark, root, ["id"]), page, limit)
 
 
 def logs_page(spark: SparkSession, root: str, page: int = 2, limit: int = 50) -> DataFrame:
+    """One offset page of full logs, newest first, with their conversation's title and status."""
     configure(spark)
     return A.logs_page(
         _logs(spark, root, A.PAGE_COLUMNS),
@@ -97,6 +107,7 @@ def logs_page(spark: SparkSession, root: str, page: int = 2, limit: int = 50) ->
 
 
 def logs_with_conversation(spark: SparkSession, root: str) -> DataFrame:
+    """Every log with its conversation's title and status (NULL when the conversation is missing)."""
     configure(spark)
     return A.logs_with_conversation(
         _logs(spark, root, ["id", "conversation_id", "status"]),

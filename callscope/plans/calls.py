@@ -32,21 +32,25 @@ def format_provider_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_provider_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded provider stream events turned into reply text and uniform token counts per request."""
     configure(spark)
     return K.extract_provider_responses(spread(read_table(spark, root, "provider_chunks")))
 
 
 def assemble_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Assistant replies rebuilt from recorded chat event lines: deltas joined, closed on done or error."""
     configure(spark)
     return assemble(spread(read_table(spark, root, "chat_frames")))
 
 
 def calls_to_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Finished or failed server chat calls as SUCCESS or ERROR log rows with latency, totals and previews."""
     configure(spark)
     return K.calls_to_logs(read_table(spark, root, "llm_calls"))
 
 
 def client_calls_to_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Calls captured by the client wrapper as the JSON log bodies the client sends."""
     configure(spark)
     return K.client_payloads(read_table(spark, root, "llm_calls")).select("request_id", "body")
 

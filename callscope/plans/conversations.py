@@ -24,6 +24,7 @@ def read_table_by_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its message count and first message, ranked by updated_at desc, then id."""
     configure(spark)
     return C.list_conversations(
         _threads(spark, root), read_table(spark, root, "chat_messages", ["conversation_id", "created_at", "id", "role", "content"])
@@ -31,12 +32,14 @@ def list_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per conversation (every role), 0 for conversations without messages."""
     configure(spark)
     return C.message_counts(read_table(spark, root, "chat_threads", ["id"]),
                             read_table(spark, root, "chat_messages", ["conversation_id"]))
 
 
 def first_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest message of each conversation (ties by message id), whatever its role."""
     configure(spark)
     return C.first_messages(read_table(spark, root, "chat_messages", ["conversation_id", "created_at", "id", "role", "content"]))
 
@@ -56,11 +59,13 @@ def _admitted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_chat_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Each incoming turn labelled invalid, not_found, cancelled or accepted, in that order of tests."""
     configure(spark)
     return _admitted(spark, root).select("request_id", "conversation_id", "outcome")
 
 
 def context_windows(spark: SparkSession, root: str, limit: int = C.CONTEXT_LIMIT) -> DataFrame:
+    """For each accepted turn, the conversation's oldest ``limit`` earlier messages, then the new message."""
     configure(spark)
     windows = C.context_windows(
         _admitted(spark, root),

@@ -36,10 +36,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_log_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw body parsed strictly: whether it is JSON, its kind (envelope, object, other) and requestId."""
     return _parsed(spark, root).select("arrival_seq", "is_json", "kind", "request_id")
 
 
 def explode_log_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope bodies split into one row per entry with its position; envelopes without a logs array flagged."""
     return I.explode_log_batches(_parsed(spark, root))
 
 
@@ -48,19 +50,23 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every log entry checked against the ingest rules, with the list of failing fields."""
     return _entries(spark, root).select("arrival_seq", "pos", "errors", "valid")
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each envelope accepted or rejected whole: an array of at most 100 entries, none invalid."""
     return I.validate_batches(_parsed(spark, root))
 
 
 def normalize_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid entries as storable rows: parsed times, derived totals, redacted previews, and a storable flag."""
     valid = _entries(spark, root).where("valid")
     return I.normalize(valid).select("arrival_seq", "pos", *I.NORMALIZED_COLUMNS, "storable")
 
 
 def split_orphan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid entries flagged as orphans when their conversation id is no thread id."""
     valid = I.entry_keys(_entries(spark, root).where("valid"))
     ids = read_table(spark, root, "chat_threads", ["id"])
     j = valid.join(ids, valid.conversation_id == ids.id, "left")
@@ -68,11 +74,13 @@ def split_orphan_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The first write of each request id not already stored, with the number of copies sent."""
     entries = I.entry_keys(_entries(spark, root))
     return I.dedup_logs(entries, read_table(spark, root, "inference_logs", ["request_id"]))
 
 
 def duplicate_request_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Request ids sent more than once (or already stored): copies, first arrival and distinct variants."""
     return I.duplicate_request_audit(_parsed(spark, root), read_table(spark, root, "inference_logs", ["request_id"]))
 
 

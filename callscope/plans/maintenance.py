@@ -48,6 +48,7 @@ def archive_old_logs(
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per table that names conversations: rows, rows whose conversation is missing, and distinct missing ids."""
     configure(spark)
     tables = {
         name: read_table(spark, root, name, ["conversation_id"])

@@ -40,6 +40,7 @@ def scrub_error_messages(spark: SparkSession, root: str, out: str | None = None)
 
 
 def pii_leak_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per audited text column: non-null values and values that still hold what the server rules redact."""
     configure(spark)
     return X.pii_leak_audit(
         spread(read_table(spark, root, "chat_messages", ["content"])),
@@ -49,6 +50,7 @@ def pii_leak_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_messages(spark: SparkSession, root: str, term: str = SEARCH_TERM) -> DataFrame:
+    """Messages whose content contains ``term``, case-insensitively and without accent folding."""
     configure(spark)
     messages = spread(read_table(spark, root, "chat_messages", ["id", "conversation_id", "role", "content", "created_at"]))
     return X.search_messages(messages, term)

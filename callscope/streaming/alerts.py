@@ -69,6 +69,7 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 def error_rate_alerts(spark: SparkSession, root: str, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alert on five-minute windows with more than 5 percent errors, from logs read as a stream."""
     out, checkpoint = prepare(spark, "error_rate_alerts", out)
     finish(start_error_rate_alerts(spark, root, out, checkpoint, max_files_per_trigger))
     return current_alerts(spark, out)

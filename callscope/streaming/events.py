@@ -44,6 +44,7 @@ def read_events(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_inference_events(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish completion events for every available captured call as a stream; return the events."""
     out, checkpoint = prepare(spark, "stream_inference_events", out)
     finish(start_stream_inference_events(spark, root, out, checkpoint, max_files_per_trigger))
     return read_events(spark, out).drop("log_id")

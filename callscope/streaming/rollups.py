@@ -35,6 +35,7 @@ def start_stream_hourly_rollups(
 
 def stream_hourly_rollups(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the hourly rollup table current from the log table read as a stream; return the table."""
     out, checkpoint = prepare(spark, "stream_hourly_rollups", out)
     finish(start_stream_hourly_rollups(spark, root, out, checkpoint, max_files_per_trigger))
     return read_latest(spark, f"{out}/hourly_rollups", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
