@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from callscope.operators import calls as K
 from callscope.operators import conversations as C
 from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
-from callscope.plans.ingest import classify_once, ingest_entries, stored_keys
+from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys, stored_keys
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, write_version
 from callscope.sources.tables import read_table, spread
@@ -80,7 +81,12 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     entries = ingest_entries(parsed, envelopes=False, singles=True)
     stored = stored_keys(spark, read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id)
     order = F.struct(F.col("received_at"), F.col("request_id"))
-    classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = relevant_stored_keys(entries, stored)
+        classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
+    finally:
+        entries.unpersist()
     append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
     norm = I.normalize(spread(classified))
     created = F.col("outcome") == "created"

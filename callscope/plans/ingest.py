@@ -126,16 +126,39 @@ def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame,
         flagged.unpersist()
 
 
+# Most distinct incoming request ids shipped whole to every task to pick their stored keys.
+INCOMING_KEYS_MAX = 1_000_000
+
+
+def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
+    """The stored (request_id, id) rows that incoming entries can match.
+
+    When the batch names at most ``max_keys`` distinct request ids (checked
+    first), those ids are broadcast and the stored keys are filtered by them
+    during the scan, so the stored table is never shuffled.  Above the bound
+    the stored keys are returned whole and the join shuffles both sides.
+    """
+    incoming = entries.where(F.col("valid") & F.col("request_id").isNotNull()).select("request_id").distinct()
+    if incoming.limit(max_keys + 1).count() > max_keys:
+        return stored
+    return stored.join(F.broadcast(incoming), "request_id", "left_semi")
+
+
 def run_ingest(
     spark: SparkSession, entries: DataFrame, thread_ids: DataFrame, stored_base: DataFrame, out: str, batch_id: str
 ) -> DataFrame:
     """Classify ``entries``, append the created rows and the receipts as batch ``batch_id``; return the receipts.
 
-    The classified rows are checkpointed once, so the stored rows and the
-    receipts come from the same computation.
+    The entries are parsed once and cached while their request ids pick the
+    relevant stored keys; the classified rows are checkpointed once, so the
+    stored rows and the receipts come from the same computation.
     """
-    stored = stored_keys(spark, stored_base, out, batch_id)
-    classified = classify_once(entries, thread_ids, stored)
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = relevant_stored_keys(entries, stored_keys(spark, stored_base, out, batch_id))
+        classified = classify_once(entries, thread_ids, stored)
+    finally:
+        entries.unpersist()
     append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA)
