@@ -27,6 +27,8 @@ EVENT_SCHEMA = "request_id string, seq int, type string, content string, assista
 RESPONSE_COLUMNS = ["request_id", "outcome", "content", "assistant_message_id"]
 RESPONSE_SCHEMA = "request_id string, outcome string, content string, assistant_message_id string, batch bigint"
 DEFAULT_EXPIRE_AFTER = 10
+# Most distinct request ids of one micro-batch broadcast to filter the emitted ids.
+INCOMING_KEYS_MAX = 1_000_000
 
 
 def _pending(spark: SparkSession, out: str, before: int) -> DataFrame | None:
@@ -49,6 +51,10 @@ def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: in
     events = chat_events(spread(frames)).withColumn("first_batch", F.lit(batch_id).cast("long"))
     emitted = _emitted_ids(spark, out, batch_id)
     if emitted is not None:
+        incoming = events.select("request_id").distinct()
+        if incoming.limit(INCOMING_KEYS_MAX + 1).count() <= INCOMING_KEYS_MAX:
+            # Few requests in this micro-batch: filter the emitted ids during their scan, no shuffle of them.
+            emitted = emitted.join(F.broadcast(incoming), "request_id", "left_semi")
         events = events.join(emitted, "request_id", "left_anti")
     pending = _pending(spark, out, batch_id - 1)
     merged = events if pending is None else pending.unionByName(events)
