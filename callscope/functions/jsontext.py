@@ -70,27 +70,17 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.startswith(kind(v), F.lit("OBJECT")), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(F.startswith(kind(v), F.lit("ARRAY")), F.lit(False))
-
 
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return F.coalesce(F.regexp_like(kind(v), F.lit(NUMERIC_TYPES)), F.lit(False))
-
 
 def as_string(v: Column) -> Column:
     """The string value of ``v``, NULL unless ``v`` is a JSON string."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def as_double(v: Column) -> Column:
-    """The numeric value of ``v`` as a double (as a JSON reader in a browser sees it), NULL unless a number."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-
 
 def member_string(v: Column, key: str) -> Column:
     return as_string(field(v, key))

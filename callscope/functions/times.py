@@ -21,9 +21,6 @@ def millis_between(start: Column, end: Column) -> Column:
     return (F.unix_millis(end) - F.unix_millis(start)).cast("int")
 
 
-def truncate_millis(ts: Column) -> Column:
-    return F.timestamp_millis(F.unix_millis(ts))
-
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text with milliseconds and a Z suffix (the session zone is UTC, see ``configure``)."""

@@ -32,10 +32,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write each row as one JSON object per line (an event sink)."""
-    df.write.mode("overwrite").json(path)
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
