@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import re
 from collections import defaultdict
 
 import pytest
 
+from callscope.functions.redaction import PROFILES
 from callscope.plans import calls as P
 from callscope.sources.tables import read_table
 
@@ -114,3 +117,77 @@ def test_extraction_matches_plain_python(spark, request, root_name):
     assert got.keys() == want.keys()
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diffs, diffs[:3]
+
+
+# ------------------------------------------------------------ call logs and client payloads
+
+
+def _python_pattern(java: str) -> re.Pattern:
+    return re.compile(re.sub(r"\\x\{([0-9A-Fa-f]+)\}", lambda m: "\\u" + m.group(1).rjust(4, "0"), java))
+
+
+PY_RULES = {p: [(tag, _python_pattern(pat)) for tag, pat in rules] for p, rules in PROFILES.items()}
+
+
+def py_preview(text, profile="server"):
+    if text is None:
+        return None
+    for tag, pat in PY_RULES[profile]:
+        text = pat.sub(tag, text)
+    return text[:200] + "…" if len(text) > 200 else text
+
+
+def _ms(a, b):
+    return int((b - a) / dt.timedelta(milliseconds=1))
+
+
+def test_calls_to_logs_match_plain_python(spark, sf001):
+    calls = {tuple(r) for r in read_table(spark, sf001, "llm_calls").collect() if r.origin == "chat"}
+    want = {}
+    for c in calls:
+        r = dict(zip(read_table(spark, sf001, "llm_calls").columns, c))
+        if r["request_id"] is None:
+            continue
+        failed = r["failed"]
+        want[r["request_id"]] = (
+            "ERROR" if failed else "SUCCESS", _ms(r["requested_at"], r["responded_at"]),
+            None if failed else r["input_tokens"], None if failed else r["output_tokens"],
+            None if failed else (r["input_tokens"] or 0) + (r["output_tokens"] or 0),
+            py_preview(r["input_text"]) or "", None if failed else (py_preview(r["output_text"]) or ""),
+            "LLM_ERROR" if failed else None, (r["error"] or "")[:500] if failed and r["error"] is not None else None,
+        )
+    got = {r.request_id: (r.status, r.latency_ms, r.input_tokens, r.output_tokens, r.total_tokens, r.input_preview,
+                          r.output_preview, r.error_code, r.error_message)
+           for r in P.calls_to_logs(spark, sf001).collect() if r.request_id in want}
+    assert got == want
+
+
+def test_client_payloads_match_plain_python(spark, sf001):
+    cols = read_table(spark, sf001, "llm_calls").columns
+    calls = {tuple(r) for r in read_table(spark, sf001, "llm_calls").collect() if r.origin == "sdk"}
+    want = {}
+    for c in calls:
+        r = dict(zip(cols, c))
+        if r["request_id"] is None:
+            continue
+        body = {"requestId": r["request_id"], "conversationId": r["conversation_id"], "provider": r["provider"],
+                "model": r["model"], "status": "ERROR" if r["failed"] else "SUCCESS",
+                "latencyMs": _ms(r["requested_at"], r["responded_at"]),
+                "requestedAt": r["requested_at"].strftime("%Y-%m-%dT%H:%M:%S.") + f"{r['requested_at'].microsecond // 1000:03d}Z",
+                "respondedAt": r["responded_at"].strftime("%Y-%m-%dT%H:%M:%S.") + f"{r['responded_at'].microsecond // 1000:03d}Z"}
+        if r["input_text"]:
+            body["inputPreview"] = py_preview(r["input_text"], "client")
+        if r["failed"]:
+            body["errorCode"] = "LLM_ERROR"
+            if r["error"] is not None:
+                body["errorMessage"] = r["error"][:500]
+        else:
+            for k, src in (("inputTokens", "input_tokens"), ("outputTokens", "output_tokens")):
+                if r[src] is not None:
+                    body[k] = r[src]
+            if r["output_text"]:
+                body["outputPreview"] = py_preview(r["output_text"], "client")
+        want[r["request_id"]] = body
+    got = {r.request_id: json.loads(r.body) for r in P.client_calls_to_payloads(spark, sf001).collect()
+           if r.request_id is not None}
+    assert got == want
