@@ -105,18 +105,31 @@ def extract_provider_responses(chunks: DataFrame) -> DataFrame:
     )
 
 
-def distinct_calls(calls: DataFrame, origin: str) -> DataFrame:
-    """Calls of one origin with exact repeats removed (map-side partial de-duplication first)."""
-    return calls.where(F.col("origin") == origin).distinct()
+CALL_FIELDS = [
+    "request_id", "conversation_id", "origin", "provider", "model", "requested_at", "responded_at", "input_text",
+    "output_text", "input_tokens", "output_tokens", "failed", "error",
+]
+
+
+def with_digest(calls: DataFrame, origin: str) -> DataFrame:
+    """Calls of one origin with ``_call``, a SHA-256 digest of the whole call.
+
+    Exact repeats share a digest.  Jobs compute their outputs first, in the
+    input's own partitions, and then drop repeats by digest, so the shuffle
+    carries a digest and short outputs instead of the full texts.
+    """
+    digest = F.sha2(F.to_json(F.struct(*CALL_FIELDS)), 256)
+    return calls.where(F.col("origin") == origin).withColumn("_call", digest)
+
+
+def once_per_call(rows: DataFrame) -> DataFrame:
+    """One row per distinct call (rows carry ``_call``; repeats of a call produce identical rows)."""
+    return rows.dropDuplicates(["_call"]).drop("_call")
 
 
 def call_request_id() -> Column:
-    """The call's request id, or a fresh one derived from the whole call when it has none."""
-    content = F.to_json(F.struct(
-        "conversation_id", "origin", "provider", "model", "requested_at", "responded_at", "input_text",
-        "output_text", "input_tokens", "output_tokens", "failed", "error",
-    ))
-    return F.coalesce(F.col("request_id"), uuid_from("call", F.sha2(content, 256)))
+    """The call's request id, or a fresh one derived from the whole call (its digest) when it has none."""
+    return F.coalesce(F.col("request_id"), uuid_from("call", F.col("_call")))
 
 
 def _chat_preview(text: Column) -> Column:
@@ -137,9 +150,10 @@ def calls_to_logs(calls: DataFrame) -> DataFrame:
     no tokens or output preview, code LLM_ERROR and the first 500 characters
     of the error.  Previews are redacted then cut; NULL or empty text gives ''.
     """
-    c = distinct_calls(calls, "chat")
+    c = with_digest(calls, "chat")
     failed = F.col("failed")
-    return c.select(
+    return once_per_call(c.select(
+        "_call",
         call_request_id().alias("request_id"),
         "conversation_id", "provider", "model",
         F.when(failed, F.lit("ERROR")).otherwise(F.lit("SUCCESS")).alias("status"),
@@ -152,7 +166,7 @@ def calls_to_logs(calls: DataFrame) -> DataFrame:
         F.when(~failed, _chat_preview(F.col("output_text"))).alias("output_preview"),
         F.when(failed, F.lit(ERROR_CODE)).alias("error_code"),
         F.when(failed, F.substring(F.col("error"), 1, ERROR_MESSAGE_LENGTH)).alias("error_message"),
-    )
+    ))
 
 
 def _client_preview(text: Column) -> Column:
@@ -166,7 +180,7 @@ def client_payloads(calls: DataFrame) -> DataFrame:
     the cut; empty or missing texts leave their preview out.  A call without a
     request id gets a fresh one in the body; ``request_id`` stays NULL.
     """
-    c = distinct_calls(calls, "sdk")
+    c = with_digest(calls, "sdk")
     failed = F.col("failed")
     body = F.to_json(F.struct(
         call_request_id().alias("requestId"),
@@ -183,7 +197,7 @@ def client_payloads(calls: DataFrame) -> DataFrame:
         F.when(failed, F.lit(ERROR_CODE)).alias("errorCode"),
         F.when(failed, F.substring(F.col("error"), 1, ERROR_MESSAGE_LENGTH)).alias("errorMessage"),
     ))
-    return c.select("request_id", "requested_at", "responded_at", body.alias("body"))
+    return once_per_call(c.select("_call", "request_id", "requested_at", "responded_at", body.alias("body")))
 
 
 EVENT_TYPE = "INFERENCE_COMPLETE"
@@ -191,9 +205,10 @@ EVENT_TYPE = "INFERENCE_COMPLETE"
 
 def inference_events(calls: DataFrame) -> DataFrame:
     """One completion event per distinct successful server chat call."""
-    c = distinct_calls(calls, "chat").where(~F.col("failed"))
+    c = with_digest(calls, "chat").where(~F.col("failed"))
     rid = call_request_id()
-    return c.select(
+    return once_per_call(c.select(
+        "_call",
         rid.alias("request_id"),
         F.lit(EVENT_TYPE).alias("type"),
         "conversation_id",
@@ -201,4 +216,4 @@ def inference_events(calls: DataFrame) -> DataFrame:
         "provider", "model",
         millis_between(F.col("requested_at"), F.col("responded_at")).alias("latency_ms"),
         "input_tokens", "output_tokens",
-    )
+    ))

@@ -47,13 +47,13 @@ def assemble_responses(spark: SparkSession, root: str) -> DataFrame:
 def calls_to_logs(spark: SparkSession, root: str) -> DataFrame:
     """Finished or failed server chat calls as SUCCESS or ERROR log rows with latency, totals and previews."""
     configure(spark)
-    return K.calls_to_logs(read_table(spark, root, "llm_calls"))
+    return K.calls_to_logs(spread(read_table(spark, root, "llm_calls")))
 
 
 def client_calls_to_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Calls captured by the client wrapper as the JSON log bodies the client sends."""
     configure(spark)
-    return K.client_payloads(read_table(spark, root, "llm_calls")).select("request_id", "body")
+    return K.client_payloads(spread(read_table(spark, root, "llm_calls"))).select("request_id", "body")
 
 
 def inference_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     """
     configure(spark)
     out = out or scratch_path(spark, "capture_client_calls")
-    payloads = K.client_payloads(read_table(spark, root, "llm_calls")).where(F.col("request_id").isNotNull())
+    payloads = K.client_payloads(spread(read_table(spark, root, "llm_calls"))).where(F.col("request_id").isNotNull())
     bodies = payloads.select(F.lit(None).cast("long").alias("arrival_seq"), F.col("requested_at").alias("received_at"), "body")
     parsed = I.parse_log_payloads(bodies)
     entries = ingest_entries(parsed, envelopes=False, singles=True)

@@ -17,15 +17,13 @@ from callscope.streaming.common import finish, prepare, source
 
 EVENT_SCHEMA = ("request_id string, type string, conversation_id string, log_id string, provider string, model string, "
                 "latency_ms int, input_tokens int, output_tokens int")
-CALL_COLUMNS = ["request_id", "conversation_id", "origin", "provider", "model", "requested_at", "responded_at",
-                "input_text", "output_text", "input_tokens", "output_tokens", "failed", "error"]
-
-
 def events_of(calls: DataFrame) -> DataFrame:
-    """Completion events as JSON text, one per distinct successful server chat call."""
-    ok = calls.where((F.col("origin") == "chat") & ~F.col("failed"))
-    keyed = ok.withColumn("_call_key", F.sha2(F.to_json(F.struct(*CALL_COLUMNS)), 256)).dropDuplicates(["_call_key"])
-    return K.inference_events(keyed.drop("_call_key")).select(F.to_json(F.struct("*")).alias("value"))
+    """Completion events as JSON text, one per distinct successful server chat call.
+
+    Streaming de-duplication by the call's digest keeps one short key per
+    call in the state store, so a repeat in a later micro-batch emits nothing.
+    """
+    return K.inference_events(calls).select(F.to_json(F.struct("*")).alias("value"))
 
 
 def start_stream_inference_events(
