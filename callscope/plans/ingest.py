@@ -75,8 +75,12 @@ def split_orphan_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_logs(spark: SparkSession, root: str) -> DataFrame:
     """The first write of each request id not already stored, with the number of copies sent."""
-    entries = I.entry_keys(_entries(spark, root))
-    return I.dedup_logs(entries, read_table(spark, root, "inference_logs", ["request_id"]))
+    entries = I.entry_keys(_entries(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = relevant_stored_keys(entries, read_table(spark, root, "inference_logs", ["request_id"]))
+        return materialize(I.dedup_logs(entries, stored))
+    finally:
+        entries.unpersist()
 
 
 def duplicate_request_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -130,20 +134,25 @@ def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame,
 INCOMING_KEYS_MAX = 1_000_000
 
 
-def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
-    """The stored (request_id, id) rows that incoming entries can match.
+def stored_keys_for(request_ids: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
+    """The stored rows whose request_id is among ``request_ids`` (a one-column DataFrame).
 
-    When the batch names at most ``max_keys`` distinct request ids (checked
-    first), those ids are broadcast and the stored keys are filtered by them
-    during the scan, so the stored table is never shuffled.  Above the bound
-    the stored keys are returned whole and the join shuffles both sides.
+    When there are at most ``max_keys`` distinct ids (checked first), they
+    are broadcast and the stored keys are filtered by them during the scan,
+    so the stored table is never shuffled.  Above the bound the stored keys
+    are returned whole and the later join shuffles both sides.
     """
-    incoming = entries.where(F.col("valid") & F.col("request_id").isNotNull()).select("request_id").distinct()
+    incoming = request_ids.where(F.col("request_id").isNotNull()).distinct()
     if incoming.limit(max_keys + 1).count() > max_keys:
         return stored
     return stored.join(F.broadcast(incoming), "request_id", "left_semi")
 
 
+def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
+    """The stored (request_id, id) rows that valid incoming entries can match."""
+    return stored_keys_for(entries.where(F.col("valid")).select("request_id"), stored, max_keys)
+
+
 def run_ingest(
     spark: SparkSession, entries: DataFrame, thread_ids: DataFrame, stored_base: DataFrame, out: str, batch_id: str
 ) -> DataFrame:
