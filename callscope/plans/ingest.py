@@ -122,9 +122,9 @@ def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame,
     parses the bodies again, and a lost executor only recomputes its blocks.
     """
     flagged = I.flag_entries(entries, thread_ids, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache once; otherwise both readers start computing it at the same time.
-    flagged.count()
     try:
+        # Fill the cache once; otherwise both readers start computing it at the same time.
+        flagged.count()
         return materialize(I.assign_outcomes(flagged))
     finally:
         flagged.unpersist()
