@@ -32,7 +32,7 @@ INCOMING_KEYS_MAX = 1_000_000
 
 
 def _pending(spark: SparkSession, out: str, before: int) -> DataFrame | None:
-    """Frames still pending after micro-batch ``before`` (NULL when nothing is pending yet)."""
+    """Frames still pending after micro-batch ``before``, or None when nothing has been kept yet."""
     path = f"{out}/pending"
     if before < 0 or not path_exists(spark, f"{path}/batch={before}"):
         return None
