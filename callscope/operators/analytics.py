@@ -288,3 +288,27 @@ def logs_with_conversation(logs: DataFrame, threads: DataFrame) -> DataFrame:
     return logs.select("id", "conversation_id", "status").join(
         conv, F.col("conversation_id") == F.col("_tid"), "left"
     ).select("id", "conversation_id", "status", "conversation_title", "conversation_status")
+
+
+def conversation_latency_profile(threads: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per conversation: calls, ERROR calls, rounded mean SUCCESS latency (NULL without one) and total tokens.
+
+    Logs are aggregated per conversation id first (partial aggregates, so a
+    hot conversation is one small row per task), then joined to the thread
+    table; conversations without calls keep a row of zeros.
+    """
+    per = logs.groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("status") == F.lit("ERROR")).alias("error_calls"),
+        F.sum(_success(F.col("latency_ms").cast("long"))).alias("_s"),
+        F.count(_success(F.col("latency_ms"))).alias("_n"),
+        F.sum("total_tokens").alias("_tokens"),
+    )
+    ids = threads.select(F.col("id").alias("conversation_id"))
+    return ids.join(per, "conversation_id", "left").select(
+        "conversation_id",
+        F.coalesce(F.col("calls"), F.lit(0)).cast("long").alias("calls"),
+        F.coalesce(F.col("error_calls"), F.lit(0)).cast("long").alias("error_calls"),
+        mean_half_up(F.col("_s"), F.col("_n")).alias("avg_success_latency_ms"),
+        F.coalesce(F.col("_tokens"), F.lit(0)).cast("long").alias("total_tokens"),
+    )

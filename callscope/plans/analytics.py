@@ -221,3 +221,12 @@ def dashboard_refresh(
     write_table(series, f"{out}/hourly_timeseries")
     write_table(result, f"{out}/overview")
     return read_written(spark, f"{out}/overview", result)
+
+
+def conversation_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per conversation: calls, errors, rounded mean successful latency and total tokens."""
+    configure(spark)
+    return A.conversation_latency_profile(
+        read_table(spark, root, "chat_threads", ["id"]),
+        _logs(spark, root, ["conversation_id", "status", "latency_ms", "total_tokens"]),
+    )

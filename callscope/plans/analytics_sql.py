@@ -129,3 +129,16 @@ FROM inference_logs l LEFT JOIN chat_threads t ON t.id = l.conversation_id
 """
 
 DASHBOARD_REFRESH_SQL = OVERVIEW_SQL
+
+CONVERSATION_LATENCY_PROFILE_SQL = """
+SELECT t.id AS conversation_id,
+       count(l.id) AS calls,
+       count(l.id) FILTER (WHERE l.status = 'ERROR') AS error_calls,
+       CASE WHEN count(l.latency_ms) FILTER (WHERE l.status = 'SUCCESS') > 0 THEN
+         ((2 * sum(l.latency_ms) FILTER (WHERE l.status = 'SUCCESS')
+           + count(l.latency_ms) FILTER (WHERE l.status = 'SUCCESS'))
+          // (2 * count(l.latency_ms) FILTER (WHERE l.status = 'SUCCESS')))::BIGINT END AS avg_success_latency_ms,
+       coalesce(sum(l.total_tokens), 0)::BIGINT AS total_tokens
+FROM chat_threads t LEFT JOIN inference_logs l ON l.conversation_id = t.id
+GROUP BY t.id
+"""

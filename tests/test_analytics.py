@@ -27,6 +27,7 @@ CASES = [
     ("page_info", P.page_info, SQL.PAGE_INFO_SQL),
     ("logs_page", P.logs_page, SQL.LOGS_PAGE_SQL),
     ("logs_with_conversation", P.logs_with_conversation, SQL.LOGS_WITH_CONVERSATION_SQL),
+    ("conversation_latency_profile", P.conversation_latency_profile, SQL.CONVERSATION_LATENCY_PROFILE_SQL),
 ]
 
 
