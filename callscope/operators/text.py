@@ -62,8 +62,20 @@ def pii_leak_audit(messages: DataFrame, threads: DataFrame, logs: DataFrame) ->
     )
 
 
+# The two characters whose JVM lower-casing differs from the Unicode simple case mapping
+# (capital dotted I, and capital sigma, which becomes final sigma at the end of a word),
+# with their simple lower-case forms.
+SPECIAL_UPPER = "İΣ"
+SIMPLE_LOWER = "iσ"
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower-case by the Unicode simple case mapping (one character to one character, no context)."""
+    return F.lower(F.translate(text, SPECIAL_UPPER, SIMPLE_LOWER))
+
+
 def search_messages(messages: DataFrame, term: str) -> DataFrame:
-    """Messages whose content contains ``term``, both lower-cased; no accent folding."""
-    return messages.where(F.contains(F.lower(F.col("content")), F.lower(F.lit(term)))).select(
+    """Messages whose content contains ``term``, both lower-cased by simple case mapping; no accent folding."""
+    return messages.where(F.contains(simple_lower(F.col("content")), simple_lower(F.lit(term)))).select(
         "id", "conversation_id", "role", "created_at"
     )
