@@ -105,3 +105,27 @@ def test_stream_rollups_and_alerts(spark, sf001, scratch):
     streamed = alerts.error_rate_alerts(spark, root, out=os.path.join(scratch, "a"), max_files_per_trigger=1)
     batch = alerts.counted_windows(read_table(spark, sf001, "inference_logs")).where("alert").select(*alerts.ALERT_COLUMNS)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_restarts_emit_nothing_twice(spark, sf001, scratch):
+    root = os.path.join(scratch, "in")
+    os.makedirs(root)
+    stage(spark, sf001, "llm_calls", root, 2, "requested_at,conversation_id", first=1)
+    stage(spark, sf001, "inference_logs", root, 2, "created_at,id", first=1)
+    out_e, out_r = os.path.join(scratch, "e"), os.path.join(scratch, "r")
+    ck_e, ck_r = os.path.join(out_e, "_ck"), os.path.join(out_r, "_ck")
+    events.start_stream_inference_events(spark, root, out_e, ck_e).awaitTermination()
+    rollups.start_stream_hourly_rollups(spark, root, out_r, ck_r).awaitTermination()
+    first_events = events.read_events(spark, out_e).count()
+    # Restart with no new input: nothing new is emitted.
+    events.start_stream_inference_events(spark, root, out_e, ck_e).awaitTermination()
+    assert events.read_events(spark, out_e).count() == first_events
+    # New input after a restart is counted once, on top of what was there.
+    stage(spark, sf001, "llm_calls", root, 2, "requested_at,conversation_id", start=2)
+    stage(spark, sf001, "inference_logs", root, 2, "created_at,id", start=2)
+    events.start_stream_inference_events(spark, root, out_e, ck_e).awaitTermination()
+    rollups.start_stream_hourly_rollups(spark, root, out_r, ck_r).awaitTermination()
+    expected = calls_jobs.inference_events(spark, sf001, out=os.path.join(scratch, "batch")).drop("log_id")
+    assert rows_of_spark(events.read_events(spark, out_e).drop("log_id")) == rows_of_spark(expected)
+    latest = rollups.read_latest(spark, f"{out_r}/hourly_rollups", rollups.ROLLUP_SCHEMA)
+    assert rows_of_spark(latest) == rows_of_spark(hourly_rollups(read_table(spark, sf001, "inference_logs")))
