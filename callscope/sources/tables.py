@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.schemas import TABLES
+from callscope.sources.sinks import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,14 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file on its (any Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
-
-
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream: every new file under its folder is a new input."""
     reader = spark.readStream.schema(TABLES[name])
@@ -42,7 +35,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A table kept as one Parquet file is streamed from its folder, keeping that file only.
-    if _is_file(spark, path):
+    if is_file(spark, path):
         folder, _, leaf = path.rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(path)
