@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, sharding, simhash
+from callscope.llm import bpe, sharding, simhash, substring_dedup, suffix_dedup
 from callscope.llm.common import read
 
 
@@ -27,6 +27,18 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size, what goes as a repeat of earlier text, and a digest of what stays."""
+    found = suffix_dedup.remove_repeats(read(spark, root, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words, those in passages of earlier documents, and a digest of the rest."""
+    found = substring_dedup.remove_passages(read(spark, root, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_words").cast("binary"), 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read(spark, root, "documents", "doc_id", "text"))
