@@ -18,14 +18,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from callscope.llm.common import map_batches, shuffle_partitions, written
+from callscope.llm.common import map_batches, shuffle_partitions, slices, written
 
 _BYTE_CODES = np.array([xxhash.xxh64_intdigest(bytes([b]), 7) for b in range(256)], np.uint64)
 _BYTE_LOWS = (_BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 
 # Units hashed at a time, so that the arrays stay in the processor's cache.
 _CHUNK_UNITS = 1 << 17
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -127,19 +127,26 @@ def _shared_keys(docs: DataFrame, windows: Windows) -> tuple[DataFrame, int]:
 
 
 def _wanted_runs(docs: DataFrame, shared: DataFrame, windows: Windows) -> DataFrame:
-    """For each text the runs that other runs share an anchor with."""
+    """For each text the runs that other runs share an anchor with: their keys and packed places."""
 
     def convert(batch: pa.RecordBatch) -> dict:
         found = list(_batch_runs(batch.column(1).to_pylist(), windows))
         number, key, anchor, first, last = (np.concatenate(x) for x in zip(*found))
-        return {"doc_id": batch.column(0).take(pa.array(number)), "key": key, "anchor": anchor.astype(np.int32),
-                "first": first.astype(np.int32), "last": last.astype(np.int32)}
+        return {"doc_id": batch.column(0).take(pa.array(number)), "key": key, "place": _pack(anchor, first, last)}
 
-    runs = map_batches(docs, convert, "doc_id long, key long, anchor int, first int, last int")
-    return runs.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "anchor", "first", "last")).alias("runs"))
+    runs = map_batches(docs, convert, "doc_id long, key long, place long")
+    return written(runs.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("runs")), "anchored-runs")[0]
 
 
-_PART_SCHEMA = "key long, doc_id long, anchor int, first int, last int, content binary"
+def _pack(anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A run's places as one number, which is short once compressed; windows have under 1,024 units."""
+    return (first << 20) | (anchor - first << 10) | (last - first)
+
+
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first start and end of starts of packed runs."""
+    first = place >> 20
+    return first + (place >> 10 & 1023), first, first + (place & 1023)
 
 
 def _cut(docs: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame:
@@ -152,24 +159,26 @@ def _cut(docs: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = (text or b"").split() if windows.words else text
-                for r in sorted(runs, key=lambda r: r["first"]):
-                    content = parts[r["first"] : r["last"] + windows.size - 1]
-                    content = b" ".join(content) if windows.words else content
-                    digest = blake2b(content, digest_size=16).digest()
-                    if seen.setdefault(digest, doc_id) != doc_id:
-                        rows.append((hash((doc_id, r["first"])), doc_id, r["anchor"], r["first"], r["last"], None))
-                    else:
-                        rows.append((r["key"], doc_id, r["anchor"], r["first"], r["last"], content))
-            if rows:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-                names = ["key", "doc_id", "anchor", "first", "last", "content"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "runs").sortWithinPartitions("doc_id").mapInArrow(run, _PART_SCHEMA)
+        for batch in slices(batches):
+            counts = batch.column(2).value_lengths().to_numpy()
+            runs = batch.column(2).flatten()
+            keys, places = (runs.field(name).to_numpy().copy() for name in ("key", "place"))
+            doc_ids = np.repeat(batch.column(0).to_numpy(), counts)
+            _, first, last = unpack(places)
+            bounds, contents, at = list(zip(first.tolist(), (last + windows.size - 1).tolist())), [], 0
+            for doc_id, text, count in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), counts.tolist()):
+                parts = text.split() if windows.words else text
+                for low, high in bounds[at : at + count]:
+                    content = b" ".join(parts[low:high]) if windows.words else parts[low:high]
+                    known = seen.setdefault(blake2b(content, digest_size=16).digest(), doc_id) != doc_id
+                    contents.append(None if known else content)
+                at += count
+            known = np.fromiter((c is None for c in contents), bool, len(contents))
+            keys[known] = (doc_ids * 1_000_003 + places)[known]
+            yield pa.RecordBatch.from_pydict({"key": keys, "doc_id": doc_ids, "place": places, "content": pa.array(contents, pa.binary())})
+
+    joined = docs.join(wanted, "doc_id").select("doc_id", "text", "runs").sortWithinPartitions("doc_id")
+    return joined.mapInArrow(run, "key long, doc_id long, place long, content binary")
 
 
 def repeated_runs(docs: DataFrame, windows: Windows, shard_units: int,
@@ -188,14 +197,15 @@ def repeated_runs(docs: DataFrame, windows: Windows, shard_units: int,
         if table is None:
             return
         repeats = table.filter(pa.compute.is_null(table["content"]))
-        yield from repeats.select(["doc_id", "first", "last"]).rename_columns(["doc_id", "low", "high"]).to_batches()
+        _, low, high = unpack(repeats["place"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"doc_id": repeats["doc_id"].to_numpy(), "low": low, "high": high})
         table = table.filter(pa.compute.is_valid(table["content"])).combine_chunks()
         if table.num_rows > 1:
             number, low, high = search(table, windows)
             ids = table["doc_id"].to_numpy()[number]
-            yield pa.RecordBatch.from_pydict({"doc_id": ids, "low": low.astype(np.int32), "high": high.astype(np.int32)})
+            yield pa.RecordBatch.from_pydict({"doc_id": ids, "low": low, "high": high})
 
-    return parts.mapInArrow(run, "doc_id long, low int, high int")
+    return parts.mapInArrow(run, "doc_id long, low long, high long")
 
 
 def covered(low: np.ndarray, high: np.ndarray, size: int, length: int) -> np.ndarray:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callscope.session import scratch_path
 
+# Deletes the shuffle files of a finished query.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<root>/<table>.parquet``."""
@@ -19,10 +22,16 @@ def written(df: DataFrame, job: str) -> tuple[DataFrame, str]:
     """``df`` written once under the shared checkpoint folder and read again, with its path.
 
     A lost executor then costs a reread instead of a recomputation, and the planner knows the size.
+    Shuffle files behind the table are no longer needed and go at once.
     """
-    path = scratch_path(df.sparkSession, f"llm/{job}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, f"llm/{job}")
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -35,13 +44,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Non-empty pieces of the batches, so that what a task makes of long texts stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``df`` with each Arrow batch replaced by the columns that ``convert`` returns for it."""
+    """``df`` with each small batch of rows replaced by the columns that ``convert`` returns for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(convert(batch))
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_pydict(convert(batch))
 
     return df.mapInArrow(run, schema)
 

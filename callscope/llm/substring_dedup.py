@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from callscope.llm.anchors import Windows, covered, repeated_runs, word_codes
+from callscope.llm.anchors import Windows, covered, repeated_runs, unpack, word_codes
 from callscope.llm.common import keyed_texts, map_batches
 from callscope.llm.fm_index import FmIndex
 
 WINDOW_WORDS = 50
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 500_000
 
 
 def repeated_starts(table: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,7 +25,7 @@ def repeated_starts(table: pa.Table, windows: Windows) -> tuple[np.ndarray, np.n
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     symbols = np.unique(word_codes([w for t in texts for w in t]), return_inverse=True)[1] + 1
     sequences = np.split(symbols, np.cumsum(lengths)[:-1])
-    doc_id, first = table["doc_id"].to_numpy(), table["first"].to_numpy().astype(np.int64)
+    doc_id, first = table["doc_id"].to_numpy(), unpack(table["place"].to_numpy())[1]
     index = FmIndex(sequences, windows.size)
     earliest = index.least(doc_id)
     numbers, starts = [], []

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from callscope.llm.anchors import Windows, covered, repeated_runs
+from callscope.llm.anchors import Windows, covered, repeated_runs, unpack
 from callscope.llm.common import keyed_texts, map_batches
 
 WINDOW_BYTES = 100
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 16 << 20
 
 _FILL_ROWS = 20_000
 
@@ -56,7 +56,7 @@ def _least_between(common: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.
 def repeated_starts(table: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the parts of one shard, the runs of windows that an earlier part holds too."""
     size, reach = windows.size, windows.size - windows.gram
-    anchor, first, last, doc_id = (table[c].to_numpy().astype(np.int64) for c in ("anchor", "first", "last", "doc_id"))
+    (anchor, first, last), doc_id = unpack(table["place"].to_numpy()), table["doc_id"].to_numpy()
     begin = reach - (anchor - first)
     stop = begin + last - first
     place = np.empty(len(begin), np.int64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from callscope.llm import substring_dedup, suffix_dedup
-from callscope.llm.anchors import Windows, covered
+from callscope.llm.anchors import Windows, _pack, covered
 from callscope.llm.common import read
 
 
@@ -79,8 +79,8 @@ def test_one_shard(search, words):
     units = list("kabcdefghijklm")
     texts = [units, ["x", "y", "z", *units[1:]]]
     join = (lambda t: " ".join(t).encode()) if words else (lambda t: "".join(t).encode())
-    table = pa.table({"doc_id": [1, 2], "anchor": np.array([5, 7], np.int32), "first": np.array([0, 2], np.int32),
-                      "last": np.array([6, 8], np.int32), "content": [join(texts[0][:13]), join(texts[1][2:15])]})
+    places = _pack(np.array([5, 7]), np.array([0, 2]), np.array([6, 8]))
+    table = pa.table({"doc_id": [1, 2], "place": places, "content": [join(texts[0][:13]), join(texts[1][2:15])]})
     number, low, high = search(table, windows)
     assert (number.tolist(), low.tolist(), high.tolist()) == ([1], [3], [8])
     assert covered(low, high, 8, 16).sum() == 12
