@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, sharding, simhash, substring_dedup, suffix_dedup
+from callscope.llm import bpe, language_id, packing, sharding, simhash, substring_dedup, suffix_dedup
 from callscope.llm.common import read
 
 
@@ -45,6 +45,20 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def pack_all_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces in as few training sequences as can be."""
+    return packing.pack_documents(read(spark, root, "documents", "doc_id", "text"), vocabulary("byte_bpe_50k.json"))
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones; the rest is held out."""
+    docs = read(spark, root, "documents", "doc_id", "text", "lang").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)))
+    model = language_id.train(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language_id.language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def place_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place_rows(read(spark, root, "documents", "doc_id"))
