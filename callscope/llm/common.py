@@ -61,13 +61,18 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema
     return df.mapInArrow(run, schema)
 
 
-def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` alone, one row per id.
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """``df`` without rows that lack ``key``, and with the greatest of the rows that repeat one.
 
-    Rows without an id are left out. Where an id repeats, its greatest text counts; the
-    aggregation that picks it runs only if a scan of the ids finds a repeat.
+    The aggregation that picks it runs only if a scan of the keys finds a repeat.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    if texts.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-    return texts
+    df = df.where(F.col(key).isNotNull())
+    if not df.groupBy(key).count().where("count > 1").limit(1).count():
+        return df
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, *(F.col("row")[c].alias(c) for c in others))
+
+
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``text`` alone, one row per id; where an id repeats, its greatest text counts."""
+    return one_row_each(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "doc_id")

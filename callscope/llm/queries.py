@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, language_id, packing, sharding, simhash, substring_dedup, suffix_dedup
+from callscope.llm import bpe, language_id, packing, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
 from callscope.llm.common import read
 
 
@@ -59,6 +59,17 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return vector_search.search(read(spark, root, "embeddings", "vec_id", "embedding"), lambda vec_id: vec_id % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and group of near copies, and whether it is the one of its group to keep."""
+    found = vector_dedup.link_vectors(read(spark, root, "embeddings", "vec_id", "embedding", "label"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def place_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place_rows(read(spark, root, "documents", "doc_id"))
