@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, language_id, packing, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
+from callscope.llm import bpe, language_id, packing, page_text, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
 from callscope.llm.common import read
 
 
@@ -70,6 +70,12 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def extract_page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page and its length."""
+    found = page_text.extract_articles(read(spark, root, "pages", "page_id", "url", "html"), "page_id", "html", "url")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def place_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place_rows(read(spark, root, "documents", "doc_id"))
