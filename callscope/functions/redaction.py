@@ -21,7 +21,8 @@ _WORD = "[A-Za-z0-9_]"
 BOUNDARY = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 
 # The six server rules, in the order they are applied: (tag, pattern).
-EMAIL = ("[EMAIL]", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+# An address starts where a run of its characters does, so a long word is read once.
+EMAIL = ("[EMAIL]", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
 PHONE = ("[PHONE]", rf"(?:\+?1{SEPARATOR})?\(?[0-9]{{3}}\)?{SEPARATOR}[0-9]{{3}}{SEPARATOR}[0-9]{{4}}")
 CARD = ("[CARD]", rf"{BOUNDARY}(?:[0-9][ -]?){{13,16}}{BOUNDARY}")
 SSN = ("[SSN]", rf"{BOUNDARY}[0-9]{{3}}-?[0-9]{{2}}-?[0-9]{{4}}{BOUNDARY}")
@@ -43,7 +44,7 @@ def _apply(text: Column, rule: tuple[str, str]) -> Column:
     tag, pattern = rule
     replaced = F.regexp_replace(text, F.lit(pattern), F.lit(tag))
     if rule is EMAIL:
-        # The email pattern backtracks heavily on long words; skip text with no '@'.
+        # Most texts hold no '@' and need no match.
         return F.when(F.contains(text, F.lit("@")), replaced).otherwise(text)
     return replaced
 

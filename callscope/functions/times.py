@@ -18,8 +18,7 @@ def utc_date(ts: Column) -> Column:
 
 def millis_between(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``."""
-    return (F.unix_millis(end) - F.unix_millis(start)).cast("int")
-
+    return F.unix_millis(end) - F.unix_millis(start)
 
 
 def iso_utc(ts: Column) -> Column:

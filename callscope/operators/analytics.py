@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.numbers import div_half_up, mean_half_up, percent_2dp
-from callscope.functions.times import utc_hour
+from callscope.functions.times import utc_date, utc_hour
 from callscope.session import materialize
 
 ERROR_RATE_THRESHOLD = 5.0
@@ -312,3 +312,39 @@ def conversation_latency_profile(threads: DataFrame, logs: DataFrame) -> DataFra
         mean_half_up(F.col("_s"), F.col("_n")).alias("avg_success_latency_ms"),
         F.coalesce(F.col("_tokens"), F.lit(0)).cast("long").alias("total_tokens"),
     )
+
+
+def slow_call_outliers(logs: DataFrame, percent: int = 99) -> DataFrame:
+    """Calls slower than the ``percent``th percentile of their provider and model over the same UTC day.
+
+    The percentile is the smallest latency that at least that share of the group's calls does not exceed.
+    """
+    group = ["provider", "model", "day"]
+    timed = logs.where("latency_ms is not null").select("id", "provider", "model", utc_date(F.col("requested_at")).alias("day"), "latency_ms")
+    # Equal latencies are counted first, so a crowded group is a short list of latencies.
+    counts = timed.groupBy(*group, "latency_ms").agg(F.count("*").alias("n"))
+    upto = Window.partitionBy(*group).orderBy("latency_ms")
+    ranked = counts.select(*group, "latency_ms", F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy(*group)).alias("all"))
+    limits = ranked.where(F.col("upto") * 100 >= F.col("all") * percent).groupBy(*group).agg(F.min("latency_ms").alias(f"p{percent}_ms"))
+    return timed.join(limits, group).where(F.col("latency_ms") > F.col(f"p{percent}_ms")).select("id", *group, "latency_ms", f"p{percent}_ms")
+
+
+def peak_parallel_calls(logs: DataFrame) -> DataFrame:
+    """Per provider and UTC day the most calls in flight at one moment, and the first such moment.
+
+    A call is in flight from its request up to, not including, its response; one that runs past
+    midnight counts on each day.
+    """
+    day_us = 86_400_000_000
+    calls = logs.where("responded_at > requested_at").select(
+        "provider", F.unix_micros("requested_at").alias("begin"), F.unix_micros("responded_at").alias("end"))
+    days = calls.withColumn("day", F.explode(F.sequence(F.floor(F.col("begin") / day_us), F.floor((F.col("end") - 1) / day_us))))
+    begin, end = F.greatest("begin", F.col("day") * day_us), F.least("end", (F.col("day") + 1) * day_us)
+    moments = days.select("provider", "day", F.explode(F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change")))).alias("m"))
+    # One row per moment first: what a busy provider's day puts in order is moments, not calls.
+    changes = moments.groupBy("provider", "day", "m.at").agg(F.sum("m.change").alias("change"))
+    running = changes.withColumn("calls", F.sum("change").over(Window.partitionBy("provider", "day").orderBy("at")))
+    peaks = running.groupBy("provider", "day").agg(F.max(F.struct("calls", (-F.col("at")).alias("before"))).alias("top"))
+    return peaks.select("provider", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+                        F.col("top.calls").alias("peak"), F.timestamp_micros(-F.col("top.before")).alias("peak_at"))

@@ -118,7 +118,9 @@ def with_digest(calls: DataFrame, origin: str) -> DataFrame:
     input's own partitions, and then drop repeats by digest, so the shuffle
     carries a digest and short outputs instead of the full texts.
     """
-    digest = F.sha2(F.to_json(F.struct(*CALL_FIELDS)), 256)
+    # JSON text would cut times to milliseconds and merge calls that differ by less.
+    fields = [F.unix_micros(c).alias(c) if c in ("requested_at", "responded_at") else F.col(c) for c in CALL_FIELDS]
+    digest = F.sha2(F.to_json(F.struct(*fields)), 256)
     return calls.where(F.col("origin") == origin).withColumn("_call", digest)
 
 
@@ -157,7 +159,7 @@ def calls_to_logs(calls: DataFrame) -> DataFrame:
         call_request_id().alias("request_id"),
         "conversation_id", "provider", "model",
         F.when(failed, F.lit("ERROR")).otherwise(F.lit("SUCCESS")).alias("status"),
-        millis_between(F.col("requested_at"), F.col("responded_at")).alias("latency_ms"),
+        millis_between(F.col("requested_at"), F.col("responded_at")).try_cast("int").alias("latency_ms"),
         F.when(~failed, F.col("input_tokens")).alias("input_tokens"),
         F.when(~failed, F.col("output_tokens")).alias("output_tokens"),
         F.when(~failed, F.try_add(F.coalesce("input_tokens", F.lit(0)), F.coalesce("output_tokens", F.lit(0)))).alias("total_tokens"),
@@ -214,6 +216,6 @@ def inference_events(calls: DataFrame) -> DataFrame:
         "conversation_id",
         uuid_from("log", rid).alias("log_id"),
         "provider", "model",
-        millis_between(F.col("requested_at"), F.col("responded_at")).alias("latency_ms"),
+        millis_between(F.col("requested_at"), F.col("responded_at")).try_cast("int").alias("latency_ms"),
         "input_tokens", "output_tokens",
     ))

@@ -15,4 +15,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     The count is one cheap job over a lookup table.  Above the bound the join
     stays a shuffle join, which AQE may still turn into a broadcast at runtime.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -230,3 +230,15 @@ def conversation_latency_profile(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "chat_threads", ["id"]),
         _logs(spark, root, ["conversation_id", "status", "latency_ms", "total_tokens"]),
     )
+
+
+def slow_call_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Calls slower than the 99th percentile of their provider and model over the same day."""
+    configure(spark)
+    return A.slow_call_outliers(read_table(spark, root, "inference_logs", ["id", "provider", "model", "requested_at", "latency_ms"]))
+
+
+def peak_parallel_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The most calls that each provider served at one moment of each day."""
+    configure(spark)
+    return A.peak_parallel_calls(read_table(spark, root, "inference_logs", ["provider", "requested_at", "responded_at"]))

@@ -142,3 +142,27 @@ SELECT t.id AS conversation_id,
 FROM chat_threads t LEFT JOIN inference_logs l ON l.conversation_id = t.id
 GROUP BY t.id
 """
+
+SLOW_CALL_OUTLIERS_SQL = """
+WITH ranked AS (
+  SELECT id, provider, model, requested_at::DATE AS day, latency_ms,
+         cume_dist() OVER (PARTITION BY provider, model, requested_at::DATE ORDER BY latency_ms) AS share
+  FROM inference_logs WHERE latency_ms IS NOT NULL
+), limits AS (
+  SELECT provider, model, day, min(latency_ms) AS p99_ms FROM ranked WHERE share >= 0.99 GROUP BY ALL
+)
+SELECT id, provider, model, day, latency_ms, p99_ms FROM ranked JOIN limits USING (provider, model, day) WHERE latency_ms > p99_ms
+"""
+
+PEAK_PARALLEL_CALLS_SQL = """
+WITH calls AS (
+  SELECT provider, requested_at AS b, responded_at AS e FROM inference_logs WHERE responded_at > requested_at
+), days AS (
+  SELECT provider, b, e, unnest(generate_series(date_trunc('day', b), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM calls
+), starts AS (
+  SELECT DISTINCT provider, d, greatest(b, d) AS moment FROM days
+), counted AS (
+  SELECT s.provider, s.d, s.moment, count(*) AS n FROM starts s JOIN days c ON c.provider = s.provider AND c.d = s.d AND c.b <= s.moment AND c.e > s.moment GROUP BY ALL
+)
+SELECT provider, d::DATE AS day, max(n) AS peak, arg_max(moment, n::HUGEINT * 10000000000000000 - epoch_us(moment)) AS peak_at FROM counted GROUP BY provider, d
+"""

@@ -76,11 +76,12 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     configure(spark)
     out = out or scratch_path(spark, "capture_client_calls")
     payloads = K.client_payloads(spread(read_table(spark, root, "llm_calls"))).where(F.col("request_id").isNotNull())
-    bodies = payloads.select(F.lit(None).cast("long").alias("arrival_seq"), F.col("requested_at").alias("received_at"), "body")
+    # Calls with equal ids and times are told apart by their bodies.
+    bodies = payloads.select(F.xxhash64("body").alias("arrival_seq"), F.col("requested_at").alias("received_at"), "body")
     parsed = I.parse_log_payloads(bodies)
     entries = ingest_entries(parsed, envelopes=False, singles=True)
     stored = stored_keys(spark, read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id)
-    order = F.struct(F.col("received_at"), F.col("request_id"))
+    order = F.struct(F.col("received_at"), F.col("request_id"), F.col("arrival_seq"))
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = relevant_stored_keys(entries, stored)
@@ -138,7 +139,7 @@ def process_chat_turns(spark: SparkSession, root: str, out: str | None = None, b
     completed = C.completed_turns(admitted, responses)
     append_batch(messages.select(*C.MESSAGE_COLUMNS, "request_id"), f"{out}/chat_messages", batch_id)
     stored_logs = logs.select(K.uuid_from("log", F.col("request_id")).alias("id"), *K.LOG_COLUMNS,
-                              F.lit(None).cast("int").alias("cost_usd_micro"), F.lit(None).cast("string").alias("metadata"),
+                              F.lit(None).cast("long").alias("cost_usd_micro"), F.lit(None).cast("string").alias("metadata"),
                               F.col("responded_at").alias("created_at"))
     append_batch(stored_logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), f"{out}/inference_logs", batch_id,
                  ["requested_date"])

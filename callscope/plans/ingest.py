@@ -23,7 +23,7 @@ RECEIPT_SCHEMA = "arrival_seq bigint, pos int, request_id string, outcome string
 # The appended log table: stored columns plus the partition columns of the append.
 APPENDED_SCHEMA = (
     "id string, conversation_id string, request_id string, provider string, model string, status string, "
-    "latency_ms int, input_tokens int, output_tokens int, total_tokens int, cost_usd_micro int, "
+    "latency_ms int, input_tokens int, output_tokens int, total_tokens int, cost_usd_micro bigint, "
     "requested_at timestamp, responded_at timestamp, input_preview string, output_preview string, "
     "error_code string, error_message string, metadata string, created_at timestamp, requested_date date, "
     "batch_id string"
@@ -143,7 +143,7 @@ def stored_keys_for(request_ids: DataFrame, stored: DataFrame, max_keys: int = I
     are returned whole and the later join shuffles both sides.
     """
     incoming = request_ids.where(F.col("request_id").isNotNull()).distinct()
-    if incoming.limit(max_keys + 1).count() > max_keys:
+    if incoming.count() > max_keys:
         return stored
     return stored.join(F.broadcast(incoming), "request_id", "left_semi")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from callscope.functions.times import utc_date, utc_hour
 from callscope.operators import maintenance as M
 from callscope.operators.joins import bounded_broadcast
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import read_latest, read_written, versions, write_table, write_version
+from callscope.sources.sinks import append_batch, plus_columns, read_latest, read_written, versions, write_version
 from callscope.sources.tables import read_table
 
 ARCHIVE_AS_OF = "2025-05-01T00:00:00Z"
@@ -36,15 +38,18 @@ def archive_old_logs(
     """Move logs requested before ``as_of - days`` to an archive partitioned by request date.
 
     The archive and the new live table version are written from the same
-    input snapshot, so together they hold every input row exactly once.
+    input snapshot, so together they hold every input row exactly once.  Each
+    run adds the rows that the archive lacks; what earlier runs archived stays.
     """
     configure(spark)
     out = out or scratch_path(spark, "archive_old_logs")
     archived, live = M.split_for_archive(read_table(spark, root, "inference_logs"), as_of, days)
-    write_table(archived, f"{out}/inference_logs_archive", ["requested_date"])
+    archive, like = f"{out}/inference_logs_archive", plus_columns(archived, batch_id="string")
+    new = archived.join(read_written(spark, archive, like).select("id"), "id", "left_anti").select(*archived.columns)
+    append_batch(new, archive, uuid.uuid4().hex, ["requested_date"])
     write_version(live.withColumn("requested_date", utc_date(F.col("requested_at"))), f"{out}/inference_logs",
                   ["requested_date"])
-    return read_written(spark, f"{out}/inference_logs_archive", archived).select("id", "requested_date")
+    return read_written(spark, archive, like).select("id", "requested_date")
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,16 @@ look-around boundary Spark's Java regex needs.
 from callscope.functions.redaction import BOUNDARY, PROFILES
 
 
+def _duck(tag: str, pattern: str) -> str:
+    """A rule in DuckDB's dialect; its matcher needs no help with long words beside an address."""
+    if tag == "[EMAIL]":
+        return r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+    return pattern.replace(BOUNDARY, r"\b").replace("'", "''")
+
+
 def _redact_sql(expr: str, profile: str = "server") -> str:
     for tag, pattern in PROFILES[profile]:
-        duck = pattern.replace(BOUNDARY, r"\b").replace("'", "''")
-        expr = f"regexp_replace({expr}, '{duck}', '{tag}', 'g')"
+        expr = f"regexp_replace({expr}, '{_duck(tag, pattern)}', '{tag}', 'g')"
     return expr
 
 

@@ -42,7 +42,7 @@ CHAT_MESSAGES = _s(
 INFERENCE_LOGS = _s(
     ("id", S), ("conversation_id", S), ("request_id", S), ("provider", S), ("model", S),
     ("status", S), ("latency_ms", I), ("input_tokens", I), ("output_tokens", I),
-    ("total_tokens", I), ("cost_usd_micro", I), ("requested_at", TS), ("responded_at", TS),
+    ("total_tokens", I), ("cost_usd_micro", L), ("requested_at", TS), ("responded_at", TS),
     ("input_preview", S), ("output_preview", S), ("error_code", S), ("error_message", S),
     ("metadata", S), ("created_at", TS),
 )
@@ -55,6 +55,8 @@ PROVIDER_CHUNKS = _s(("request_id", S), ("provider", S), ("seq", I), ("body", S)
 
 CHAT_FRAMES = _s(("request_id", S), ("seq", I), ("line", S))
 
+TIMED_FRAMES = _s(("request_id", S), ("seq", I), ("received_at", TS), ("line", S))
+
 LLM_CALLS = _s(
     ("request_id", S), ("conversation_id", S), ("origin", S), ("provider", S), ("model", S),
     ("requested_at", TS), ("responded_at", TS), ("input_text", S), ("output_text", S),
@@ -79,6 +81,7 @@ TABLES: dict[str, T.StructType] = {
     "chat_turns": CHAT_TURNS,
     "provider_chunks": PROVIDER_CHUNKS,
     "chat_frames": CHAT_FRAMES,
+    "timed_frames": TIMED_FRAMES,
     "llm_calls": LLM_CALLS,
     "thread_requests": THREAD_REQUESTS,
     "thread_actions": THREAD_ACTIONS,

@@ -65,8 +65,9 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[int]:
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers written under ``table`` (folders named ``version=<n>``)."""
-    return partition_values(spark, table, "version")
+    """Numbers of the finished versions under ``table`` (folders named ``version=<n>``)."""
+    found = partition_values(spark, table, "version")
+    return [n for n in found if path_exists(spark, f"{table.rstrip('/')}/version={n}/_SUCCESS")]
 
 
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
@@ -76,8 +77,8 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     half-written table behind the current one.
     """
     spark = df.sparkSession
-    done = versions(spark, table)
-    path = f"{table.rstrip('/')}/version={(done[-1] + 1) if done else 0}"
+    begun = partition_values(spark, table, "version")
+    path = f"{table.rstrip('/')}/version={(begun[-1] + 1) if begun else 0}"
     write_table(df, path, partition_by)
     return path
 
@@ -119,9 +120,9 @@ def read_written(spark: SparkSession, path: str, like) -> DataFrame:
 
 def plus_columns(df: DataFrame, **columns: str):
     """The schema of ``df`` with extra columns (name=DDL type), such as partition columns added on write."""
-    from pyspark.sql.types import StructField, _parse_datatype_string
+    from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-    schema = df.schema
+    schema = StructType(list(df.schema.fields))
     for name, ddl in columns.items():
         schema = schema.add(StructField(name, _parse_datatype_string(ddl), True))
     return schema

@@ -25,10 +25,11 @@ def start_stream_ingest(
     available_now: bool = True, processing_time: str = "2 seconds",
 ) -> StreamingQuery:
     """Start ingesting ``log_payloads`` under ``root`` as a stream; created rows and receipts go under ``out``."""
-    thread_ids = read_table(spark, root, "chat_threads", ["id"])
-    stored_base = read_table(spark, root, "inference_logs", ["request_id", "id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Read anew each time: a table read once keeps the files that it had then.
+        thread_ids = read_table(spark, root, "chat_threads", ["id"])
+        stored_base = read_table(spark, root, "inference_logs", ["request_id", "id"])
         parsed = I.parse_log_payloads(spread(batch))
         entries = ingest_entries(parsed, envelopes=True, singles=True)
         run_ingest(batch.sparkSession, entries, thread_ids, stored_base, out, f"stream-{batch_id:08d}")

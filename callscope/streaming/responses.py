@@ -1,110 +1,109 @@
 """Assemble assistant replies from chat event lines arriving as a stream.
 
-Frames of one request may be spread over micro-batches and arrive out of
-order.  Each micro-batch merges its frames with the frames still pending
-from earlier micro-batches (a state table versioned by batch id), emits every
-request whose terminal event and all lower sequence numbers have arrived, and
-keeps the rest pending.  A request pending for ``expire_after`` micro-batches
-times out and is emitted with what has arrived (open unless a terminal event
-came).  Emitted request ids are remembered, so late lines of an emitted
-request never emit it again.  All of it is DataFrame work keyed by request id.
+Lines come roughly in the order they were received; those of one request may
+be spread over micro-batches and stand out of sequence.  Each micro-batch adds
+its lines to those still pending from earlier ones (a state table versioned by
+batch id) and emits every request that has ended: its terminal event and all
+lower sequence numbers are there, or it timed out.  A request times out when
+its lines pause for more than ``TIMEOUT_SECONDS`` of receive time; later lines
+are ignored.  Emitted request ids are remembered, so no request is emitted
+twice, and neither micro-batches nor restarts change a result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callscope.operators.responses import chat_events, finish_responses
+from callscope.operators.responses import assemble_responses, chat_events
 from callscope.session import materialize
 from callscope.sources.sinks import overwrite_partitions, partition_values, path_exists, read_written
 from callscope.sources.tables import spread
 from callscope.streaming.common import finish, prepare, source
 
-EVENT_COLUMNS = ["request_id", "seq", "type", "content", "assistant_message_id", "first_batch"]
-EVENT_SCHEMA = "request_id string, seq int, type string, content string, assistant_message_id string, first_batch long"
+TIMEOUT_SECONDS = 300
+# A line may be read this much later than one received after it.  Open requests wait this long
+# beyond their timeout, which delays them but changes no result.
+DISORDER_SECONDS = 60
+FRAME_SCHEMA = "request_id string, seq int, received_at timestamp, line string"
 RESPONSE_COLUMNS = ["request_id", "outcome", "content", "assistant_message_id"]
 RESPONSE_SCHEMA = "request_id string, outcome string, content string, assistant_message_id string, batch bigint"
-DEFAULT_EXPIRE_AFTER = 10
 # Most distinct request ids of one micro-batch broadcast to filter the emitted ids.
 INCOMING_KEYS_MAX = 1_000_000
 
 
-def _pending(spark: SparkSession, out: str, before: int) -> DataFrame | None:
-    """Frames still pending after micro-batch ``before``, or None when nothing has been kept yet."""
-    path = f"{out}/pending"
-    if before < 0 or not path_exists(spark, f"{path}/batch={before}"):
-        return None
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{path}/batch={before}").select(*EVENT_COLUMNS)
-
-
-def _emitted_ids(spark: SparkSession, out: str, before: int) -> DataFrame | None:
-    path = f"{out}/responses"
-    if not path_exists(spark, path):
-        return None
-    return read_written(spark, path, RESPONSE_SCHEMA).where(F.col("batch") < before).select("request_id")
-
-
-def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: int, expire_after: int | None) -> None:
-    """Merge one micro-batch of frames into the pending state; emit complete or expired requests."""
-    events = chat_events(spread(frames)).withColumn("first_batch", F.lit(batch_id).cast("long"))
-    emitted = _emitted_ids(spark, out, batch_id)
-    if emitted is not None:
-        incoming = events.select("request_id").distinct()
-        if incoming.limit(INCOMING_KEYS_MAX + 1).count() <= INCOMING_KEYS_MAX:
-            # Few requests in this micro-batch: filter the emitted ids during their scan, no shuffle of them.
-            emitted = emitted.join(F.broadcast(incoming), "request_id", "left_semi")
-        events = events.join(emitted, "request_id", "left_anti")
-    pending = _pending(spark, out, batch_id - 1)
-    merged = events if pending is None else pending.unionByName(events)
-    merged = materialize(merged.groupBy("request_id", "seq").agg(
-        F.min("first_batch").alias("first_batch"), F.first("type").alias("type"), F.first("content").alias("content"),
-        F.first("assistant_message_id").alias("assistant_message_id"),
-    ))
-    terminal = F.col("type").isin("done", "error")
-    per = merged.groupBy("request_id").agg(
-        F.min(F.when(terminal, F.struct("seq", "type", "assistant_message_id"))).alias("end"),
-        F.collect_set(F.when(F.col("type") == "delta", F.struct("seq", "content"))).alias("deltas"),
-        F.min("first_batch").alias("first_batch"),
-        F.collect_set("seq").alias("seqs"),
+def with_timeouts(frames: DataFrame) -> DataFrame:
+    """``frames`` with ``ignored``: whether a line came after its request had timed out."""
+    by_time = Window.partitionBy("request_id").orderBy("received_at", "seq", "line")
+    at = F.unix_micros("received_at")
+    pause = F.coalesce(at - F.lag(at).over(by_time) > TIMEOUT_SECONDS * 1_000_000, F.lit(False))
+    return frames.withColumn("_pause", pause.cast("int")).withColumn("ignored", F.sum("_pause").over(by_time) > 0).drop("_pause")
+
+
+def _pending(spark: SparkSession, out: str, before: int) -> DataFrame:
+    """Lines still pending after the micro-batch ahead of ``before``."""
+    return read_written(spark, f"{out}/pending/batch={before - 1}", spark.createDataFrame([], FRAME_SCHEMA))
+
+
+def _emitted_ids(spark: SparkSession, out: str, before: int) -> DataFrame:
+    emitted = read_written(spark, f"{out}/responses", spark.createDataFrame([], RESPONSE_SCHEMA))
+    return emitted.where(F.col("batch") < before).select("request_id")
+
+
+def _ended(lines: DataFrame, clock: Column) -> DataFrame:
+    """Ids of the requests whose result no later line can change."""
+    events = chat_events(lines.where(~F.col("ignored"))).where(F.col("type").isin("done", "error"))
+    ends = events.groupBy("request_id").agg(F.min("seq").alias("end"))
+    state = lines.join(ends, "request_id", "left").groupBy("request_id").agg(
+        F.max("ignored").alias("timed_out"), F.max("received_at").alias("last"), F.max("end").alias("end"),
+        F.count_distinct(F.when(~F.col("ignored") & (F.col("seq") < F.col("end")), F.col("seq"))).alias("lower"),
     )
-    complete = F.col("end").isNotNull() & (F.size(F.filter("seqs", lambda s: s < F.col("end.seq"))) == F.col("end.seq"))
-    expired = F.lit(False) if expire_after is None else (F.lit(batch_id) - F.col("first_batch") >= expire_after)
-    decided = materialize(per.withColumn("_emit", complete | expired))
-    emit = finish_responses(decided.where("_emit")).withColumn("batch", F.lit(batch_id).cast("long"))
-    overwrite_partitions(emit, f"{out}/responses", ["batch"])
-    keep = merged.join(decided.where(~F.col("_emit")).select("request_id"), "request_id", "left_semi")
-    keep.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/pending/batch={batch_id}")
+    silent = F.unix_micros(clock) - F.unix_micros("last") > (TIMEOUT_SECONDS + DISORDER_SECONDS) * 1_000_000
+    return state.where(F.col("timed_out") | silent | F.coalesce(F.col("lower") == F.col("end"), F.lit(False))).select("request_id")
+
+
+def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: int) -> None:
+    """Merge one micro-batch of lines into the pending state and emit the requests that have ended."""
+    frames = spread(frames.select("request_id", "seq", "received_at", "line"))
+    emitted, incoming = _emitted_ids(spark, out, batch_id), frames.select("request_id").distinct()
+    if incoming.count() <= INCOMING_KEYS_MAX:
+        # Few requests in this micro-batch: filter the emitted ids during their scan, no shuffle of them.
+        emitted = emitted.join(F.broadcast(incoming), "request_id", "left_semi")
+    merged = _pending(spark, out, batch_id).union(frames.join(emitted, "request_id", "left_anti")).distinct()
+    lines = materialize(with_timeouts(merged))
+    clock = F.lit(frames.agg(F.max("received_at")).first()[0]).cast("timestamp")
+    ended = materialize(_ended(lines, clock))
+    replies = assemble_responses(lines.where(~F.col("ignored")).join(ended, "request_id", "left_semi"))
+    overwrite_partitions(replies.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/responses", ["batch"])
+    lines.drop("ignored").join(ended, "request_id", "left_anti").write.mode("overwrite").parquet(f"{out}/pending/batch={batch_id}")
 
 
 def start_stream_assemble(
-    spark: SparkSession, root: str, out: str, checkpoint: str, expire_after: int | None = DEFAULT_EXPIRE_AFTER,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession, root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        assemble_step(batch.sparkSession, batch, out, batch_id, expire_after)
+        assemble_step(batch.sparkSession, batch, out, batch_id)
 
-    writer = source(spark, root, "chat_frames", max_files_per_trigger).writeStream.foreachBatch(process)
+    writer = source(spark, root, "timed_frames", max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
     return writer.start()
 
 
-def expire_all(spark: SparkSession, out: str) -> None:
-    """Time out every pending request now (end of input): emitted as a final step after the last micro-batch."""
-    path = f"{out}/pending"
-    if not path_exists(spark, path):
-        return
-    last = max(partition_values(spark, path, "batch"))
-    empty = spark.createDataFrame([], "request_id string, seq int, line string")
-    assemble_step(spark, empty, out, last + 1, expire_after=0)
+def all_responses(spark: SparkSession, out: str) -> DataFrame:
+    """Every emitted reply, and the pending requests as if their input had ended; nothing is written."""
+    emitted = read_written(spark, f"{out}/responses", spark.createDataFrame([], RESPONSE_SCHEMA)).select(*RESPONSE_COLUMNS)
+    if not path_exists(spark, f"{out}/pending"):
+        return emitted
+    pending = _pending(spark, out, max(partition_values(spark, f"{out}/pending", "batch")) + 1)
+    return emitted.union(assemble_responses(with_timeouts(pending).where(~F.col("ignored"))).select(*RESPONSE_COLUMNS))
 
 
 def stream_assemble_responses(spark: SparkSession, root: str, out: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Assemble every available frame as a stream, then time out what is still open; return all replies."""
+    """Assemble every available line as a stream; return all replies, those still open at its end included."""
     out, checkpoint = prepare(spark, "stream_assemble_responses", out)
-    finish(start_stream_assemble(spark, root, out, checkpoint, DEFAULT_EXPIRE_AFTER, max_files_per_trigger))
-    expire_all(spark, out)
-    return read_written(spark, f"{out}/responses", RESPONSE_SCHEMA).select(*RESPONSE_COLUMNS)
+    finish(start_stream_assemble(spark, root, out, checkpoint, max_files_per_trigger))
+    return all_responses(spark, out)

@@ -14,6 +14,8 @@ from callscope.schemas import CHAT_THREADS, INFERENCE_LOGS
 from tests.oracle import assert_same
 
 CASES = [
+    ("slow_call_outliers", P.slow_call_outliers, SQL.SLOW_CALL_OUTLIERS_SQL),
+    ("peak_parallel_calls", P.peak_parallel_calls, SQL.PEAK_PARALLEL_CALLS_SQL),
     ("overview", P.overview, SQL.OVERVIEW_SQL),
     ("entity_counts", P.entity_counts, SQL.ENTITY_COUNTS_SQL),
     ("avg_success_latency", P.avg_success_latency, SQL.AVG_SUCCESS_LATENCY_SQL),

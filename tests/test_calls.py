@@ -6,9 +6,12 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from callscope.operators import calls as K
 from callscope.operators.inference import run_inference
 from callscope.schemas import LLM_CALLS, PROVIDER_CHUNKS
+from callscope.sources.tables import read_table
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -117,3 +120,15 @@ def test_run_inference_times_calls_and_catches_failures(spark):
     logs = {r.request_id: r.status for r in K.calls_to_logs(spark.createDataFrame(list(calls.values()), LLM_CALLS)).collect()}
     assert logs == {"r1": "SUCCESS", "r2": "ERROR"}
     assert all(r.responded_at >= r.requested_at for r in calls.values())
+
+
+def test_calls_a_microsecond_apart_and_very_long_ones(spark, sf001):
+    """Calls made up for the test: two that differ by a microsecond, a repeat, and one of 30 days."""
+    call = read_table(spark, sf001, "llm_calls").where("origin = 'chat' and not failed").limit(1)
+    later = call.withColumn("requested_at", F.col("requested_at") - F.expr("interval 1 microsecond"))
+    long = call.withColumn("requested_at", F.col("responded_at") - F.expr("interval 30 days"))
+    calls = call.union(call).union(later).union(long)
+    rows = K.calls_to_logs(calls).collect()
+    assert len(rows) == 3 and sum(r.latency_ms is None for r in rows) == 1
+    bodies = [r.body for r in K.client_payloads(calls.withColumn("origin", F.lit("sdk"))).collect()]
+    assert sum('"latencyMs":2592000000' in b for b in bodies) == 1

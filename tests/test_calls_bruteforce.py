@@ -123,6 +123,9 @@ def test_extraction_matches_plain_python(spark, request, root_name):
 
 
 def _python_pattern(java: str) -> re.Pattern:
+    if "@" in java:
+        # The plain form of the rule, without what spares rereading long words.
+        return re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
     return re.compile(re.sub(r"\\x\{([0-9A-Fa-f]+)\}", lambda m: "\\u" + m.group(1).rjust(4, "0"), java))
 
 

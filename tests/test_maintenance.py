@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.plans import maintenance as P
 from callscope.plans import maintenance_sql as SQL
+from callscope.sources.sinks import read_latest, write_version
 from callscope.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -45,3 +46,25 @@ def test_incremental_rollups_equal_a_full_rebuild(spark, sf001, scratch):
     path = P.refresh_hourly_rollups(spark, logs, table, new_logs=newer)
     assert path.endswith("version=1")
     assert_same(spark.read.parquet(path), sf001, SQL.HOURLY_ROLLUPS_SQL)
+
+
+def test_archive_runs_add_up(spark, sf001, scratch):
+    early = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
+    again = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
+    later = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-06-10T00:00:00Z")
+    assert 0 < early == again < later.count() == later.select("id").distinct().count()
+
+
+def test_an_unfinished_version_changes_nothing(spark, scratch):
+    table = f"{scratch}/t"
+    write_version(spark.range(3), table)
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=1")
+    assert read_latest(spark, table).count() == 3
+    assert write_version(spark.range(4), table).endswith("version=2")
+    assert read_latest(spark, table).count() == 4
+
+
+def test_costs_read_back_with_the_declared_schema(spark, sf001, scratch):
+    P.cost_estimates(spark, sf001, out=scratch)
+    schema = read_table(spark, sf001, "inference_logs").schema
+    assert spark.read.schema(schema).parquet(f"{scratch}/inference_logs/version=0").where("cost_usd_micro > 0").count() > 0

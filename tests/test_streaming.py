@@ -67,22 +67,29 @@ def test_stream_ingest_matches_one_pass_across_a_restart(spark, sf001, scratch):
     assert stored.count() == expected.where("outcome = 'created'").count()
 
 
-def test_stream_assembly_matches_batch(spark, sf001, scratch):
+def test_stream_assembly_over_many_files_and_a_restart(spark, sf001, scratch):
     root = os.path.join(scratch, "in")
     os.makedirs(root)
-    # Frames arrive out of order: split by a hash of the line, not by sequence number.
-    df = read_table(spark, sf001, "chat_frames").withColumn("_h", F.abs(F.hash("line", "seq")) % 3)
-    folder = os.path.join(root, "chat_frames.parquet")
-    for i in range(3):
-        df.where(F.col("_h") == i).drop("_h").coalesce(1).write.mode("append").parquet(folder)
     out = os.path.join(scratch, "stream")
-    responses.start_stream_assemble(spark, root, out, os.path.join(out, "_ck"), expire_after=None,
-                                    max_files_per_trigger=1).awaitTermination()
-    responses.expire_all(spark, out)
-    streamed = spark.read.parquet(f"{out}/responses")
-    assert streamed.count() == streamed.select("request_id").distinct().count()
-    expected = assemble_responses(read_table(spark, sf001, "chat_frames"))
-    assert rows_of_spark(streamed.select(*responses.RESPONSE_COLUMNS)) == rows_of_spark(expected)
+    stage(spark, sf001, "timed_frames", root, 13, "received_at,request_id,seq", first=7)
+    responses.stream_assemble_responses(spark, root, out=out, max_files_per_trigger=1)
+    stage(spark, sf001, "timed_frames", root, 13, "received_at,request_id,seq", start=8)
+    streamed = responses.stream_assemble_responses(spark, root, out=out, max_files_per_trigger=3)
+
+    # Lines up to the first pause of over 300 seconds, found one request at a time.
+    lines: dict[str, list] = {}
+    for row in read_table(spark, sf001, "timed_frames").distinct().collect():
+        lines.setdefault(row.request_id, []).append(row)
+    heeded = []
+    for rows in lines.values():
+        rows.sort(key=lambda r: (r.received_at, r.seq, r.line))
+        for before, row in zip([rows[0], *rows], rows):
+            if (row.received_at - before.received_at).total_seconds() > 300:
+                break
+            heeded.append((row.request_id, row.seq, row.line))
+    assert len(heeded) < sum(map(len, lines.values()))
+    expected = assemble_responses(spark.createDataFrame(heeded, "request_id string, seq int, line string"))
+    assert rows_of_spark(streamed) == rows_of_spark(expected)
 
 
 def test_stream_events_skip_repeats(spark, sf001, scratch):
@@ -129,3 +136,41 @@ def test_restarts_emit_nothing_twice(spark, sf001, scratch):
     assert rows_of_spark(events.read_events(spark, out_e).drop("log_id")) == rows_of_spark(expected)
     latest = rollups.read_latest(spark, f"{out_r}/hourly_rollups", rollups.ROLLUP_SCHEMA)
     assert rows_of_spark(latest) == rows_of_spark(hourly_rollups(read_table(spark, sf001, "inference_logs")))
+
+
+def test_alerts_in_any_file_order_are_written_once(spark, sf001, scratch):
+    root = os.path.join(scratch, "in")
+    os.makedirs(root)
+    # The newest logs come first.
+    logs = read_table(spark, sf001, "inference_logs")
+    stage(spark, sf001, "inference_logs", root, 4, "created_at,id")
+    for path in glob.glob(os.path.join(root, "inference_logs.parquet", "*.parquet")):
+        os.utime(path, (3_400_000_000 - os.path.getmtime(path),) * 2)
+    out = os.path.join(scratch, "a")
+    batch = alerts.counted_windows(logs).where("alert").select(*alerts.ALERT_COLUMNS)
+    assert rows_of_spark(alerts.error_rate_alerts(spark, root, out=out, max_files_per_trigger=1)) == rows_of_spark(batch)
+    written = rows_of_spark(alerts.written_alerts(spark, out))
+    told = alerts.written_alerts(spark, out).drop("step")
+    assert told.count() == told.distinct().count()
+    # A restart without new logs writes nothing new.
+    alerts.error_rate_alerts(spark, root, out=out, max_files_per_trigger=1)
+    assert rows_of_spark(alerts.written_alerts(spark, out)) == written
+
+
+def test_logs_of_a_conversation_created_while_the_stream_runs(spark, sf001, scratch):
+    """The thread table gains a row between two micro-batches; its log is then accepted."""
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(root)
+    link(root, sf001, "inference_logs")
+    threads = read_table(spark, sf001, "chat_threads").limit(1)
+    threads.write.parquet(os.path.join(root, "chat_threads.parquet"))
+    # Two bodies made up for the test, for a conversation that does not exist yet.
+    body = '{"requestId":"%s","conversationId":"7d8f3c52-5a1e-4c1b-9d9a-0b1f0c2d3e4f","provider":"OPENAI","model":"m","status":"SUCCESS","latencyMs":5,"requestedAt":"2025-03-01T00:00:00.000Z","respondedAt":"2025-03-01T00:00:00.005Z","inputPreview":"a","outputPreview":"b"}'
+    seen = []
+    for i in (1, 2):
+        row = spark.sql(f"select {i}L arrival_seq, timestamp'2025-03-01' received_at, '{body % f'0b1f0c2d-5a1e-4c1b-9d9a-7d8f3c52000{i}'}' body")
+        row.coalesce(1).write.mode("append").parquet(os.path.join(root, "log_payloads.parquet"))
+        receipts = ingest.stream_ingest(spark, root, out=out)
+        seen.append({r.arrival_seq: r.outcome for r in receipts.collect()}[i])
+        threads.withColumn("id", F.lit("7d8f3c52-5a1e-4c1b-9d9a-0b1f0c2d3e4f")).write.mode("append").parquet(os.path.join(root, "chat_threads.parquet"))
+    assert seen[0] != "created" and seen[1] == "created"
