@@ -60,6 +60,46 @@ def _get(v: str, path: str, typ: str) -> Column:
     return F.expr(f"try_variant_get({v}, '{path}', '{typ}')")
 
 
+def provider_events(chunks: DataFrame) -> DataFrame:
+    """Recorded events with their parsed body in ``v``, NULL when it is no JSON object."""
+    parsed = J.with_parsed(chunks, "body", "v")
+    ok = F.col("v").isNotNull() & J.text_is_object(F.col("body"))
+    return parsed.select(*[c for c in chunks.columns if c != "body"], F.when(ok, F.col("v")).alias("v"))
+
+
+def text_piece() -> Column:
+    """The piece of the reply that an ANTHROPIC or OPENAI event carries, or NULL."""
+    is_text = (_get("v", "$.type", "string") == "content_block_delta") & (_get("v", "$.delta.type", "string") == "text_delta")
+    content = _get("v", "$.choices[0].delta.content", "string")
+    return (F.when((F.col("provider") == "ANTHROPIC") & is_text, _get("v", "$.delta.text", "string"))
+            .when((F.col("provider") == "OPENAI") & (content != ""), content))
+
+
+def reply_speed(chunks: DataFrame, turns: DataFrame) -> DataFrame:
+    """Waiting times of streamed replies per provider and UTC day: median and 95th percentile, never interpolated.
+
+    The first text comes with the earliest event that adds text to the reply; GEMINI replies come whole
+    in the last body.  Replies without text are left out.
+    """
+    sent = turns.groupBy("request_id").agg(F.min("sent_at").alias("sent_at"))
+    whole = F.struct("received_at", _get("v", "$.candidates[0].content.parts[0].text", "string").alias("text"))
+    replies = provider_events(chunks).groupBy("request_id").agg(
+        F.min_by("provider", "seq").alias("provider"),
+        F.min(F.when(text_piece() != "", F.col("received_at"))).alias("piece_at"),
+        F.max_by(whole, F.when((F.col("provider") == "GEMINI") & F.col("v").isNotNull(), F.col("seq"))).alias("whole"),
+        F.max("received_at").alias("ended_at"))
+    first = F.coalesce("piece_at", F.when(F.col("whole.text") != "", F.col("whole.received_at")))
+
+    def waited(until: Column) -> Column:
+        return F.floor((F.unix_micros(until) - F.unix_micros("sent_at")) / 1000)
+
+    waits = replies.join(sent, "request_id").where(first.isNotNull()).select(
+        "provider", utc_date(F.col("sent_at")).alias("day"), waited(first).alias("first_text"), waited(F.col("ended_at")).alias("total"))
+    return waits.groupBy("provider", "day").agg(F.count("*").alias("replies"), *[
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {wait})").cast("long").alias(f"{name}_{wait}_ms")
+        for wait in ("first_text", "total") for name, share in (("median", 0.5), ("p95", 0.95))])
+
+
 def extract_provider_responses(chunks: DataFrame) -> DataFrame:
     """One row per request: reply text and uniform input and output token counts.
 
@@ -67,17 +107,8 @@ def extract_provider_responses(chunks: DataFrame) -> DataFrame:
     rows are exact copies and count once (pieces are gathered as a set keyed
     by seq).  One aggregate per request, no window.
     """
-    parsed = J.with_parsed(chunks, "body", "v")
-    ok = F.col("v").isNotNull() & J.text_is_object(F.col("body"))
-    ev = parsed.select("request_id", "provider", "seq", F.when(ok, F.col("v")).alias("v"))
-    typ = _get("v", "$.type", "string")
-    anth_piece = F.when((typ == "content_block_delta") & (_get("v", "$.delta.type", "string") == "text_delta"),
-                        _get("v", "$.delta.text", "string"))
-    oa_piece = _get("v", "$.choices[0].delta.content", "string")
-    piece = (
-        F.when(F.col("provider") == "ANTHROPIC", anth_piece)
-        .when(F.col("provider") == "OPENAI", F.when(oa_piece != "", oa_piece))
-    )
+    ev = provider_events(chunks)
+    typ, piece = _get("v", "$.type", "string"), text_piece()
     has_usage = F.coalesce(F.startswith(F.schema_of_variant(_get("v", "$.usage", "variant")), F.lit("OBJECT")), F.lit(False))
     agg = ev.groupBy("request_id").agg(
         F.max("provider").alias("provider"),

@@ -169,17 +169,20 @@ def context_windows(admitted: DataFrame, messages: DataFrame, limit: int = CONTE
 def build_messages(admitted: DataFrame, responses: DataFrame) -> DataFrame:
     """Message rows from chat turns: a user row per accepted turn, an assistant row per completed one.
 
-    ``responses`` holds assembled replies (request_id, outcome, content).
+    ``responses`` holds assembled replies (request_id, outcome, content) and may hold ``answered_at``,
+    when each reply ended; without it a reply is stored a millisecond after its turn.
     Previews are redacted then cut; the content itself is stored as sent.
     Ids derive from the request id and role, so a rerun writes the same rows.
     """
     acc = admitted.where(F.col("outcome") == "accepted")
     user = acc.select("request_id", "conversation_id", F.lit("user").alias("role"), F.col("message").alias("content"),
                       F.col("sent_at").alias("created_at"))
-    done = responses.where(F.col("outcome") == "done").select("request_id", F.col("content").alias("_reply"))
+    answered = F.col("answered_at") if "answered_at" in responses.columns else F.lit(None).cast("timestamp")
+    done = responses.where(F.col("outcome") == "done").select(
+        "request_id", F.col("content").alias("_reply"), answered.alias("_answered_at"))
     assistant = acc.join(done, "request_id").select(
         "request_id", "conversation_id", F.lit("assistant").alias("role"), F.col("_reply").alias("content"),
-        (F.col("sent_at") + F.expr("INTERVAL 1 MILLISECOND")).alias("created_at"),
+        F.coalesce(F.col("_answered_at"), F.col("sent_at") + F.expr("INTERVAL 1 MILLISECOND")).alias("created_at"),
     )
     rows = user.unionByName(assistant)
     return rows.select(

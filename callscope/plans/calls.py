@@ -10,8 +10,9 @@ from callscope.operators import calls as K
 from callscope.operators import conversations as C
 from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
+from callscope.operators.turns import RECORDED, Model, answer_turns, recorded_replies
 from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys, stored_keys
-from callscope.session import configure, materialize, scratch_path
+from callscope.session import configure, scratch_path
 from callscope.sources.sinks import append_batch, write_version
 from callscope.sources.tables import read_table, spread
 
@@ -99,54 +100,64 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     )
 
 
-NO_RESPONSE = "no recorded provider response"
+def process_chat_turns(
+    spark: SparkSession, root: str, out: str | None = None, batch_id: str = "chat_turns", model: Model | None = None
+) -> DataFrame:
+    """The whole chat job: each admitted turn's history goes to ``model``, and what comes of it is stored.
 
-
-def process_chat_turns(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "chat_turns") -> DataFrame:
-    """The whole chat job over recorded turns, with recorded provider streams standing in for the model.
-
-    Admits turns, saves user messages, builds context windows and provider
-    request bodies, takes each turn's reply from the recorded provider stream
-    (a turn without one is a failed call), logs every call, saves replies,
-    fills titles and publishes completion events.  Recorded replies carry no
-    timing, so their latency is 0.  Writes messages, logs, the thread
-    snapshot and events under ``out``; returns one row per admitted turn.
+    ``model`` is called as ``answer_turns`` says; without one, recorded provider streams answer and a
+    turn without a recording fails.  User messages, replies, call logs, the threads with their new titles
+    and one completion event per successful call are written under ``out``.  Returns one row per request.
     """
     configure(spark)
     out = out or scratch_path(spark, "process_chat_turns")
     threads = read_table(spark, root, "chat_threads")
-    admitted, windows = _windows(spark, root)
-    requests = K.format_provider_requests(windows, threads.select("id", "provider", "model"))
-    replies = K.extract_provider_responses(spread(read_table(spark, root, "provider_chunks"))).select(
-        "request_id", F.col("text").alias("_text"), F.col("input_tokens").alias("_in"), F.col("output_tokens").alias("_out")
-    )
-    acc = admitted.where(F.col("outcome") == "accepted").select("request_id", "conversation_id", "message", "sent_at")
-    calls = materialize(
-        acc.join(requests.select("request_id", "provider", "model"), "request_id")
-        .join(replies, "request_id", "left")
-        .select(
-            "request_id", "conversation_id", F.lit("chat").alias("origin"), "provider", "model",
-            F.col("sent_at").alias("requested_at"), F.col("sent_at").alias("responded_at"),
-            F.col("message").alias("input_text"), F.col("_text").alias("output_text"),
-            F.col("_in").alias("input_tokens"), F.col("_out").alias("output_tokens"),
-            F.col("_text").isNull().alias("failed"), F.when(F.col("_text").isNull(), F.lit(NO_RESPONSE)).alias("error"),
-        )
-    )
-    logs = K.calls_to_logs(calls)
-    responses = calls.select("request_id", F.when(~F.col("failed"), F.lit("done")).otherwise(F.lit("error")).alias("outcome"),
-                             F.col("output_text").alias("content"))
-    messages = C.build_messages(admitted, responses)
-    completed = C.completed_turns(admitted, responses)
-    append_batch(messages.select(*C.MESSAGE_COLUMNS, "request_id"), f"{out}/chat_messages", batch_id)
-    stored_logs = logs.select(K.uuid_from("log", F.col("request_id")).alias("id"), *K.LOG_COLUMNS,
-                              F.lit(None).cast("long").alias("cost_usd_micro"), F.lit(None).cast("string").alias("metadata"),
-                              F.col("responded_at").alias("created_at"))
-    append_batch(stored_logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), f"{out}/inference_logs", batch_id,
+    admitted = C.admit_chat_turns(read_table(spark, root, "chat_turns"), threads.select("id", "status"))
+    accepted = admitted.where("outcome = 'accepted'").drop("outcome").join(
+        threads.select(F.col("id").alias("conversation_id"), "provider",
+                       F.coalesce(F.nullif("model", F.lit("")), C.default_model(F.col("provider"))).alias("model")), "conversation_id")
+    if model is None:
+        turns = accepted.join(recordings(spread(read_table(spark, root, "timed_chunks"))), "request_id", "left")
+    else:
+        turns = accepted.withColumn("recorded", F.lit(None).cast(RECORDED))
+    messages = read_table(spark, root, "chat_messages", ["conversation_id", "created_at", "id", "role", "content"])
+    answers = answer_turns(turns, messages, model or recorded_replies())
+
+    answered_at = F.timestamp_micros("answered_us")
+    calls = accepted.join(answers.drop("conversation_id", "history"), "request_id").select(
+        "request_id", "conversation_id", F.lit("chat").alias("origin"), "provider", "model",
+        F.col("sent_at").alias("requested_at"), answered_at.alias("responded_at"), F.col("message").alias("input_text"),
+        F.col("reply").alias("output_text"), "input_tokens", "output_tokens", "failed", "error")
+    responses = answers.select("request_id", F.when(F.col("failed"), "error").otherwise("done").alias("outcome"),
+                               F.col("reply").alias("content"), answered_at.alias("answered_at"))
+    append_batch(C.build_messages(admitted, responses).select(*C.MESSAGE_COLUMNS, "request_id"), f"{out}/chat_messages", batch_id)
+    logs = K.calls_to_logs(calls).select(
+        K.uuid_from("log", F.col("request_id")).alias("id"), *K.LOG_COLUMNS, F.lit(None).cast("long").alias("cost_usd_micro"),
+        F.lit(None).cast("string").alias("metadata"), F.col("responded_at").alias("created_at"))
+    append_batch(logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), f"{out}/inference_logs", batch_id,
                  ["requested_date"])
-    write_version(C.apply_completed_turns(threads, completed), f"{out}/chat_threads")
+    write_version(C.apply_completed_turns(threads, C.completed_turns(admitted, responses)), f"{out}/chat_threads")
     K.inference_events(calls).select(F.to_json(F.struct(*EVENT_COLUMNS)).alias("value")).write.mode("overwrite").text(
-        f"{out}/events/batch_id={batch_id}"
-    )
-    status = calls.select("request_id", F.when(F.col("failed"), F.lit("ERROR")).otherwise(F.lit("SUCCESS")).alias("call_status"),
-                          F.col("output_text").alias("reply"), "input_tokens", "output_tokens")
-    return admitted.select("request_id", "conversation_id", "outcome").join(status, "request_id", "left")
+        f"{out}/events/batch_id={batch_id}")
+
+    done = ~F.col("failed")
+    tokens = F.coalesce("input_tokens", F.lit(0)).cast("long") + F.coalesce("output_tokens", F.lit(0))
+    return admitted.join(answers.drop("conversation_id"), "request_id", "left").select(
+        "request_id",
+        F.when(done, "completed").when(F.col("failed"), "failed").otherwise(F.col("outcome")).alias("outcome"),
+        "history", "reply",
+        F.when(done, F.floor((F.col("answered_us") - F.unix_micros("sent_at")) / 1000)).alias("latency_ms"),
+        F.when(done, tokens).alias("total_tokens"))
+
+
+def recordings(chunks: DataFrame) -> DataFrame:
+    """Per request its recorded reply, as ``answer_turns`` takes it; it ends with its last received chunk."""
+    ended = chunks.groupBy("request_id").agg(F.max(F.unix_micros("received_at")).alias("answered_us"))
+    replies = K.extract_provider_responses(chunks).join(ended, "request_id")
+    return replies.select("request_id", F.struct("text", "input_tokens", "output_tokens", "answered_us").alias("recorded"))
+
+
+def reply_speed(spark: SparkSession, root: str) -> DataFrame:
+    """How long users wait for streamed replies: to the first text and to the end, per provider and day."""
+    configure(spark)
+    return K.reply_speed(spread(read_table(spark, root, "timed_chunks")), read_table(spark, root, "chat_turns", ["request_id", "sent_at"]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.times import utc_date
 from callscope.operators import text as X
+from callscope.operators.related import related_conversations
 from callscope.session import configure, scratch_path
 from callscope.sources.sinks import read_written, write_version
 from callscope.sources.tables import read_table, spread
@@ -54,3 +55,10 @@ def search_messages(spark: SparkSession, root: str, term: str = SEARCH_TERM) ->
     configure(spark)
     messages = spread(read_table(spark, root, "chat_messages", ["id", "conversation_id", "role", "content", "created_at"]))
     return X.search_messages(messages, term)
+
+
+def find_related_chats(spark: SparkSession, root: str) -> DataFrame:
+    """For each titled request to open a conversation, the five existing ones whose messages match the title best."""
+    configure(spark)
+    messages = spread(read_table(spark, root, "chat_messages", ["conversation_id", "content"]))
+    return related_conversations(read_table(spark, root, "thread_requests", ["request_key", "title"]), messages)

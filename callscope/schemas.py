@@ -53,6 +53,8 @@ CHAT_TURNS = _s(("request_id", S), ("conversation_id", S), ("message", S), ("sen
 
 PROVIDER_CHUNKS = _s(("request_id", S), ("provider", S), ("seq", I), ("body", S))
 
+TIMED_CHUNKS = _s(("request_id", S), ("provider", S), ("seq", I), ("received_at", TS), ("body", S))
+
 CHAT_FRAMES = _s(("request_id", S), ("seq", I), ("line", S))
 
 TIMED_FRAMES = _s(("request_id", S), ("seq", I), ("received_at", TS), ("line", S))
@@ -80,6 +82,7 @@ TABLES: dict[str, T.StructType] = {
     "log_payloads": LOG_PAYLOADS,
     "chat_turns": CHAT_TURNS,
     "provider_chunks": PROVIDER_CHUNKS,
+    "timed_chunks": TIMED_CHUNKS,
     "chat_frames": CHAT_FRAMES,
     "timed_frames": TIMED_FRAMES,
     "llm_calls": LLM_CALLS,
