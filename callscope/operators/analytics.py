@@ -248,10 +248,28 @@ PAGE_COLUMNS = [
 ]
 
 
+# Pages that begin further down are found by counts per hour first.
+DEEP_OFFSET = 10_000
+
+
+def _hours_of_page(logs: DataFrame, offset: int, limit: int) -> tuple[DataFrame, int]:
+    """The logs of the hours that a page touches, and the page's offset among them."""
+    hours = logs.groupBy(utc_hour(F.col("requested_at")).alias("hour")).agg(F.count("*").alias("n"))
+    upto = hours.withColumn("upto", F.sum("n").over(Window.orderBy(F.desc("hour"))))
+    touched = upto.where((F.col("upto") > offset) & (F.col("upto") - F.col("n") < offset + limit))
+    begin, last, before = touched.agg(
+        F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour")), F.min(F.col("upto") - F.col("n"))).first()
+    if begin is None:
+        return logs.where(F.lit(False)), 0
+    at = F.col("requested_at")
+    return logs.where((at >= F.timestamp_seconds(F.lit(begin))) & (at < F.timestamp_seconds(F.lit(last + 3600)))), offset - before
+
+
 def logs_page(logs: DataFrame, threads: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
     """One offset page of logs, newest first, with the conversation's title and status.
 
-    Only ``page * limit`` rows survive the per-task top-k; the page is
+    Only ``page * limit`` rows survive the per-task top-k, and on a deep page
+    only logs of the hours that it touches are ranked; the page is
     checkpointed once so the log table is scanned once.  The page's
     conversation ids (at most ``limit``, a bound set by the paging
     parameters) are broadcast to pick the matching threads out of the thread
@@ -259,6 +277,8 @@ def logs_page(logs: DataFrame, threads: DataFrame, page: int = 1, limit: int = 5
     """
     page, limit = _check_paging(page, limit)
     offset = (page - 1) * limit
+    if offset > DEEP_OFFSET:
+        logs, offset = _hours_of_page(logs, offset, limit)
     top = logs.select(*PAGE_COLUMNS).orderBy(*_newest_first()).limit(offset + limit)
     ranked = materialize(
         top.select(F.row_number().over(Window.orderBy(*_newest_first())).alias("_pos"), *PAGE_COLUMNS).where(

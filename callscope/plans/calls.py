@@ -11,10 +11,10 @@ from callscope.operators import conversations as C
 from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
 from callscope.operators.turns import RECORDED, Model, answer_turns, recorded_replies
-from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys, stored_keys
+from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys
 from callscope.session import configure, scratch_path
-from callscope.sources.sinks import append_batch, write_version
-from callscope.sources.tables import read_table, spread
+from callscope.sources.sinks import write_version
+from callscope.sources.tables import append_rows, read_continued, read_table, spread
 
 EVENT_COLUMNS = ["request_id", "type", "conversation_id", "log_id", "provider", "model", "latency_ms", "input_tokens",
                  "output_tokens"]
@@ -81,7 +81,7 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     bodies = payloads.select(F.xxhash64("body").alias("arrival_seq"), F.col("requested_at").alias("received_at"), "body")
     parsed = I.parse_log_payloads(bodies)
     entries = ingest_entries(parsed, envelopes=False, singles=True)
-    stored = stored_keys(spark, read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id)
+    stored = read_continued(spark, root, out, "inference_logs", ["request_id", "id"], except_batch=batch_id)
     order = F.struct(F.col("received_at"), F.col("request_id"), F.col("arrival_seq"))
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -89,7 +89,7 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
         classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
     finally:
         entries.unpersist()
-    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
+    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, ["requested_date"])
     norm = I.normalize(spread(classified))
     created = F.col("outcome") == "created"
     return norm.select(
@@ -130,12 +130,12 @@ def process_chat_turns(
         F.col("reply").alias("output_text"), "input_tokens", "output_tokens", "failed", "error")
     responses = answers.select("request_id", F.when(F.col("failed"), "error").otherwise("done").alias("outcome"),
                                F.col("reply").alias("content"), answered_at.alias("answered_at"))
-    append_batch(C.build_messages(admitted, responses).select(*C.MESSAGE_COLUMNS, "request_id"), f"{out}/chat_messages", batch_id)
+    append_rows(C.build_messages(admitted, responses).select(*C.MESSAGE_COLUMNS, "request_id"), out, "chat_messages", batch_id)
     logs = K.calls_to_logs(calls).select(
         K.uuid_from("log", F.col("request_id")).alias("id"), *K.LOG_COLUMNS, F.lit(None).cast("long").alias("cost_usd_micro"),
         F.lit(None).cast("string").alias("metadata"), F.col("responded_at").alias("created_at"))
-    append_batch(logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), f"{out}/inference_logs", batch_id,
-                 ["requested_date"])
+    append_rows(logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), out, "inference_logs", batch_id,
+                ["requested_date"])
     write_version(C.apply_completed_turns(threads, C.completed_turns(admitted, responses)), f"{out}/chat_threads")
     K.inference_events(calls).select(F.to_json(F.struct(*EVENT_COLUMNS)).alias("value")).write.mode("overwrite").text(
         f"{out}/events/batch_id={batch_id}")

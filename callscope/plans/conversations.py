@@ -9,8 +9,8 @@ from callscope.functions.times import utc_date
 from callscope.operators import conversations as C
 from callscope.operators.responses import assemble_responses
 from callscope.session import configure, materialize, scratch_path
-from callscope.sources.sinks import append_batch, plus_columns, read_written, write_table, write_version
-from callscope.sources.tables import read_table
+from callscope.sources.sinks import plus_columns, read_written, write_table, write_version
+from callscope.sources.tables import append_rows, read_table
 
 
 def _threads(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +81,8 @@ def build_messages(spark: SparkSession, root: str, out: str | None = None, batch
     out = out or scratch_path(spark, "build_messages")
     rows = C.build_messages(_admitted(spark, root), assemble_responses(read_table(spark, root, "chat_frames")))
     new = rows.select(*C.MESSAGE_COLUMNS, "request_id")
-    append_batch(new, f"{out}/chat_messages", batch_id)
-    written = read_written(spark, f"{out}/chat_messages", plus_columns(new, batch_id="string"))
+    path = append_rows(new, out, "chat_messages", batch_id)
+    written = read_written(spark, path, plus_columns(new, batch_id="string"))
     written = written.where(F.col("batch_id") == batch_id)
     return written.select("request_id", "conversation_id", "role", "content", "content_preview", "created_at")
 
@@ -102,7 +102,7 @@ def create_conversations(spark: SparkSession, root: str, out: str | None = None,
     configure(spark)
     out = out or scratch_path(spark, "create_conversations")
     results = materialize(C.create_conversations(read_table(spark, root, "thread_requests")))
-    append_batch(C.created_threads(results), f"{out}/chat_threads", batch_id)
+    append_rows(C.created_threads(results), out, "chat_threads", batch_id)
     return results
 
 

@@ -1,6 +1,6 @@
 """Ingest jobs over the raw body table: parsing, validation, batch and single-log ingest, audits.
 
-Created rows are appended to ``<out>/inference_logs`` partitioned by request
+Created rows are appended to the log table under ``out``, partitioned by request
 date and batch id, and receipts to ``<out>/receipts``; both replace only their
 own batch's partitions, so rerunning a batch reproduces it instead of adding
 to it.  The stored request ids a batch is checked against are the input log
@@ -15,19 +15,11 @@ from pyspark.sql import functions as F
 
 from callscope.operators import ingest as I
 from callscope.session import configure, materialize, scratch_path
-from callscope.sources.sinks import append_batch, path_exists, read_written
-from callscope.sources.tables import read_table, spread
+from callscope.sources.sinks import append_batch, read_written
+from callscope.sources.tables import append_rows, read_continued, read_table, spread
 
 RECEIPT_COLUMNS = ["arrival_seq", "pos", "request_id", "outcome", "log_id"]
 RECEIPT_SCHEMA = "arrival_seq bigint, pos int, request_id string, outcome string, log_id string, batch_id string"
-# The appended log table: stored columns plus the partition columns of the append.
-APPENDED_SCHEMA = (
-    "id string, conversation_id string, request_id string, provider string, model string, status string, "
-    "latency_ms int, input_tokens int, output_tokens int, total_tokens int, cost_usd_micro bigint, "
-    "requested_at timestamp, responded_at timestamp, input_preview string, output_preview string, "
-    "error_code string, error_message string, metadata string, created_at timestamp, requested_date date, "
-    "batch_id string"
-)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -85,17 +77,8 @@ def dedup_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_request_audit(spark: SparkSession, root: str) -> DataFrame:
     """Request ids sent more than once (or already stored): copies, first arrival and distinct variants."""
-    return I.duplicate_request_audit(_parsed(spark, root), read_table(spark, root, "inference_logs", ["request_id"]))
-
-
-def stored_keys(spark: SparkSession, base: DataFrame, out: str, batch_id: str) -> DataFrame:
-    """(request_id, id) of the stored logs: ``base`` plus every batch under ``out`` except ``batch_id``."""
-    table = f"{out}/inference_logs"
-    keys = base.select("request_id", "id")
-    if path_exists(spark, table):
-        appended = read_written(spark, table, APPENDED_SCHEMA).where(F.col("batch_id") != batch_id).select("request_id", "id")
-        keys = keys.unionByName(appended)
-    return keys
+    copies = materialize(I.request_copies(_parsed(spark, root)))
+    return I.duplicate_request_audit(copies, stored_keys_for(copies.select("request_id"), read_table(spark, root, "inference_logs", ["request_id"])))
 
 
 def ingest_entries(parsed: DataFrame, envelopes: bool, singles: bool) -> DataFrame:
@@ -154,7 +137,7 @@ def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int =
 
 
 def run_ingest(
-    spark: SparkSession, entries: DataFrame, thread_ids: DataFrame, stored_base: DataFrame, out: str, batch_id: str
+    spark: SparkSession, entries: DataFrame, root: str, out: str, batch_id: str
 ) -> DataFrame:
     """Classify ``entries``, append the created rows and the receipts as batch ``batch_id``; return the receipts.
 
@@ -164,11 +147,11 @@ def run_ingest(
     """
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = relevant_stored_keys(entries, stored_keys(spark, stored_base, out, batch_id))
-        classified = classify_once(entries, thread_ids, stored)
+        stored = read_continued(spark, root, out, "inference_logs", ["request_id", "id"], except_batch=batch_id)
+        classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), relevant_stored_keys(entries, stored))
     finally:
         entries.unpersist()
-    append_batch(I.created_rows(classified), f"{out}/inference_logs", batch_id, ["requested_date"])
+    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA)
     return receipts.where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
@@ -178,20 +161,14 @@ def ingest_batches(spark: SparkSession, root: str, out: str | None = None, batch
     """Envelope bodies to stored logs and one receipt per entry of each accepted envelope."""
     parsed = _parsed(spark, root)
     out = out or scratch_path(spark, "ingest_batches")
-    return run_ingest(
-        spark, ingest_entries(parsed, envelopes=True, singles=False), read_table(spark, root, "chat_threads", ["id"]),
-        read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id,
-    )
+    return run_ingest(spark, ingest_entries(parsed, envelopes=True, singles=False), root, out, batch_id)
 
 
 def ingest_logs(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "singles") -> DataFrame:
     """Single-log bodies (every body that is not an envelope) to stored logs and one outcome per body."""
     parsed = _parsed(spark, root)
     out = out or scratch_path(spark, "ingest_logs")
-    receipts = run_ingest(
-        spark, ingest_entries(parsed, envelopes=False, singles=True), read_table(spark, root, "chat_threads", ["id"]),
-        read_table(spark, root, "inference_logs", ["request_id", "id"]), out, batch_id,
-    )
+    receipts = run_ingest(spark, ingest_entries(parsed, envelopes=False, singles=True), root, out, batch_id)
     return receipts.select("arrival_seq", "request_id", "outcome", "log_id")
 
 
@@ -203,5 +180,4 @@ def append_logs(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or scratch_path(spark, "append_logs")
     ingest_batches(spark, root, out, batch_id="envelopes")
     ingest_logs(spark, root, out, batch_id="singles")
-    base = read_table(spark, root, "inference_logs", APPENDED_COLUMNS)
-    return base.unionByName(read_written(spark, f"{out}/inference_logs", APPENDED_SCHEMA).select(*APPENDED_COLUMNS))
+    return read_continued(spark, root, out, "inference_logs", APPENDED_COLUMNS)

@@ -1,31 +1,75 @@
 """Typed scans of the telemetry tables under a table root.
 
 A table root is a folder (any Hadoop file system URI) holding one Parquet
-dataset per table, named ``<table>.parquet``.  Scans use the declared schema,
-so Spark prunes columns and pushes filters into the Parquet reader.
+dataset per table, named ``<table>.parquet``.  Jobs that change a table add to
+``<table>/`` beside it: whole snapshots as ``version=<n>``, and batches of new
+rows as ``since=<n>``, after the snapshot they follow (-1: none yet).  A table is
+its newest finished snapshot, or else the given dataset, plus the batches since;
+so a job run with ``out`` equal to ``root`` leaves tables that the next job goes
+on with.  Jobs that write the same table must run one after the other.  Scans use
+the declared schema, so Spark prunes columns and pushes filters into the reader.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.schemas import TABLES
-from callscope.sources.sinks import is_file
+from callscope.sources.sinks import append_batch, is_file, path_exists, versions
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan table ``name`` under ``root`` with its declared schema.
+def _newest(spark: SparkSession, root: str, name: str) -> tuple[str, int]:
+    """The folder of a table's snapshots and batches, and its newest snapshot's number (-1 without one)."""
+    folder = f"{root.rstrip('/')}/{name}"
+    return folder, (versions(spark, folder) or [-1])[-1]
+
+
+def read_table(
+    spark: SparkSession, root: str, name: str, columns: list[str] | None = None, except_batch: str | None = None
+) -> DataFrame:
+    """Scan table ``name`` under ``root`` as it stands now, with its declared schema.
 
     ``columns`` narrows the projection so only those Parquet columns are read.
+    ``except_batch`` leaves out one appended batch, for a job that writes it again.
     """
-    schema = TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    folder, newest = _newest(spark, root, name)
+    path = table_path(root, name) if newest < 0 else f"{folder}/version={newest}"
+    df = spark.read.schema(TABLES[name]).parquet(path).select(*(columns or TABLES[name].names))
+    new = appended_rows(spark, root, name, except_batch)
+    return df if new is None else df.unionByName(new.select(*df.columns))
+
+
+def appended_rows(spark: SparkSession, root: str, name: str, except_batch: str | None = None) -> DataFrame | None:
+    """The rows appended to a table since its newest snapshot, or None when there are none."""
+    folder, newest = _newest(spark, root, name)
+    path = f"{folder}/since={newest}"
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(T.StructType([*TABLES[name].fields, T.StructField("batch_id", T.StringType())])).parquet(path)
+    return rows.where(F.col("batch_id") != except_batch) if except_batch else rows
+
+
+def read_continued(
+    spark: SparkSession, root: str, out: str, name: str, columns: list[str], except_batch: str | None = None
+) -> DataFrame:
+    """A table of ``root`` plus the rows that jobs writing to ``out`` have appended to it."""
+    df = read_table(spark, root, name, columns, except_batch)
+    new = None if out.rstrip("/") == root.rstrip("/") else appended_rows(spark, out, name, except_batch)
+    return df if new is None else df.unionByName(new.select(*columns))
+
+
+def append_rows(df: DataFrame, out: str, name: str, batch_id: str, partition_by: list[str] | None = None) -> str:
+    """Append ``df`` to a table as batch ``batch_id``, replacing what that batch wrote before; return the batches' path."""
+    folder, newest = _newest(df.sparkSession, out, name)
+    path = f"{folder}/since={newest}"
+    append_batch(df, path, batch_id, partition_by)
+    return path
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

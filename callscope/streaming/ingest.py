@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators import ingest as I
 from callscope.plans.ingest import RECEIPT_COLUMNS, RECEIPT_SCHEMA, ingest_entries, run_ingest
 from callscope.sources.sinks import read_written
-from callscope.sources.tables import read_table, spread
+from callscope.sources.tables import spread
 from callscope.streaming.common import finish, prepare, source
 
 
@@ -27,12 +27,10 @@ def start_stream_ingest(
     """Start ingesting ``log_payloads`` under ``root`` as a stream; created rows and receipts go under ``out``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Read anew each time: a table read once keeps the files that it had then.
-        thread_ids = read_table(spark, root, "chat_threads", ["id"])
-        stored_base = read_table(spark, root, "inference_logs", ["request_id", "id"])
         parsed = I.parse_log_payloads(spread(batch))
         entries = ingest_entries(parsed, envelopes=True, singles=True)
-        run_ingest(batch.sparkSession, entries, thread_ids, stored_base, out, f"stream-{batch_id:08d}")
+        # Reads the tables anew each time: a table read once keeps the files that it had then.
+        run_ingest(spark, entries, root, out, f"stream-{batch_id:08d}")
 
     writer = source(spark, root, "log_payloads", max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)

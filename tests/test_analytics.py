@@ -11,6 +11,7 @@ from callscope.operators import analytics as A
 from callscope.plans import analytics as P
 from callscope.plans import analytics_sql as SQL
 from callscope.schemas import CHAT_THREADS, INFERENCE_LOGS
+from callscope.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -104,3 +105,12 @@ def test_paging_arguments(spark):
     with pytest.raises(ValueError):
         A.page_info(empty, page=0)
     assert A.page_info(empty, limit=500).collect()[0]["limit"] == 100
+
+
+def test_deep_pages_rank_only_the_hours_they_touch(spark, sf001, monkeypatch):
+    logs, threads = read_table(spark, sf001, "inference_logs"), read_table(spark, sf001, "chat_threads")
+    pages = (2, 17, 23, 24, 500)
+    plain = [A.logs_page(logs, threads, page=p, limit=100).orderBy("rank").collect() for p in pages]
+    monkeypatch.setattr(A, "DEEP_OFFSET", 0)
+    assert [A.logs_page(logs, threads, page=p, limit=100).orderBy("rank").collect() for p in pages] == plain
+    assert len(plain[1]) == 100 and plain[-1] == []

@@ -58,8 +58,7 @@ def test_stream_ingest_matches_one_pass_across_a_restart(spark, sf001, scratch):
     once = os.path.join(scratch, "once")
     parsed = ingest_jobs._parsed(spark, sf001)
     entries = ingest_jobs.ingest_entries(parsed, envelopes=True, singles=True)
-    ingest_jobs.run_ingest(spark, entries, read_table(spark, sf001, "chat_threads", ["id"]),
-                           read_table(spark, sf001, "inference_logs", ["request_id", "id"]), once, "all")
+    ingest_jobs.run_ingest(spark, entries, sf001, once, "all")
     expected = spark.read.parquet(f"{once}/receipts").select("arrival_seq", "pos", "request_id", "outcome")
     assert rows_of_spark(streamed) == rows_of_spark(expected)
     stored = spark.read.parquet(f"{out}/inference_logs")
