@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callscope.functions.times import utc_date, utc_hour
 from callscope.operators import maintenance as M
 from callscope.operators.joins import bounded_broadcast
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, plus_columns, read_latest, read_written, versions, write_version
 from callscope.sources.tables import read_table
 
@@ -72,18 +72,31 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
     if not versions(spark, table) or new_logs is None:
         return write_version(M.hourly_rollups(logs), table)
     existing = read_latest(spark, table, ROLLUP_SCHEMA)
-    touched = new_logs.select(utc_hour(F.col("requested_at")).alias("hour")).distinct()
-    scoped = logs.join(bounded_broadcast(touched), utc_hour(F.col("requested_at")) == F.col("hour"), "left_semi")
+    at = F.col("requested_at")
+    touched = materialize(new_logs.select(utc_hour(at).alias("hour")).distinct())
+    first, last = touched.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
+    # Literal bounds reach the scan, so files and row groups of other times are not read.
+    near = logs.where((at >= F.timestamp_seconds(F.lit(first).cast("long"))) & (at < F.timestamp_seconds(F.lit(last).cast("long") + 3600)))
+    scoped = near.join(bounded_broadcast(touched), utc_hour(at) == F.col("hour"), "left_semi")
     return write_version(M.merge_rollups(existing, M.hourly_rollups(scoped)), table)
 
 
 def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the hourly rollup table over the whole call log table."""
+    """Bring the hourly rollup table under ``out`` up to date with the call log table and return it.
+
+    The first run computes every hour.  Each run notes when its newest log was stored, so the next one
+    recomputes only the hours of logs stored since then.
+    """
     configure(spark)
     out = out or scratch_path(spark, "hourly_rollups")
     logs = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms", "input_tokens",
-                                                      "output_tokens", "total_tokens"])
-    return read_written(spark, refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups"), ROLLUP_SCHEMA)
+                                                      "output_tokens", "total_tokens", "created_at"])
+    noted = read_latest(spark, f"{out}/hourly_rollups_newest", "created_at timestamp")
+    since = noted.agg(F.max(F.unix_micros("created_at"))).first()[0]
+    new = None if since is None else logs.where(F.col("created_at") >= F.timestamp_micros(F.lit(since)))
+    path = refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups", new)
+    write_version((logs if new is None else new).agg(F.max("created_at").alias("created_at")), f"{out}/hourly_rollups_newest")
+    return read_written(spark, path, ROLLUP_SCHEMA)
 
 
 def daily_model_usage(spark: SparkSession, root: str) -> DataFrame:

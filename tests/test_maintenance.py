@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.plans import maintenance as P
 from callscope.plans import maintenance_sql as SQL
 from callscope.sources.sinks import read_latest, write_version
-from callscope.sources.tables import read_table
+from callscope.sources.tables import read_table, table_path
 from tests.oracle import assert_same
 
 CASES = [
@@ -48,6 +48,18 @@ def test_incremental_rollups_equal_a_full_rebuild(spark, sf001, scratch):
     assert_same(spark.read.parquet(path), sf001, SQL.HOURLY_ROLLUPS_SQL)
 
 
+def test_later_rollup_runs_recompute_only_touched_hours(spark, sf001, scratch, monkeypatch):
+    logs = read_table(spark, sf001, "inference_logs")
+    cut = logs.selectExpr("percentile_disc(0.95) within group (order by unix_micros(created_at))").first()[0]
+    path, computed, whole = table_path(scratch, "inference_logs"), [], P.M.hourly_rollups
+    monkeypatch.setattr(P.M, "hourly_rollups", lambda rows: computed.append(rows.count()) or whole(rows))
+    logs.where(F.unix_micros("created_at") <= cut).write.parquet(path)
+    P.hourly_rollups(spark, scratch, out=scratch)
+    logs.where(F.unix_micros("created_at") > cut).write.mode("append").parquet(path)
+    assert_same(P.hourly_rollups(spark, scratch, out=scratch), sf001, SQL.HOURLY_ROLLUPS_SQL)
+    assert computed[1] < computed[0] / 2
+
+
 def test_archive_runs_add_up(spark, sf001, scratch):
     early = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
     again = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
