@@ -12,7 +12,7 @@ from callscope.operators import ingest as I
 from callscope.operators.responses import assemble_responses as assemble
 from callscope.operators.turns import RECORDED, Model, answer_turns, recorded_replies
 from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys
-from callscope.session import configure, scratch_path
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import write_version
 from callscope.sources.tables import append_rows, read_continued, read_table, spread
 
@@ -120,6 +120,9 @@ def process_chat_turns(
         turns = accepted.join(recordings(spread(read_table(spark, root, "timed_chunks"))), "request_id", "left")
     else:
         turns = accepted.withColumn("recorded", F.lit(None).cast(RECORDED))
+    # Every step below needs the accepted turns; they are found once.
+    turns = materialize(turns)
+    accepted = turns.drop("recorded")
     messages = read_table(spark, root, "chat_messages", ["conversation_id", "created_at", "id", "role", "content"])
     answers = answer_turns(turns, messages, model or recorded_replies())
 
