@@ -66,8 +66,8 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
     """Bring the rollup table at ``table`` up to date and return the new version's path.
 
     With no earlier version every hour is computed.  Otherwise only the hours
-    that ``new_logs`` touch are recomputed from ``logs`` (which must already
-    include them) and merged into the previous version.
+    that ``new_logs`` touch are recomputed from ``logs`` (the table as it
+    stands now) and merged into the previous version.
     """
     if not versions(spark, table) or new_logs is None:
         return write_version(M.hourly_rollups(logs), table)
@@ -76,26 +76,31 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
     touched = materialize(new_logs.select(utc_hour(at).alias("hour")).distinct())
     first, last = touched.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
     # Literal bounds reach the scan, so files and row groups of other times are not read.
-    near = logs.where((at >= F.timestamp_seconds(F.lit(first).cast("long"))) & (at < F.timestamp_seconds(F.lit(last).cast("long") + 3600)))
-    scoped = near.join(bounded_broadcast(touched), utc_hour(at) == F.col("hour"), "left_semi")
-    return write_version(M.merge_rollups(existing, M.hourly_rollups(scoped)), table)
+    near = at.isNull()
+    if first is not None:
+        near |= (at >= F.timestamp_seconds(F.lit(first).cast("long"))) & (at < F.timestamp_seconds(F.lit(last).cast("long") + 3600))
+    hours = bounded_broadcast(touched)
+    scoped = logs.where(near).join(hours, utc_hour(at).eqNullSafe(F.col("hour")), "left_semi")
+    return write_version(M.merge_rollups(existing, M.hourly_rollups(scoped), hours), table)
 
 
 def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bring the hourly rollup table under ``out`` up to date with the call log table and return it.
 
-    The first run computes every hour.  Each run notes when its newest log was stored, so the next one
-    recomputes only the hours of logs stored since then.
+    The first run computes every hour.  Each run notes which files held logs of which hours, so the next
+    one recomputes only the hours of files that have come, changed or gone since, however old their logs are.
     """
     configure(spark)
     out = out or scratch_path(spark, "hourly_rollups")
     logs = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms", "input_tokens",
-                                                      "output_tokens", "total_tokens", "created_at"])
-    noted = read_latest(spark, f"{out}/hourly_rollups_newest", "created_at timestamp")
-    since = noted.agg(F.max(F.unix_micros("created_at"))).first()[0]
-    new = None if since is None else logs.where(F.col("created_at") >= F.timestamp_micros(F.lit(since)))
-    path = refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups", new)
-    write_version((logs if new is None else new).agg(F.max("created_at").alias("created_at")), f"{out}/hourly_rollups_newest")
+                                                      "output_tokens", "total_tokens", "_metadata"])
+    file = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+    held = materialize(logs.select(*file, utc_hour(F.col("requested_at")).alias("requested_at")).distinct())
+    noted = read_latest(spark, f"{out}/hourly_rollups_files")
+    # What only one of the two lists holds has come or gone.
+    changed = None if noted is None else held.union(noted).groupBy(*held.columns).count().where("count = 1")
+    path = refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups", changed)
+    write_version(held, f"{out}/hourly_rollups_files")
     return read_written(spark, path, ROLLUP_SCHEMA)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from callscope.plans import maintenance as P
 from callscope.plans import maintenance_sql as SQL
+from callscope.plans.ingest import ingest_batches
 from callscope.sources.sinks import read_latest, write_version
 from callscope.sources.tables import read_table, table_path
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_of_spark
 
 CASES = [
     ("cost_estimates", P.cost_estimates, SQL.COST_ESTIMATES_SQL),
@@ -60,6 +63,29 @@ def test_later_rollup_runs_recompute_only_touched_hours(spark, sf001, scratch, m
     assert computed[1] < computed[0] / 2
 
 
+def test_later_rollup_runs_count_logs_of_older_bodies(spark, sf001, scratch):
+    """Bodies received long ago bring logs whose created_at lies before that of the newest stored log."""
+    for name in ("inference_logs", "log_payloads", "chat_threads"):
+        os.symlink(table_path(sf001, name), table_path(scratch, name))
+    before = P.hourly_rollups(spark, scratch, out=scratch).agg(F.sum("calls")).first()[0]
+    ingest_batches(spark, scratch, out=scratch).count()
+    logs = read_table(spark, scratch, "inference_logs")
+    found = P.hourly_rollups(spark, scratch, out=scratch)
+    assert before < logs.count() == found.agg(F.sum("calls")).first()[0]
+    assert rows_of_spark(found) == rows_of_spark(P.M.hourly_rollups(logs))
+
+
+def test_later_rollup_runs_follow_removed_and_untimed_logs(spark, sf001, scratch):
+    logs, table = read_table(spark, sf001, "inference_logs"), f"{scratch}/inference_logs"
+    write_version(logs, table)
+    P.hourly_rollups(spark, scratch, out=scratch)
+    untimed = logs.limit(3).withColumn("requested_at", F.lit(None).cast("timestamp"))
+    for changed in (logs.where("requested_at >= '2025-05-01 00:30:00'").union(untimed), logs.limit(0), logs.union(untimed.limit(1))):
+        write_version(changed, table)
+        want = P.M.hourly_rollups(read_table(spark, scratch, "inference_logs"))
+        assert rows_of_spark(P.hourly_rollups(spark, scratch, out=scratch)) == rows_of_spark(want)
+
+
 def test_archive_runs_add_up(spark, sf001, scratch):
     early = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
     again = P.archive_old_logs(spark, sf001, out=scratch, as_of="2025-05-20T00:00:00Z").count()
