@@ -33,6 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Drop documents without letters and, if any are labelled to learn from, those whose language cannot be told."""
     columns, docs = docs.columns, with_row_keys(docs)
     model = language_id.train(docs.withColumn("doc_id", F.col("_row")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*columns)
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), model))
     return found.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_CONFIDENCE)).select(*columns)
 

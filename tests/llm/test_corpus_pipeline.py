@@ -41,3 +41,9 @@ def test_documents_with_missing_or_repeated_ids_stay(spark):
     cut = corpus_pipeline.cut_shared_passages(spark, kept, "")
     want = [*rows[:4], rows[5], (None, texts[5])]
     assert cut.dtypes == docs.dtypes and sorted((str(r.doc_id), r.text) for r in cut.collect()) == sorted((str(i), t) for i, t in want)
+
+
+def test_documents_stay_when_none_is_labelled(spark):
+    rows = [(1, "some words", None), (2, "ещё слова", None), (3, " 12 ", "one"), (4, None, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
