@@ -51,14 +51,18 @@ def leaf_of(node: Node, points: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_leaves(root: Node, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves for a query: of all cells seen so far, the most promising is opened next."""
-    queue, found = [(0.0, 0, root)], []
+def best_leaves(root: Node, query: np.ndarray, visits: int, held: np.ndarray, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves for a query, and more until they hold ``least`` rows, of ``held`` in each leaf.
+
+    Of all cells seen so far, the most promising is opened next.
+    """
+    queue, found, rows = [(0.0, 0, root)], [], 0
     order = 1
-    while queue and len(found) < visits:
+    while queue and (len(found) < visits or rows < least):
         _, _, node = heapq.heappop(queue)
         if node.centres is None:
             found.append(node.leaf)
+            rows += held[node.leaf]
             continue
         for score, child in zip((node.centres @ query).tolist(), node.children):
             heapq.heappush(queue, (-score, order, child))
@@ -85,11 +89,11 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _calibrate(indexed: DataFrame, queries: DataFrame, tree: Node, leaves: int, k: int, recall: float) -> int:
+def _calibrate(indexed: DataFrame, queries: DataFrame, tree: Node, held: np.ndarray, k: int, recall: float) -> int:
     """How many leaves a search visits so that a sample of queries finds ``recall`` of its true neighbours."""
     sample = queries.orderBy(F.xxhash64("id", F.lit(9))).limit(CALIBRATION_QUERIES).toPandas()
     if not len(sample):
-        return leaves
+        return len(held)
     ids, points = sample["id"].to_numpy(), _matrix(sample["vector"])
 
     def brute(batch: pa.RecordBatch) -> dict:
@@ -102,9 +106,9 @@ def _calibrate(indexed: DataFrame, queries: DataFrame, tree: Node, leaves: int,
             (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int32())))}
 
     truth = _ranked(map_batches(indexed, brute, "query_id long, vec_id long, score double, leaf int"), k).select("query_id", "leaf").collect()
-    place = {query: {leaf: i for i, leaf in enumerate(best_leaves(tree, point, leaves))} for query, point in zip(ids.tolist(), points)}
+    place = {query: {leaf: i for i, leaf in enumerate(best_leaves(tree, point, len(held), held))} for query, point in zip(ids.tolist(), points)}
     visits = sorted(place[r.query_id][r.leaf] + 1 for r in truth)
-    return visits[min(len(visits) - 1, int(recall * len(visits)))] if visits else leaves
+    return visits[min(len(visits) - 1, int(recall * len(visits)))] if visits else len(held)
 
 
 def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -113,9 +117,10 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "vec
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision; ties go to the smaller id. The tree is fitted on a
-    bounded sample and holds every row. Vectors that are null, zero, not finite or not of the
-    commonest length take no part. Rows without an id are left out; of rows with one id the
-    greatest counts. An empty table gives an empty result.
+    bounded sample and holds every row; a query gets fewer than ``k`` only if there are no more.
+    Vectors that are null, zero, not finite or not of the commonest length take no part. Rows
+    without an id are left out; of rows with one id the greatest counts. An empty table gives an
+    empty result.
     """
     rows = usable_rows(vectors, id_col, vector_col)
     count = rows.count()
@@ -133,10 +138,14 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "vec
     kind = rows.schema["vector"].dataType.simpleString()
     indexed, _ = written(map_batches(rows, place, f"id long, vector {kind}, leaf int"), "leaves")
     queries = rows.where(is_query(F.col("id")))
-    visits = _calibrate(indexed, queries, tree, len(leaves), k, recall)
+    held = np.zeros(len(leaves), np.int64)
+    for leaf, n in indexed.groupBy("leaf").count().collect():
+        held[leaf] = n
+    visits = _calibrate(indexed, queries, tree, held, k, recall)
 
     def visit(batch: pa.RecordBatch) -> dict:
-        chosen = [best_leaves(tree, q, visits) for q in _matrix(batch.column(1).to_pandas())]
+        # One row more than k, as the query itself may be among them.
+        chosen = [best_leaves(tree, q, visits, held, k + 1) for q in _matrix(batch.column(1).to_pandas())]
         again = pa.array(np.repeat(np.arange(len(chosen)), list(map(len, chosen))))
         return {"id": batch.column(0).take(again), "vector": batch.column(1).take(again), "leaf": np.concatenate(chosen).astype(np.int32)}
 

@@ -43,6 +43,13 @@ def test_search(spark):
     assert hits >= 0.9 * 45 * 20
 
 
+def test_queries_search_on_until_they_have_enough(spark):
+    """At no recall one leaf is visited, and most hold fewer than 20 rows."""
+    df = table(spark)[0].where("vec_id < 2000")
+    counts = search(df, lambda i: i % 20 == 0, recall=0.0).groupBy("query_id").count().collect()
+    assert len(counts) == 45 and {r["count"] for r in counts} == {20}
+
+
 def test_odd_vectors_take_no_part(spark):
     df = table(spark)[0].where("vec_id < 30 or vec_id >= 2000 or vec_id is null")
     rows = search(df, lambda i: i % 20 == 0, k=100).collect()
