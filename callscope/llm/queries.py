@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, language_id, packing, page_text, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
+from callscope.llm import bpe, language_id, packing, page_text, ranked_search, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
 from callscope.llm.common import read
 
 
@@ -79,3 +79,8 @@ def extract_page_articles(spark: SparkSession, root: str) -> DataFrame:
 def place_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place_rows(read(spark, root, "documents", "doc_id"))
+
+
+def rank_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, root, "documents", "doc_id", "text"), read(spark, root, "benchmark", "item_id", "text"))
