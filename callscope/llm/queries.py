@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, language_id, packing, page_text, ranked_search, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
+from callscope.llm import bpe, collocations, language_id, packing, page_text, ranked_search, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
 from callscope.llm.common import read
 
 
@@ -84,3 +84,8 @@ def place_documents(spark: SparkSession, root: str) -> DataFrame:
 def rank_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.search(read(spark, root, "documents", "doc_id", "text"), read(spark, root, "benchmark", "item_id", "text"))
+
+
+def mine_document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The telling phrases of two and three words in each language's documents."""
+    return collocations.mine_collocations(read(spark, root, "documents", "text", "lang"))
