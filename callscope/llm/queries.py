@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callscope.llm import bpe, collocations, language_id, packing, page_text, ranked_search, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
+from callscope.llm import bpe, collocations, language_id, packing, page_text, quality, ranked_search, sharding, simhash, substring_dedup, suffix_dedup, vector_dedup, vector_search
 from callscope.llm.common import read
 
 
@@ -89,3 +89,12 @@ def rank_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
 def mine_document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The telling phrases of two and three words in each language's documents."""
     return collocations.mine_collocations(read(spark, root, "documents", "text", "lang"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is a good text, learnt from three quarters of the labelled ones; the rest is held out."""
+    docs = read(spark, root, "documents", "doc_id", "text").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    model = quality.train(docs.where("not held_out"), read(spark, root, "labels", "doc_id", "quality"))
+    scored = docs.select("doc_id", "held_out", quality.quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
