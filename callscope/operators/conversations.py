@@ -166,6 +166,11 @@ def context_windows(admitted: DataFrame, messages: DataFrame, limit: int = CONTE
     )
 
 
+def message_id(role: Column) -> Column:
+    """The id of the message that a turn (``request_id``) stores for ``role``."""
+    return uuid_from("message", F.col("request_id"), role)
+
+
 def build_messages(admitted: DataFrame, responses: DataFrame) -> DataFrame:
     """Message rows from chat turns: a user row per accepted turn, an assistant row per completed one.
 
@@ -186,7 +191,7 @@ def build_messages(admitted: DataFrame, responses: DataFrame) -> DataFrame:
     )
     rows = user.unionByName(assistant)
     return rows.select(
-        uuid_from("message", F.col("request_id"), F.col("role")).alias("id"),
+        message_id(F.col("role")).alias("id"),
         "request_id", "conversation_id", "role", "content",
         preview(F.col("content")).alias("content_preview"), "created_at",
     )

@@ -80,7 +80,8 @@ def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
 def hourly_timeseries(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, hours: int = SERIES_HOURS) -> DataFrame:
     """Per UTC hour since ``as_of - hours``: calls, rounded mean SUCCESS latency and errors."""
     configure(spark)
-    return A.hourly_timeseries(_logs(spark, root, ["requested_at", "status", "latency_ms"]), as_of, hours)
+    recent = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms"], requested=(A.series_cutoff(as_of, hours), None))
+    return A.hourly_timeseries(recent, as_of, hours)
 
 
 def recent_logs(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from callscope.operators import calls as K
 from callscope.operators import conversations as C
 from callscope.operators import ingest as I
+from callscope.operators.joins import bounded_broadcast
 from callscope.operators.responses import assemble_responses as assemble
 from callscope.operators.turns import RECORDED, Model, answer_turns, recorded_replies
-from callscope.plans.ingest import classify_once, ingest_entries, relevant_stored_keys
+from callscope.plans.conversations import store_new
+from callscope.plans.ingest import classify_once, ingest_entries, not_stored, stored_requests
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import write_version
-from callscope.sources.tables import append_rows, read_continued, read_table, spread
+from callscope.sources.tables import append_rows, content_id, read_continued, read_table, spread
 
 EVENT_COLUMNS = ["request_id", "type", "conversation_id", "log_id", "provider", "model", "latency_ms", "input_tokens",
                  "output_tokens"]
@@ -68,7 +70,7 @@ def inference_events(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.text(f"{out}/events").select(F.from_json("value", schema).alias("e")).select("e.*")
 
 
-def capture_client_calls(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "client_calls") -> DataFrame:
+def capture_client_calls(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Client calls with a request id become payloads, go through single-log ingest and are stored when created.
 
     Calls arrive in (requested_at, request_id) order.  Created rows carry the
@@ -76,20 +78,20 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
     """
     configure(spark)
     out = out or scratch_path(spark, "capture_client_calls")
+    batch_id = batch_id or f"client-calls-{content_id(read_table(spark, root, 'llm_calls'))}"
     payloads = K.client_payloads(spread(read_table(spark, root, "llm_calls"))).where(F.col("request_id").isNotNull())
     # Calls with equal ids and times are told apart by their bodies.
     bodies = payloads.select(F.xxhash64("body").alias("arrival_seq"), F.col("requested_at").alias("received_at"), "body")
     parsed = I.parse_log_payloads(bodies)
     entries = ingest_entries(parsed, envelopes=False, singles=True)
-    stored = read_continued(spark, root, out, "inference_logs", ["request_id", "id"], except_batch=batch_id)
     order = F.struct(F.col("received_at"), F.col("request_id"), F.col("arrival_seq"))
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = relevant_stored_keys(entries, stored)
+        stored = stored_requests(spark, root, out, entries, batch_id)
         classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
     finally:
         entries.unpersist()
-    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, ["requested_date"])
+    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, "request_id", ["requested_date"])
     norm = I.normalize(spread(classified))
     created = F.col("outcome") == "created"
     return norm.select(
@@ -101,13 +103,15 @@ def capture_client_calls(spark: SparkSession, root: str, out: str | None = None,
 
 
 def process_chat_turns(
-    spark: SparkSession, root: str, out: str | None = None, batch_id: str = "chat_turns", model: Model | None = None
+    spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """The whole chat job: each admitted turn's history goes to ``model``, and what comes of it is stored.
 
     ``model`` is called as ``answer_turns`` says; without one, recorded provider streams answer and a
     turn without a recording fails.  User messages, replies, call logs, the threads with their new titles
     and one completion event per successful call are written under ``out``.  Returns one row per request.
+    A run over turns that were answered before gives the same answers and stores nothing twice: what earlier
+    runs saved of its own turns is no part of the histories.
     """
     configure(spark)
     out = out or scratch_path(spark, "process_chat_turns")
@@ -124,6 +128,8 @@ def process_chat_turns(
     turns = materialize(turns)
     accepted = turns.drop("recorded")
     messages = read_table(spark, root, "chat_messages", ["conversation_id", "created_at", "id", "role", "content"])
+    own = accepted.select(F.explode(F.array(*[C.message_id(F.lit(role)) for role in ("user", "assistant")])).alias("id"))
+    messages = messages.join(bounded_broadcast(own), "id", "left_anti")
     answers = answer_turns(turns, messages, model or recorded_replies())
 
     answered_at = F.timestamp_micros("answered_us")
@@ -133,11 +139,13 @@ def process_chat_turns(
         F.col("reply").alias("output_text"), "input_tokens", "output_tokens", "failed", "error")
     responses = answers.select("request_id", F.when(F.col("failed"), "error").otherwise("done").alias("outcome"),
                                F.col("reply").alias("content"), answered_at.alias("answered_at"))
-    append_rows(C.build_messages(admitted, responses).select(*C.MESSAGE_COLUMNS, "request_id"), out, "chat_messages", batch_id)
+    batch_id = batch_id or f"chat-turns-{content_id(turns.select('request_id', 'message', 'sent_at'))}"
+    store_new(spark, root, out, "chat_messages", C.build_messages(admitted, responses).select(*C.MESSAGE_COLUMNS), batch_id)
     logs = K.calls_to_logs(calls).select(
         K.uuid_from("log", F.col("request_id")).alias("id"), *K.LOG_COLUMNS, F.lit(None).cast("long").alias("cost_usd_micro"),
         F.lit(None).cast("string").alias("metadata"), F.col("responded_at").alias("created_at"))
-    append_rows(logs.withColumn("requested_date", K.utc_date(F.col("requested_at"))), out, "inference_logs", batch_id,
+    new = not_stored(logs, read_continued(spark, root, out, "inference_logs", ["request_id"]), "request_id")
+    append_rows(new.withColumn("requested_date", K.utc_date(F.col("requested_at"))), out, "inference_logs", batch_id, "request_id",
                 ["requested_date"])
     write_version(C.apply_completed_turns(threads, C.completed_turns(admitted, responses)), f"{out}/chat_threads")
     K.inference_events(calls).select(F.to_json(F.struct(*EVENT_COLUMNS)).alias("value")).write.mode("overwrite").text(

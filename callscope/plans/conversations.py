@@ -9,8 +9,9 @@ from callscope.functions.times import utc_date
 from callscope.operators import conversations as C
 from callscope.operators.responses import assemble_responses
 from callscope.session import configure, materialize, scratch_path
-from callscope.sources.sinks import plus_columns, read_written, write_table, write_version
-from callscope.sources.tables import append_rows, read_table
+from callscope.plans.ingest import not_stored
+from callscope.sources.sinks import read_written, write_table, write_version, write_versions
+from callscope.sources.tables import append_rows, content_id, read_continued, read_table
 
 
 def _threads(spark: SparkSession, root: str) -> DataFrame:
@@ -75,16 +76,20 @@ def context_windows(spark: SparkSession, root: str, limit: int = C.CONTEXT_LIMIT
     return windows.select("request_id", "conversation_id", "history")
 
 
-def build_messages(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "chat_turns") -> DataFrame:
-    """Messages produced by the recorded chat turns, appended to the message table as one batch."""
+def build_messages(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Messages produced by the recorded chat turns; those not stored yet are appended to the message table as one batch."""
     configure(spark)
     out = out or scratch_path(spark, "build_messages")
-    rows = C.build_messages(_admitted(spark, root), assemble_responses(read_table(spark, root, "chat_frames")))
-    new = rows.select(*C.MESSAGE_COLUMNS, "request_id")
-    path = append_rows(new, out, "chat_messages", batch_id)
-    written = read_written(spark, path, plus_columns(new, batch_id="string"))
-    written = written.where(F.col("batch_id") == batch_id)
-    return written.select("request_id", "conversation_id", "role", "content", "content_preview", "created_at")
+    rows = materialize(C.build_messages(_admitted(spark, root), assemble_responses(read_table(spark, root, "chat_frames"))))
+    store_new(spark, root, out, "chat_messages", rows.select(*C.MESSAGE_COLUMNS), batch_id)
+    return rows.select("request_id", "conversation_id", "role", "content", "content_preview", "created_at")
+
+
+def store_new(spark: SparkSession, root: str, out: str, name: str, rows: DataFrame, batch_id: str | None = None) -> None:
+    """Append those of ``rows`` to a table whose ids it does not hold yet, as a batch named after them by default."""
+    new = materialize(not_stored(rows, read_continued(spark, root, out, name, ["id"])))
+    if not new.isEmpty():
+        append_rows(new, out, name, batch_id or content_id(new))
 
 
 def apply_completed_turns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -97,12 +102,12 @@ def apply_completed_turns(spark: SparkSession, root: str, out: str | None = None
     return read_written(spark, path, updated).select("id", "title", "status", "updated_at")
 
 
-def create_conversations(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "thread_requests") -> DataFrame:
-    """Validate thread requests; created threads are appended to the thread table as one batch."""
+def create_conversations(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Validate thread requests; created threads not stored yet are appended to the thread table as one batch."""
     configure(spark)
     out = out or scratch_path(spark, "create_conversations")
     results = materialize(C.create_conversations(read_table(spark, root, "thread_requests")))
-    append_rows(C.created_threads(results), out, "chat_threads", batch_id)
+    store_new(spark, root, out, "chat_threads", C.created_threads(results), batch_id)
     return results
 
 
@@ -117,28 +122,18 @@ def cancel_conversations(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _write_cascade(spark: SparkSession, root: str, out: str, removed: DataFrame, threads: DataFrame) -> DataFrame:
-    """Write new versions of the three tables without the removed conversations; return kept/removed counts."""
-    messages = read_table(spark, root, "chat_messages")
-    logs = read_table(spark, root, "inference_logs")
-    tables = {
+    """Write new versions of the three tables without the removed conversations, in one step; return kept/removed counts."""
+    before = {name: read_table(spark, root, name) for name in ("chat_threads", "chat_messages", "inference_logs")}
+    logs = C.without_conversations(before["inference_logs"], removed)
+    after = {
         "chat_threads": (threads, None),
-        "chat_messages": (C.without_conversations(messages, removed), None),
-        "inference_logs": (
-            C.without_conversations(logs, removed).withColumn("requested_date", utc_date(F.col("requested_at"))),
-            ["requested_date"],
-        ),
-    }
-    rows = []
-    sources = {
-        "chat_threads": read_table(spark, root, "chat_threads", ["id"]),
-        "chat_messages": messages.select("id"),
-        "inference_logs": logs.select("id"),
+        "chat_messages": (C.without_conversations(before["chat_messages"], removed), None),
+        "inference_logs": (logs.withColumn("requested_date", utc_date(F.col("requested_at"))), ["requested_date"]),
     }
-    for name, (df, parts) in tables.items():
-        path = write_version(df, f"{out}/{name}", parts)
-        kept = read_written(spark, path, df).count()
-        rows.append((name, kept, sources[name].count() - kept))
-    return spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_removed bigint")
+    sizes = {name: rows.select("id").count() for name, rows in before.items()}
+    number = write_versions(after, out)
+    kept = {name: read_written(spark, f"{out}/{name}/version={number}", rows).count() for name, (rows, _) in after.items()}
+    return spark.createDataFrame([(name, n, sizes[name] - n) for name, n in kept.items()], "table_name string, rows_kept bigint, rows_removed bigint")
 
 
 def delete_conversations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Ingest jobs over the raw body table: parsing, validation, batch and single-log ingest, audits.
 
 Created rows are appended to the log table under ``out``, partitioned by request
-date and batch id, and receipts to ``<out>/receipts``; both replace only their
-own batch's partitions, so rerunning a batch reproduces it instead of adding
-to it.  The stored request ids a batch is checked against are the input log
-table plus every other batch already appended under ``out``.
+date and batch id, and receipts to ``<out>/receipts``.  A batch is named after
+its input unless the caller names it: the same bodies are the same batch, which
+adds no row twice, and other bodies are another one.  The stored request ids a
+batch is checked against are the log table and its archive plus every other
+batch already appended under ``out``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from callscope.operators import ingest as I
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, read_written
-from callscope.sources.tables import append_rows, read_continued, read_table, spread
+from callscope.sources.keys import LOOKUP_IDS, RequestIndex, archived_requests
+from callscope.sources.tables import append_rows, content_id, read_continued, read_table, spread
 
 RECEIPT_COLUMNS = ["arrival_seq", "pos", "request_id", "outcome", "log_id"]
 RECEIPT_SCHEMA = "arrival_seq bigint, pos int, request_id string, outcome string, log_id string, batch_id string"
@@ -117,18 +119,24 @@ def classify_once(entries: DataFrame, thread_ids: DataFrame, stored: DataFrame,
 INCOMING_KEYS_MAX = 1_000_000
 
 
-def stored_keys_for(request_ids: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
-    """The stored rows whose request_id is among ``request_ids`` (a one-column DataFrame).
+def stored_keys_for(keys: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
+    """The stored rows whose key is among ``keys`` (a DataFrame of that one column).
 
     When there are at most ``max_keys`` distinct ids (checked first), they
     are broadcast and the stored keys are filtered by them during the scan,
     so the stored table is never shuffled.  Above the bound the stored keys
     are returned whole and the later join shuffles both sides.
     """
-    incoming = request_ids.where(F.col("request_id").isNotNull()).distinct()
+    key = keys.columns[0]
+    incoming = keys.where(F.col(key).isNotNull()).distinct()
     if incoming.count() > max_keys:
         return stored
-    return stored.join(F.broadcast(incoming), "request_id", "left_semi")
+    return stored.join(F.broadcast(incoming), key, "left_semi")
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
+    """The ``rows`` whose ``key`` is not yet in ``stored``."""
+    return rows.join(stored_keys_for(rows.select(key), stored.select(key)), key, "left_anti").select(*rows.columns)
 
 
 def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int = INCOMING_KEYS_MAX) -> DataFrame:
@@ -136,6 +144,23 @@ def relevant_stored_keys(entries: DataFrame, stored: DataFrame, max_keys: int =
     return stored_keys_for(entries.where(F.col("valid")).select("request_id"), stored, max_keys)
 
 
+def stored_requests(spark: SparkSession, root: str, out: str, entries: DataFrame, batch_id: str) -> DataFrame:
+    """request_id and id of the stored and archived logs that valid ``entries`` can match, but for the batch's own.
+
+    A small batch looks its ids up in the index of request ids when ``out`` has one.
+    """
+    index = RequestIndex(spark, root, out)
+    if index.exists():
+        ids = entries.where("valid").select("request_id").distinct().limit(LOOKUP_IDS + 1).collect()
+        if len(ids) <= LOOKUP_IDS:
+            index.refresh()
+            return index.stored_among([r.request_id for r in ids], except_batch=batch_id)
+    stored = read_continued(spark, root, out, "inference_logs", ["request_id", "id"], except_batch=batch_id)
+    for place in {root.rstrip("/"), out.rstrip("/")}:
+        stored = stored.unionByName(archived_requests(spark, place))
+    return relevant_stored_keys(entries, stored)
+
+
 def run_ingest(
     spark: SparkSession, entries: DataFrame, root: str, out: str, batch_id: str
 ) -> DataFrame:
@@ -147,27 +172,29 @@ def run_ingest(
     """
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = read_continued(spark, root, out, "inference_logs", ["request_id", "id"], except_batch=batch_id)
-        classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), relevant_stored_keys(entries, stored))
+        stored = stored_requests(spark, root, out, entries, batch_id)
+        classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored)
     finally:
         entries.unpersist()
-    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, ["requested_date"])
+    append_rows(I.created_rows(classified), out, "inference_logs", batch_id, "request_id", ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA)
     return receipts.where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
 
 
-def ingest_batches(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "envelopes") -> DataFrame:
+def ingest_batches(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Envelope bodies to stored logs and one receipt per entry of each accepted envelope."""
     parsed = _parsed(spark, root)
     out = out or scratch_path(spark, "ingest_batches")
+    batch_id = batch_id or f"envelopes-{content_id(read_table(spark, root, 'log_payloads'))}"
     return run_ingest(spark, ingest_entries(parsed, envelopes=True, singles=False), root, out, batch_id)
 
 
-def ingest_logs(spark: SparkSession, root: str, out: str | None = None, batch_id: str = "singles") -> DataFrame:
+def ingest_logs(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Single-log bodies (every body that is not an envelope) to stored logs and one outcome per body."""
     parsed = _parsed(spark, root)
     out = out or scratch_path(spark, "ingest_logs")
+    batch_id = batch_id or f"singles-{content_id(read_table(spark, root, 'log_payloads'))}"
     receipts = run_ingest(spark, ingest_entries(parsed, envelopes=False, singles=True), root, out, batch_id)
     return receipts.select("arrival_seq", "request_id", "outcome", "log_id")
 
@@ -178,6 +205,6 @@ APPENDED_COLUMNS = ["request_id", "conversation_id", "status", "latency_ms", "to
 def append_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run envelope ingest, then single-log ingest (which sees the envelopes' new rows as stored); return the table."""
     out = out or scratch_path(spark, "append_logs")
-    ingest_batches(spark, root, out, batch_id="envelopes")
-    ingest_logs(spark, root, out, batch_id="singles")
+    ingest_batches(spark, root, out)
+    ingest_logs(spark, root, out)
     return read_continued(spark, root, out, "inference_logs", APPENDED_COLUMNS)

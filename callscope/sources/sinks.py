@@ -7,8 +7,13 @@ overwrite exactly what it wrote before.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder beside the tables with one empty file per finished change of several tables.
+CHANGES = "_changes"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a complete table version at ``path``."""
@@ -51,23 +56,25 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[int]:
-    """Integer values of the ``column=<n>`` folders directly under ``table``, sorted."""
-    root, fs = _fs(spark, table)
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Paths of the folders directly under ``path`` whose names begin with ``prefix``, sorted."""
+    root, fs = _fs(spark, path)
     if not fs.exists(root):
         return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(prefix)]
+
+
+def partition_values(spark: SparkSession, table: str, column: str) -> list[int]:
+    """Integer values of the ``column=<n>`` folders directly under ``table``, sorted."""
+    return sorted(int(path.rpartition("=")[2]) for path in subfolders(spark, table, f"{column}="))
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the finished versions under ``table`` (folders named ``version=<n>``)."""
-    found = partition_values(spark, table, "version")
-    return [n for n in found if path_exists(spark, f"{table.rstrip('/')}/version={n}/_SUCCESS")]
+    found, table = partition_values(spark, table, "version"), table.rstrip("/")
+    changes = f"{table.rpartition('/')[0]}/{CHANGES}"
+    return [n for n in found if path_exists(spark, f"{table}/version={n}/_SUCCESS") or path_exists(spark, f"{changes}/{n}")]
 
 
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
@@ -83,6 +90,31 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return path
 
 
+def write_versions(
+    tables: dict[str, tuple[DataFrame, list[str] | None]], root: str, added: dict[str, tuple[DataFrame, list[str] | None]] | None = None
+) -> int:
+    """Write new versions of several tables (name: rows and partition columns) that all take effect at once.
+
+    Their versions share a number and count as finished when the one file named by it exists, which is
+    made last. A run that ends before leaves every table as it was. ``added`` rows take effect with them
+    but lie beside the version as a batch, where streams find new rows. Returns the number.
+    """
+    root = root.rstrip("/")
+    spark = next(iter(tables.values()))[0].sparkSession
+    number = 1 + max((n for name in tables for n in partition_values(spark, f"{root}/{name}", "version")), default=-1)
+    while path_exists(spark, f"{root}/{CHANGES}/{number}"):
+        number += 1
+    for name, (rows, partition_by) in tables.items():
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{root}/{name}/version={number}")
+    for name, (rows, partition_by) in (added or {}).items():
+        publish_batch(rows, f"{root}/{name}/since={number}", f"change-{number}", partition_by)
+    done, fs = _fs(spark, f"{root}/{CHANGES}/{number}")
+    fs.mkdirs(done.getParent())
+    fs.create(done, False).close()
+    return number
+
+
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The newest version of ``table``; when it has none yet, an empty table with ``schema`` (or None without one)."""
     done = versions(spark, table)
@@ -105,6 +137,22 @@ def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[st
     overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), table, cols)
 
 
+def publish_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[str] | None = None) -> None:
+    """Add ``df`` to ``table`` in one step as the next part of batch ``batch_id``; what is there stays as it is.
+
+    Rows are written aside and their folder is renamed when it is whole, so readers and streams see all of
+    them or none, and each file once.
+    """
+    spark, table = df.sparkSession, table.rstrip("/")
+    aside = f"{table}/_writing-{uuid.uuid4().hex}"
+    write_table(df, aside, partition_by)
+    part = 1 + max(partition_values(spark, f"{table}/batch_id={batch_id}", "part"), default=-1)
+    target, fs = _fs(spark, f"{table}/batch_id={batch_id}/part={part}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, aside)[0], target):
+        raise RuntimeError(f"{target} could not be published; another job may be writing the same batch")
+
+
 def read_written(spark: SparkSession, path: str, like) -> DataFrame:
     """Read back a table this library wrote, with the schema it was written with.
 

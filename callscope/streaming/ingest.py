@@ -4,7 +4,8 @@ Each micro-batch runs the same set-form rules as batch ingest (envelopes by
 the batch rules, other bodies by the single-log rules) against the stored
 request ids: the input log table plus every row created by earlier
 micro-batches.  A request's lateness never drops it: there is no watermark,
-because a request id must stay known for all time.
+because a request id must stay known for all time.  An index of the stored
+ids answers each micro-batch, so its cost does not grow with the history.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators import ingest as I
 from callscope.plans.ingest import RECEIPT_COLUMNS, RECEIPT_SCHEMA, ingest_entries, run_ingest
+from callscope.sources.keys import RequestIndex
 from callscope.sources.sinks import read_written
 from callscope.sources.tables import spread
 from callscope.streaming.common import finish, prepare, source
@@ -26,6 +28,8 @@ def start_stream_ingest(
 ) -> StreamingQuery:
     """Start ingesting ``log_payloads`` under ``root`` as a stream; created rows and receipts go under ``out``."""
 
+    RequestIndex(spark, root, out).refresh()
+
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_log_payloads(spread(batch))
         entries = ingest_entries(parsed, envelopes=True, singles=True)

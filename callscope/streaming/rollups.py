@@ -17,12 +17,15 @@ from callscope.plans.maintenance import ROLLUP_SCHEMA
 from callscope.sources.sinks import read_latest, write_table
 from callscope.streaming.common import finish, prepare, source
 
+# Apart from the table that batch runs keep, as versions here are numbered by micro-batch.
+TABLE = "stream_hourly_rollups"
+
 
 def start_stream_hourly_rollups(
     spark: SparkSession, root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    table = f"{out}/hourly_rollups"
+    table = f"{out}/{TABLE}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.select(*ROLLUP_COLUMNS), f"{table}/version={batch_id}")
@@ -38,4 +41,4 @@ def stream_hourly_rollups(spark: SparkSession, root: str, out: str | None = None
     """Keep the hourly rollup table current from the log table read as a stream; return the table."""
     out, checkpoint = prepare(spark, "stream_hourly_rollups", out)
     finish(start_stream_hourly_rollups(spark, root, out, checkpoint, max_files_per_trigger))
-    return read_latest(spark, f"{out}/hourly_rollups", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
+    return read_latest(spark, f"{out}/{TABLE}", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)

@@ -133,7 +133,7 @@ def test_restarts_emit_nothing_twice(spark, sf001, scratch):
     rollups.start_stream_hourly_rollups(spark, root, out_r, ck_r).awaitTermination()
     expected = calls_jobs.inference_events(spark, sf001, out=os.path.join(scratch, "batch")).drop("log_id")
     assert rows_of_spark(events.read_events(spark, out_e).drop("log_id")) == rows_of_spark(expected)
-    latest = rollups.read_latest(spark, f"{out_r}/hourly_rollups", rollups.ROLLUP_SCHEMA)
+    latest = rollups.read_latest(spark, f"{out_r}/{rollups.TABLE}", rollups.ROLLUP_SCHEMA)
     assert rows_of_spark(latest) == rows_of_spark(hourly_rollups(read_table(spark, sf001, "inference_logs")))
 
 
