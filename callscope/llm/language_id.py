@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from callscope.llm.common import map_batches
@@ -25,7 +25,7 @@ EPOCHS = 4
 # Shares of a text are small numbers; this brings them to the size that the rates expect.
 SCALE = 50.0
 
-_letter = re.compile(r"[^\W\d_]").search
+_letter = regex.compile(r"\p{L}").search
 
 
 def gram_buckets(text: str) -> np.ndarray:

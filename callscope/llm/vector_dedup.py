@@ -9,6 +9,8 @@ triangle inequality.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -37,6 +39,9 @@ class Quantiser:
 
     def __init__(self, sample: np.ndarray, lists: int):
         self.centres = k_means(sample, lists)
+        squares = (self.centres**2).sum(axis=1)
+        # How far list centres lie from each other.
+        self.apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
         rest = sample - self.centres[nearest(sample, self.centres)]
         self.cuts = np.array_split(np.arange(sample.shape[1]), min(PIECES, sample.shape[1]))
         self.books = [k_means(rest[:, cut], CODES, rounds=6, seed=i) for i, cut in enumerate(self.cuts)]
@@ -57,8 +62,7 @@ class Quantiser:
         """
         away = (self.centres**2).sum(axis=1) - 2 * points @ self.centres.T
         home = away.argmin(axis=1)
-        apart = np.linalg.norm(self.centres[home][:, None] - self.centres[None], axis=2)
-        plane = (away - away.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
+        plane = (away - away.min(axis=1, keepdims=True)) / np.maximum(2 * self.apart[home], 1e-12)
         return [np.flatnonzero(line <= reach + 1e-9) for line in plane]
 
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
@@ -85,18 +89,24 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  cosine: float = COSINE) -> DataFrame:
     """Every row's ``vec_id`` with its number of direct links and the smallest id that it reaches by links.
 
-    Vectors link if their labels are equal and not null and their cosine is at least ``cosine``.
-    Those that are null, zero, not finite or not of the commonest length link with nothing. Equal
+    Vectors link if their labels and lengths are equal, the label is not null and their cosine is at
+    least ``cosine``. Those that are null, zero or not finite link with nothing. Equal
     vectors are compared once and counted in full. Returns ``vec_id``, ``n_links`` and
     ``component_id``. Rows that repeat an id get equal results, for the greatest of them; rows
     without an id are left out. An empty table gives an empty result.
     """
-    rows = usable_rows(vectors.where(F.col(label_col).isNotNull()), id_col, vector_col, F.col(label_col).alias("label"))
+    tables = usable_rows(vectors.where(F.col(label_col).isNotNull()), id_col, vector_col, F.col(label_col).alias("label"))
     every = vectors.select(F.col(id_col).cast("long").alias("vec_id")).where("vec_id is not null")
+    nothing = vectors.sparkSession.createDataFrame([], "id long, n_links long, component_id long")
+    linked = functools.reduce(DataFrame.union, [_linked(rows, cosine) for rows in tables], nothing)
+    return every.join(linked, F.col("vec_id") == F.col("id"), "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _linked(rows: DataFrame, cosine: float) -> DataFrame:
+    """Of vectors of one length (id, vector, label) those with links: ``id``, ``n_links`` and ``component_id``."""
     classes, _ = written(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
     count = classes.count()
-    if not count:
-        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
     sample = sample_vectors(classes, count)
     quantiser = Quantiser(_units(pd.Series(list(sample))), min(MOST_LISTS, -(-largest // LIST_ROWS)))
@@ -140,6 +150,4 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     others = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = classes.join(others, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked, _ = written(rows.join(classes, ["label", "vector"]).select("id", "n_links", "component_id").where("n_links > 0"), "linked-vectors")
-    return every.join(linked, F.col("vec_id") == F.col("id"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return written(rows.join(classes, ["label", "vector"]).select("id", "n_links", "component_id").where("n_links > 0"), "linked-vectors")[0]

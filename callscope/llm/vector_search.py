@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import heapq
 from dataclasses import dataclass, field
 
@@ -118,14 +119,17 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col: str = "vec
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision; ties go to the smaller id. The tree is fitted on a
     bounded sample and holds every row; a query gets fewer than ``k`` only if there are no more.
-    Vectors that are null, zero, not finite or not of the commonest length take no part. Rows
-    without an id are left out; of rows with one id the greatest counts. An empty table gives an
-    empty result.
+    Vectors are compared with those of their own length; null, zero and not finite ones take no
+    part. Rows without an id are left out; of rows with one id the greatest counts. An empty table
+    gives an empty result.
     """
-    rows = usable_rows(vectors, id_col, vector_col)
+    nothing = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return functools.reduce(DataFrame.union, [_search(rows, is_query, k, recall) for rows in usable_rows(vectors, id_col, vector_col)], nothing)
+
+
+def _search(rows: DataFrame, is_query, k: int, recall: float) -> DataFrame:
+    """``search`` among vectors of one length."""
     count = rows.count()
-    if not count:
-        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     depth, leaves = 2, []
     while BRANCHES**depth * LEAF_ROWS < count and BRANCHES ** (depth + 1) <= 4_096:
         depth += 1

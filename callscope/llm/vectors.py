@@ -23,12 +23,15 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usable_rows(vectors: DataFrame, id_col: str, vector_col: str, *others: str) -> DataFrame:
-    """``id``, ``vector`` and other columns of the usable vectors that have the commonest length, written once."""
+def usable_rows(vectors: DataFrame, id_col: str, vector_col: str, *others: str) -> list[DataFrame]:
+    """``id``, ``vector`` and other columns of the usable vectors, written once; one table per length.
+
+    Only vectors of one length can be compared, so each length is a job of its own.
+    """
     rows = one_row_each(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), *others), "id")
-    rows = rows.where(usable(F.col("vector")))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).limit(1).collect()
-    return written(rows.where(F.size("vector") == (sizes[0].n if sizes else 0)), "vectors")[0]
+    rows, _ = written(rows.where(usable(F.col("vector"))), "vectors")
+    lengths = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    return [rows.where(F.size("vector") == n) for n in lengths]
 
 
 def sample_vectors(rows: DataFrame, count: int, most: int = SAMPLE_ROWS) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from callscope.llm import language_id
@@ -30,3 +31,8 @@ def test_odd_rows(spark):
     assert found[1][0] == "en" and found[2][0] == "fr" and all(0 <= s <= 1 for _, s in found.values())
     nothing = language_id.train(docs.where("lang is null"))
     assert {r[2] for r in predicted(docs, nothing)} == {"und"}
+
+
+def test_numbers_and_marks_are_no_letters():
+    model = language_id.Model(["en"], np.zeros((language_id.BUCKETS, 1), np.float32), np.zeros(1))
+    assert [model.predict(text)[0] for text in ("½ ² ①", "12 _ -", "", None, "é", "½a", "中")] == ["und"] * 4 + ["en"] * 3

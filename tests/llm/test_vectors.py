@@ -73,3 +73,15 @@ def test_links(spark, monkeypatch):
     assert {i: rows[i] for i in range(900)} == {i: (int(linked[i].sum()), int(group[i])) for i in range(900)}
     assert all(links == 0 and component == i for i, (links, component) in rows.items() if i >= 2000)
     assert linked.sum() > 5000
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    """Made-up near copies of two lengths; the rarer length counts as much as the other."""
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in np.ones(size) + rng.normal(size=size) * 0.01], 1, 0, 0) for i, size in enumerate([8] * 30 + [4] * 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {(r.n_links, r.component_id) for r in link_vectors(df).collect()} == {(29, 0), (4, 30)}
+    found = {}
+    for r in search(df, lambda i: i % 2 == 0, k=50).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert found == {i: set(range(*((0, 30) if i < 30 else (30, 35)))) - {i} for i in range(0, 35, 2)}
