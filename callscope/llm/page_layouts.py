@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 # Names that sites give the parts of a page: tags, and words of class and id.
 ARTICLE = (["article", "main", "div", "section"], ["article", "content", "post", "entry", "story", "body", "main", "text", "page", "blog", "detail"])
@@ -36,8 +37,9 @@ class Layouts:
     def opening(self, tags: list[str], names: list[str], part: str) -> tuple[str, str]:
         rng, tag = self.rng, self.rng.choice(tags)
         found = rng.sample(names, rng.randint(1, 2)) if tag in ("div", "section", "ul", "ol") or rng.random() < 0.4 else []
-        if tag in ("div", "section", "ul", "ol") and part == "article" and rng.random() < 0.05:
-            found = []
+        if part == "article" and rng.random() < 0.45:
+            # Many sites leave the article's element without a name or name it in their own language.
+            found = rng.choice([[], [self.words(1, 1).strip(".,?").lower()]])
         where = f' {rng.choice(["class", "class", "id"])}="{rng.choice(["-", " ", "_"]).join(found)}"' if found else ""
         return f'<{tag}{where} data-part="{part}">', f"</{tag}>"
 
@@ -64,9 +66,7 @@ class Layouts:
         rng, parts = self.rng, []
         if rng.random() < 0.25:
             # Some pages say little.
-            short = f"<h1>{self.words(1, 5)}</h1>" + "".join(f"<p>{self.words(1, 6)}</p>" for _ in range(rng.randint(0, 3)))
-            begin, end = self.opening(*ARTICLE, "article")
-            return begin + short + end
+            return self.wrapped([f"<h1>{self.words(1, 5)}</h1>", *(f"<p>{self.words(1, 6)}</p>" for _ in range(rng.randint(0, 3)))])
         if rng.random() < 0.85:
             parts.append(f"<h1>{self.words(2, 14)}</h1>")
         for _ in range(rng.randint(1, 14)):
@@ -87,6 +87,12 @@ class Layouts:
         for kind in WITHIN:
             if rng.random() < 0.12:
                 parts.insert(rng.randint(1, len(parts)), self.around(kind))
+        return self.wrapped(parts)
+
+    def wrapped(self, parts: list[str]) -> str:
+        """The article's parts in an element of their own or, on plain pages, in none."""
+        if self.rng.random() < 0.2:
+            return "".join(part if "data-part" in part else re.sub(r"^<(\w+)", r'<\1 data-part="article"', part) for part in parts)
         begin, end = self.opening(*ARTICLE, "article")
         return begin + "".join(parts) + end
 

@@ -53,3 +53,14 @@ def test_blocks_and_odd_pages(spark):
     assert len(found) == 6 and all(r.text == "" for r in found if r.page_id in (1, 2))
     assert len(next(r.text for r in found if r.page_id == 5)) == 16 * 50_000 - 1
     assert extract_articles(df.limit(0)).count() == 0
+
+
+def test_plain_articles_are_kept_whole():
+    """Made-up pages whose article has no element of its own, one without a name, or one named in another language."""
+    said = ["Flood", "The river rose by two metres on Monday night, and many streets were closed.", "Nobody was hurt, the mayor said.",
+            "Schools stay shut until the water is gone, which may take a week or more."]
+    inside = f"<h1>{said[0]}</h1>" + "".join(f"<p>{p}</p>" for p in said[1:])
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+    pages = [f"<body>{before}{begin}{inside}{end}{after}</body>" for begin, end in (("", ""), ("<div>", "</div>"), ('<div class="artikel">', "</div>"))
+             for before, after in (("", ""), (menu, '<footer class="footer">&copy; 2025 The Paper</footer>'))]
+    assert trained_model().texts(pages) == ["\n".join(said)] * len(pages)
