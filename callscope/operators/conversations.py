@@ -316,3 +316,28 @@ def apply_sequenced(threads: DataFrame, outcomes: DataFrame) -> DataFrame:
     kept = without_conversations(threads, deleted, "id")
     updated, _ = cancel_conversations(kept, cancels)
     return updated
+
+
+SITTING_GAP = "INTERVAL 30 MINUTES"
+
+
+def chat_sittings(messages: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each conversation split where nothing happened for more than half an hour, with what each sitting holds.
+
+    Messages count at created_at, calls at requested_at.  Events of the same half hour by the clock always
+    share a sitting, so they are summed up first: what is put in order per conversation are its half hours,
+    not its events.
+    """
+    none = F.lit(0).cast("long")
+    said = messages.select("conversation_id", F.col("created_at").alias("at"), F.lit(1).cast("long").alias("messages"), none.alias("calls"),
+                           none.alias("errors"), none.alias("tokens"))
+    called = logs.select("conversation_id", F.col("requested_at").alias("at"), none.alias("messages"), F.lit(1).cast("long").alias("calls"),
+                         (F.col("status") == "ERROR").cast("long").alias("errors"), F.coalesce(F.col("total_tokens").cast("long"), none).alias("tokens"))
+    sums = [F.sum(c).alias(c) for c in ("messages", "calls", "errors", "tokens")]
+    halves = said.unionByName(called).groupBy("conversation_id", F.floor(F.unix_seconds("at") / 1800).alias("half")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), *sums)
+    in_order = Window.partitionBy("conversation_id").orderBy("half")
+    begins = F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.expr(SITTING_GAP), F.lit(True))
+    numbered = halves.withColumn("begins", begins.cast("int")).withColumn("sitting", F.sum("begins").over(in_order))
+    return numbered.groupBy("conversation_id", "sitting").agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), *sums).select(
+        "conversation_id", "started_at", "ended_at", "messages", "calls", "errors", F.col("tokens").alias("total_tokens"))

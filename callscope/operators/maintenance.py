@@ -107,11 +107,11 @@ def hourly_rollups(logs: DataFrame) -> DataFrame:
     )
 
 
-def merge_rollups(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
+def replace_hours(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
     """``existing`` with its ``touched`` hours replaced by what ``recomputed`` holds for them; one without logs goes."""
     hours = touched.select(F.col("hour").alias("_hour"))
     kept = existing.join(hours, F.col("hour").eqNullSafe(F.col("_hour")), "left_anti")
-    return kept.select(*ROLLUP_COLUMNS).unionByName(recomputed.select(*ROLLUP_COLUMNS))
+    return kept.unionByName(recomputed.select(*existing.columns))
 
 
 def daily_model_usage(logs: DataFrame, prices: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.numbers import mean_half_up, percent_2dp
 from callscope.functions.times import utc_hour
 from callscope.operators import analytics as A
+from callscope.operators import incidents
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import read_written, write_table
 from callscope.sources.tables import read_table
@@ -243,3 +244,9 @@ def peak_parallel_calls(spark: SparkSession, root: str) -> DataFrame:
     """The most calls that each provider served at one moment of each day."""
     configure(spark)
     return A.peak_parallel_calls(read_table(spark, root, "inference_logs", ["provider", "requested_at", "responded_at"]))
+
+
+def provider_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Times when a provider failed more often than it usually does, with the calls and conversations hit."""
+    configure(spark)
+    return incidents.provider_incidents(_logs(spark, root, ["provider", "requested_at", "id", "conversation_id", "status"]))

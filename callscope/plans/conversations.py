@@ -158,3 +158,10 @@ def apply_thread_actions(spark: SparkSession, root: str, out: str | None = None)
     results = outcomes.select("action_id", "conversation_id", "action", "outcome")
     write_table(results, f"{out}/thread_action_results")
     return read_written(spark, f"{out}/thread_action_results", results)
+
+
+def chat_sittings(spark: SparkSession, root: str) -> DataFrame:
+    """Each conversation's sittings: when it was used without a break of more than 30 minutes, and how much."""
+    configure(spark)
+    return C.chat_sittings(read_table(spark, root, "chat_messages", ["conversation_id", "created_at"]),
+                           read_table(spark, root, "inference_logs", ["conversation_id", "requested_at", "status", "total_tokens"]))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.times import utc_date, utc_hour
 from callscope.operators import maintenance as M
+from callscope.operators import percentiles
 from callscope.operators.joins import bounded_broadcast
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, plus_columns, read_latest, read_written, versions, write_version
@@ -19,6 +21,7 @@ ROLLUP_SCHEMA = (
     "hour timestamp, calls bigint, success_calls bigint, success_latency_sum bigint, success_latency_n bigint, "
     "error_calls bigint, input_tokens bigint, output_tokens bigint, total_tokens bigint"
 )
+SUMMARY_SCHEMA = "hour timestamp, provider string, latency_ms int, calls bigint"
 ARCHIVE_DAYS = 90
 
 
@@ -62,16 +65,18 @@ def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     return M.orphan_audit(read_table(spark, root, "chat_threads", ["id"]), tables)
 
 
-def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new_logs: DataFrame | None = None) -> str:
-    """Bring the rollup table at ``table`` up to date and return the new version's path.
+def refresh_hourly(
+    spark: SparkSession, logs: DataFrame, table: str, new_logs: DataFrame | None, summarise: Callable[[DataFrame], DataFrame], schema: str
+) -> str:
+    """Bring a table of hourly rows, made of logs by ``summarise``, up to date and return the new version's path.
 
     With no earlier version every hour is computed.  Otherwise only the hours
     that ``new_logs`` touch are recomputed from ``logs`` (the table as it
     stands now) and merged into the previous version.
     """
     if not versions(spark, table) or new_logs is None:
-        return write_version(M.hourly_rollups(logs), table)
-    existing = read_latest(spark, table, ROLLUP_SCHEMA)
+        return write_version(summarise(logs), table)
+    existing = read_latest(spark, table, schema)
     at = F.col("requested_at")
     touched = materialize(new_logs.select(utc_hour(at).alias("hour")).distinct())
     first, last = touched.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
@@ -81,27 +86,49 @@ def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new
         near |= (at >= F.timestamp_seconds(F.lit(first).cast("long"))) & (at < F.timestamp_seconds(F.lit(last).cast("long") + 3600))
     hours = bounded_broadcast(touched)
     scoped = logs.where(near).join(hours, utc_hour(at).eqNullSafe(F.col("hour")), "left_semi")
-    return write_version(M.merge_rollups(existing, M.hourly_rollups(scoped), hours), table)
+    return write_version(M.replace_hours(existing, summarise(scoped), hours), table)
 
 
-def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bring the hourly rollup table under ``out`` up to date with the call log table and return it.
+def refresh_hourly_rollups(spark: SparkSession, logs: DataFrame, table: str, new_logs: DataFrame | None = None) -> str:
+    """Bring the rollup table at ``table`` up to date with ``logs``, of which ``new_logs`` came since."""
+    return refresh_hourly(spark, logs, table, new_logs, M.hourly_rollups, ROLLUP_SCHEMA)
+
 
-    The first run computes every hour.  Each run notes which files held logs of which hours, so the next
-    one recomputes only the hours of files that have come, changed or gone since, however old their logs are.
+def _keep_hourly(spark: SparkSession, root: str, table: str, columns: list[str], refresh: Callable[..., str]) -> str:
+    """``refresh`` the hourly table at ``table`` with the call log table and return its new version's path.
+
+    Each run notes which files held logs of which hours, so the next one recomputes only the hours of
+    files that have come, changed or gone since, however old their logs are.
     """
-    configure(spark)
-    out = out or scratch_path(spark, "hourly_rollups")
-    logs = read_table(spark, root, "inference_logs", ["requested_at", "status", "latency_ms", "input_tokens",
-                                                      "output_tokens", "total_tokens", "_metadata"])
+    logs = read_table(spark, root, "inference_logs", [*columns, "_metadata"])
     file = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
     held = materialize(logs.select(*file, utc_hour(F.col("requested_at")).alias("requested_at")).distinct())
-    noted = read_latest(spark, f"{out}/hourly_rollups_files")
+    noted = read_latest(spark, f"{table}_files")
     # What only one of the two lists holds has come or gone.
     changed = None if noted is None else held.union(noted).groupBy(*held.columns).count().where("count = 1")
-    path = refresh_hourly_rollups(spark, logs, f"{out}/hourly_rollups", changed)
-    write_version(held, f"{out}/hourly_rollups_files")
-    return read_written(spark, path, ROLLUP_SCHEMA)
+    path = refresh(spark, logs, table, changed)
+    write_version(held, f"{table}_files")
+    return path
+
+
+def hourly_rollups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the hourly rollup table under ``out`` up to date with the call log table and return it."""
+    configure(spark)
+    table = f"{out or scratch_path(spark, 'hourly_rollups')}/hourly_rollups"
+    columns = ["requested_at", "status", "latency_ms", "input_tokens", "output_tokens", "total_tokens"]
+    return read_written(spark, _keep_hourly(spark, root, table, columns, refresh_hourly_rollups), ROLLUP_SCHEMA)
+
+
+def latency_percentiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Latency percentiles per provider and hour, day and month, from summaries kept under ``out``."""
+    configure(spark)
+    table = f"{out or scratch_path(spark, 'latency_percentiles')}/latency_summaries"
+
+    def refresh(spark: SparkSession, logs: DataFrame, table: str, changed: DataFrame | None) -> str:
+        return refresh_hourly(spark, logs, table, changed, percentiles.latency_summaries, SUMMARY_SCHEMA)
+
+    path = _keep_hourly(spark, root, table, ["requested_at", "provider", "status", "latency_ms"], refresh)
+    return percentiles.latency_percentiles(read_written(spark, path, SUMMARY_SCHEMA))
 
 
 def daily_model_usage(spark: SparkSession, root: str) -> DataFrame:
