@@ -83,11 +83,13 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total / max(n, 1) + self.bias, -500, 500))))
 
 
-def _sample(labelled: DataFrame, per_class: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """About ``per_class`` texts of each class by the hash of their id: class, buckets and shares."""
-    sizes = dict(map(tuple, labelled.groupBy("label").count().collect()))
+def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of about ``per_class`` labels of each class by the hash of their id: class, buckets and shares."""
+    sizes = dict(map(tuple, labels.groupBy("label").count().collect()))
     share = F.when(F.col("label") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
+    # The sample's size is set by ``per_class``, so that no text is shuffled for it.
+    chosen = docs.join(F.broadcast(sample), "doc_id")
 
     def convert(batch: pa.RecordBatch) -> dict:
         counted = [np.unique(np.concatenate([subwords(p) for p in pieces(t)]), return_counts=True) for t in batch.column(1).to_pylist()]
@@ -132,12 +134,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS) -> Model:
     """A model fitted on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) calls 0 or 1.
 
-    It learns from about ``per_class`` whole texts of each class. Null texts and labels teach nothing;
+    It learns from the whole texts of about ``per_class`` labels of each class. Null texts and labels teach nothing;
     without texts of both classes every score is one half.
     """
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    texts = docs.select("doc_id", "text").where("text is not null").join(marked, "doc_id")
-    rows = _sample(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label"), per_class)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    rows = _sample(texts, marked, per_class)
     if len({label for label, *_ in rows}) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 0.0)
     return fit(rows)
