@@ -5,7 +5,7 @@ So a first pass only finds out which phrases may be frequent. Every task sums th
 hash and the tasks' summaries are merged per hash partition as Misra and Gries do: a partition keeps
 more counters than its phrases divided by the threshold, takes the greatest count beyond them off each
 one and drops those that reach zero. No phrase loses as much as the threshold, so every frequent one
-survives. A second pass counts the survivors exactly.
+survives; a phrase whose counter and loss together stay below the threshold is none. A second pass counts the survivors exactly.
 """
 
 from __future__ import annotations
@@ -76,17 +76,20 @@ def place(hashes: np.ndarray, partitions: int) -> np.ndarray:
 
 
 def merge_summaries(keys: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """One summary of all counters: no key whose counts add up to ``least`` is missing from it.
+    """One summary of all counters, without the keys whose counts cannot add up to ``least``.
 
-    It has more counters than the sum of all counts divided by ``least``.
+    It has more counters than the sum of all counts divided by ``least``. Each may stand for as much more
+    as was taken off all of them, so a key stays while both together reach ``least``.
     """
     order = np.argsort(keys, kind="stable")
     keys, begin = np.unique(keys[order], return_index=True)
     counts = np.add.reduceat(counts[order].astype(np.int64), begin) if len(begin) else counts
-    capacity = int(counts.sum()) // least + 1
+    capacity, taken = int(counts.sum()) // least + 1, 0
     if len(counts) > capacity:
-        counts = counts - np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    return keys[counts > 0], counts[counts > 0]
+        taken = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
+    left = counts - taken
+    kept = (left > 0) & (left + taken >= least)
+    return keys[kept], left[kept]
 
 
 def _frequent_marks(texts: DataFrame, longest: int, least: int, partitions: int, bits: int) -> np.ndarray:

@@ -63,7 +63,7 @@ def test_no_frequent_key_is_lost_in_a_merge():
     keys = np.concatenate([draw.integers(0, 5000, 20_000), np.repeat(np.arange(20), 10)]).astype(np.uint32)
     kept, _ = collocations.merge_summaries(keys, np.ones(len(keys), np.uint32), 10)
     frequent = {k for k, n in Counter(keys.tolist()).items() if n >= 10}
-    assert frequent <= set(kept.tolist()) and len(kept) <= len(keys) // 10 + 1
+    assert frequent == set(kept.tolist())
 
 
 def test_empty_table(spark):
