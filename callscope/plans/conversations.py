@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.times import utc_date
 from callscope.operators import conversations as C
+from callscope.operators import imports
 from callscope.operators.responses import assemble_responses
-from callscope.session import configure, materialize, scratch_path
 from callscope.plans.ingest import not_stored
+from callscope.schemas import PROVIDERS
+from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import read_written, write_table, write_version, write_versions
-from callscope.sources.tables import append_rows, content_id, read_continued, read_table
+from callscope.sources.tables import append_rows, content_id, read_continued, read_table, table_path
 
 
 def _threads(spark: SparkSession, root: str) -> DataFrame:
@@ -165,3 +169,26 @@ def chat_sittings(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return C.chat_sittings(read_table(spark, root, "chat_messages", ["conversation_id", "created_at"]),
                            read_table(spark, root, "inference_logs", ["conversation_id", "requested_at", "status", "total_tokens"]))
+
+
+def import_conversations(
+    spark: SparkSession, root: str, out: str | None = None, provider: str = "OPENAI", imported_at: dt.datetime | None = None
+) -> DataFrame:
+    """Move the chats of ``<root>/conversations.parquet`` (conv_id, turn, role, text) into the thread and message tables.
+
+    Threads get ``provider`` and its default model. Rows that cannot be messages go to ``<out>/rejected_messages``
+    with the reason. What was imported before is not stored again. Returns one row per conv_id.
+    """
+    if provider not in PROVIDERS:
+        raise ValueError(f"provider must be one of {', '.join(PROVIDERS)}")
+    configure(spark)
+    out, at = out or scratch_path(spark, "import_conversations"), imported_at or dt.datetime.now(dt.timezone.utc)
+    judged = imports.judged_rows(spark.read.parquet(table_path(root, "conversations")))
+    found = materialize(imports.imported_conversations(judged))
+    # Threads first, so that no message is ever without its conversation.
+    store_new(spark, root, out, "chat_threads", imports.imported_threads(found, provider, at))
+    store_new(spark, root, out, "chat_messages", imports.imported_messages(found, at))
+    write_version(judged.where("reason is not null"), f"{out}/rejected_messages")
+    return found.select("conv_id", "title", F.transform(
+        "messages", lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"), m["content_preview"].alias("content_preview"))
+    ).alias("messages"), "rejected")
