@@ -75,6 +75,19 @@ def text_piece() -> Column:
             .when((F.col("provider") == "OPENAI") & (content != ""), content))
 
 
+def reply_texts(chunks: DataFrame) -> DataFrame:
+    """When text of replies came: (request_id, received_at, whole_seq, has_text).
+
+    GEMINI replies come whole: each of their bodies gives a row with its seq in ``whole_seq``, and only the last
+    counts. Other events give a row if they carry a piece of text.
+    """
+    whole = F.col("provider") == "GEMINI"
+    text = F.when(whole, _get("v", "$.candidates[0].content.parts[0].text", "string")).otherwise(text_piece())
+    events = provider_events(chunks).where(F.col("v").isNotNull()).select(
+        "request_id", "received_at", F.when(whole, F.col("seq")).alias("whole_seq"), F.coalesce(text != "", F.lit(False)).alias("has_text"))
+    return events.where(F.col("has_text") | F.col("whole_seq").isNotNull())
+
+
 def reply_speed(chunks: DataFrame, turns: DataFrame) -> DataFrame:
     """Waiting times of streamed replies per provider and UTC day: median and 95th percentile, never interpolated.
 

@@ -30,6 +30,11 @@ def utf16_length(s: Column) -> Column:
     return (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("long")
 
 
+def fits_turn(message: Column) -> Column:
+    """Whether a chat turn may have this message: 1 to ``MAX_TURN_UTF16`` units, white space alone included."""
+    return utf16_length(message).between(1, MAX_TURN_UTF16)
+
+
 def select_by_keys(threads: DataFrame, keys: DataFrame, key: str = "conversation_id") -> DataFrame:
     """Thread rows whose id equals a requested key; unknown keys give nothing, repeats give one row."""
     wanted = keys.select(F.col(key).alias("_key"))
@@ -123,9 +128,8 @@ def admit_chat_turns(turns: DataFrame, threads: DataFrame) -> DataFrame:
     t = first_turns(turns)
     th = threads.select(F.col("id").alias("_tid"), F.col("status").alias("_tstatus"))
     joined = t.join(th, t.conversation_id == th._tid, "left")
-    n = utf16_length(F.col("message"))
     outcome = (
-        F.when((n < 1) | (n > MAX_TURN_UTF16), F.lit("invalid"))
+        F.when(~fits_turn(F.col("message")), F.lit("invalid"))
         .when(F.col("_tid").isNull(), F.lit("not_found"))
         .when(F.col("_tstatus") == F.lit("CANCELLED"), F.lit("cancelled"))
         .otherwise(F.lit("accepted"))

@@ -11,18 +11,18 @@ DATA_PREFIX = "data: "
 
 
 def chat_events(frames: DataFrame) -> DataFrame:
-    """Parse event lines into (request_id, seq, type, content, assistant_message_id).
+    """``frames`` with each event line parsed into type, content and assistant_message_id.
 
     A line counts only if it starts with exactly ``data: `` and the rest is a
     JSON object; other lines (keep-alive comments, cut-off JSON) keep their
     row with NULL event fields, so every request still yields a row.
     """
     body = F.when(F.startswith(F.col("line"), F.lit(DATA_PREFIX)), F.substring(F.col("line"), len(DATA_PREFIX) + 1, 1 << 30))
-    parsed = frames.select("request_id", "seq", J.parse_strict(body).alias("v"))
+    others = [c for c in frames.columns if c != "line"]
+    parsed = frames.select(*others, J.parse_strict(body).alias("v"))
     parsed = parsed.withColumn("v", F.when(J.is_object(F.col("v")), F.col("v")))
     return parsed.select(
-        "request_id",
-        "seq",
+        *others,
         J.member_string(F.col("v"), "type").alias("type"),
         J.member_string(F.col("v"), "content").alias("content"),
         J.member_string(F.col("v"), "assistantMessageId").alias("assistant_message_id"),
@@ -37,7 +37,11 @@ def assemble_responses(frames: DataFrame) -> DataFrame:
     separate de-duplication shuffle is needed, and the grouping keeps one
     response per row.
     """
-    ev = chat_events(frames)
+    return assemble_events(chat_events(frames))
+
+
+def assemble_events(ev: DataFrame) -> DataFrame:
+    """``assemble_responses`` for lines that ``chat_events`` has parsed."""
     terminal = F.col("type").isin("done", "error")
     agg = ev.groupBy("request_id").agg(
         F.min(F.when(terminal, F.struct("seq", "type", "assistant_message_id"))).alias("end"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.session import configure, scratch_path
+from callscope.sources.sinks import path_exists
 from callscope.sources.tables import read_stream
 
 
@@ -26,3 +27,12 @@ def finish(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def read_state(spark: SparkSession, checkpoint: str, variable: str, schema: str) -> DataFrame:
+    """What a stopped query holds in a state variable: the key, then the variable's fields, named by ``schema``."""
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
+        return spark.createDataFrame([], schema)
+    state = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", variable).load()
+    value = "list_element" if "list_element" in state.columns else "value"
+    return state.select("key.*", f"{value}.*").to(spark.createDataFrame([], schema).schema)

@@ -1,104 +1,106 @@
 """Assemble assistant replies from chat event lines arriving as a stream.
 
-Lines come roughly in the order they were received; those of one request may
-be spread over micro-batches and stand out of sequence.  Each micro-batch adds
-its lines to those still pending from earlier ones (a state table versioned by
-batch id) and emits every request that has ended: its terminal event and all
-lower sequence numbers are there, or it timed out.  A request times out when
-its lines pause for more than ``TIMEOUT_SECONDS`` of receive time; later lines
-are ignored.  Emitted request ids are remembered, so no request is emitted
-twice, and neither micro-batches nor restarts change a result.
+Lines come roughly in the order they were received; those of one request may be spread over
+micro-batches and stand out of sequence.  Each request has a state of its own that holds its events
+until it ends: its terminal event and all lower sequence numbers are there, or it timed out.  A request
+times out when its lines pause for more than ``TIMEOUT_SECONDS`` of receive time; a timer notices that
+when no more lines come.  Then its events are passed on and only a mark stays, by which later lines are
+ignored.  A micro-batch so touches the requests that it has lines or due timers for and no others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from callscope.operators.responses import assemble_responses, chat_events
-from callscope.session import materialize
-from callscope.sources.sinks import overwrite_partitions, partition_values, path_exists, read_written
-from callscope.sources.tables import spread
-from callscope.streaming.common import finish, prepare, source
+from callscope.operators.responses import assemble_events, chat_events
+from callscope.sources.sinks import overwrite_partitions, read_written
+from callscope.streaming.common import finish, prepare, read_state, source
 
 TIMEOUT_SECONDS = 300
 # A line may be read this much later than one received after it.  Open requests wait this long
 # beyond their timeout, which delays them but changes no result.
 DISORDER_SECONDS = 60
-FRAME_SCHEMA = "request_id string, seq int, received_at timestamp, line string"
+EVENT = "seq int, at bigint, type string, content string, assistant_message_id string"
 RESPONSE_COLUMNS = ["request_id", "outcome", "content", "assistant_message_id"]
 RESPONSE_SCHEMA = "request_id string, outcome string, content string, assistant_message_id string, batch bigint"
-# Most distinct request ids of one micro-batch broadcast to filter the emitted ids.
-INCOMING_KEYS_MAX = 1_000_000
-
-
-def with_timeouts(frames: DataFrame) -> DataFrame:
-    """``frames`` with ``ignored``: whether a line came after its request had timed out."""
-    by_time = Window.partitionBy("request_id").orderBy("received_at", "seq", "line")
-    at = F.unix_micros("received_at")
-    pause = F.coalesce(at - F.lag(at).over(by_time) > TIMEOUT_SECONDS * 1_000_000, F.lit(False))
-    return frames.withColumn("_pause", pause.cast("int")).withColumn("ignored", F.sum("_pause").over(by_time) > 0).drop("_pause")
-
-
-def _pending(spark: SparkSession, out: str, before: int) -> DataFrame:
-    """Lines still pending after the micro-batch ahead of ``before``."""
-    return read_written(spark, f"{out}/pending/batch={before - 1}", spark.createDataFrame([], FRAME_SCHEMA))
 
 
-def _emitted_ids(spark: SparkSession, out: str, before: int) -> DataFrame:
-    emitted = read_written(spark, f"{out}/responses", spark.createDataFrame([], RESPONSE_SCHEMA))
-    return emitted.where(F.col("batch") < before).select("request_id")
-
-
-def _ended(lines: DataFrame, clock: Column) -> DataFrame:
-    """Ids of the requests whose result no later line can change."""
-    events = chat_events(lines.where(~F.col("ignored"))).where(F.col("type").isin("done", "error"))
-    ends = events.groupBy("request_id").agg(F.min("seq").alias("end"))
-    state = lines.join(ends, "request_id", "left").groupBy("request_id").agg(
-        F.max("ignored").alias("timed_out"), F.max("received_at").alias("last"), F.max("end").alias("end"),
-        F.count_distinct(F.when(~F.col("ignored") & (F.col("seq") < F.col("end")), F.col("seq"))).alias("lower"),
-    )
-    silent = F.unix_micros(clock) - F.unix_micros("last") > (TIMEOUT_SECONDS + DISORDER_SECONDS) * 1_000_000
-    return state.where(F.col("timed_out") | silent | F.coalesce(F.col("lower") == F.col("end"), F.lit(False))).select("request_id")
-
-
-def assemble_step(spark: SparkSession, frames: DataFrame, out: str, batch_id: int) -> None:
-    """Merge one micro-batch of lines into the pending state and emit the requests that have ended."""
-    frames = spread(frames.select("request_id", "seq", "received_at", "line"))
-    emitted, incoming = _emitted_ids(spark, out, batch_id), frames.select("request_id").distinct()
-    if incoming.count() <= INCOMING_KEYS_MAX:
-        # Few requests in this micro-batch: filter the emitted ids during their scan, no shuffle of them.
-        emitted = emitted.join(F.broadcast(incoming), "request_id", "left_semi")
-    merged = _pending(spark, out, batch_id).union(frames.join(emitted, "request_id", "left_anti")).distinct()
-    lines = materialize(with_timeouts(merged))
-    clock = F.lit(frames.agg(F.max("received_at")).first()[0]).cast("timestamp")
-    ended = materialize(_ended(lines, clock))
-    replies = assemble_responses(lines.where(~F.col("ignored")).join(ended, "request_id", "left_semi"))
-    overwrite_partitions(replies.withColumn("batch", F.lit(batch_id).cast("long")), f"{out}/responses", ["batch"])
-    lines.drop("ignored").join(ended, "request_id", "left_anti").write.mode("overwrite").parquet(f"{out}/pending/batch={batch_id}")
+def until_ended(timeout_seconds: int = TIMEOUT_SECONDS) -> StatefulProcessor:
+    """Holds the events of each request and passes them on, without those after a timeout, when it has ended."""
+    # The class is nested so that it ships whole to Python workers, which then need nothing from this package.
+    timeout, event = timeout_seconds * 1_000_000, EVENT
+
+    class UntilEnded(StatefulProcessor):
+        def init(self, handle: Any) -> None:
+            self.handle = handle
+            self.events = handle.getListState("events", event)
+            self.ended = handle.getValueState("ended", "ended boolean")
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+            new = [(r.seq, r.at, r.type, r.content, r.assistant_message_id) for r in rows]
+            if self.ended.exists():
+                return
+            events = sorted([*self.events.get(), *new], key=lambda e: e[1])
+            pause = next((i for i in range(1, len(events)) if events[i][1] - events[i - 1][1] > timeout), None)
+            heeded = events[:pause]
+            end = min((e[0] for e in heeded if e[2] in ("done", "error")), default=None)
+            if pause is not None or end is not None and len({e[0] for e in heeded if e[0] < end}) == end:
+                yield from self.pass_on(key, heeded)
+                return
+            self.events.appendList(new)
+            self.forget_timers()
+            # The first whole millisecond that lies more than the timeout after the last line.
+            self.handle.registerTimer((events[-1][1] + timeout) // 1000 + 1)
+
+        def handleExpiredTimer(self, key: tuple, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+            if not self.ended.exists():
+                yield from self.pass_on(key, list(self.events.get()))
+
+        def pass_on(self, key: tuple, events: list[tuple]) -> Iterator[Row]:
+            self.events.clear()
+            self.ended.update((True,))
+            self.forget_timers()
+            for seq, at, kind, content, message_id in events:
+                yield Row(request_id=key[0], seq=seq, at=at, type=kind, content=content, assistant_message_id=message_id)
+
+        def forget_timers(self) -> None:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+
+        def close(self) -> None:
+            pass
+
+    return UntilEnded()
 
 
 def start_stream_assemble(
     spark: SparkSession, root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    frames = source(spark, root, "timed_frames", max_files_per_trigger)
+    events = chat_events(frames.withWatermark("received_at", f"{DISORDER_SECONDS} seconds"))
+    events = events.withColumn("at", F.unix_micros("received_at")).drop("received_at")
+    ended = events.groupBy("request_id").transformWithState(until_ended(), f"request_id string, {EVENT}", "Append", "EventTime")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        assemble_step(batch.sparkSession, batch, out, batch_id)
+        replies = assemble_events(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        overwrite_partitions(replies, f"{out}/responses", ["batch"])
 
-    writer = source(spark, root, "timed_frames", max_files_per_trigger).writeStream.foreachBatch(process)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = ended.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
     return writer.start()
 
 
-def all_responses(spark: SparkSession, out: str) -> DataFrame:
-    """Every emitted reply, and the pending requests as if their input had ended; nothing is written."""
+def all_responses(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """Every emitted reply, and the open requests as if their input had ended; nothing is written."""
     emitted = read_written(spark, f"{out}/responses", spark.createDataFrame([], RESPONSE_SCHEMA)).select(*RESPONSE_COLUMNS)
-    if not path_exists(spark, f"{out}/pending"):
-        return emitted
-    pending = _pending(spark, out, max(partition_values(spark, f"{out}/pending", "batch")) + 1)
-    return emitted.union(assemble_responses(with_timeouts(pending).where(~F.col("ignored"))).select(*RESPONSE_COLUMNS))
+    held = read_state(spark, checkpoint, "events", f"request_id string, {EVENT}")
+    return emitted.union(assemble_events(held).select(*RESPONSE_COLUMNS))
 
 
 def stream_assemble_responses(spark: SparkSession, root: str, out: str | None = None,
@@ -106,4 +108,4 @@ def stream_assemble_responses(spark: SparkSession, root: str, out: str | None =
     """Assemble every available line as a stream; return all replies, those still open at its end included."""
     out, checkpoint = prepare(spark, "stream_assemble_responses", out)
     finish(start_stream_assemble(spark, root, out, checkpoint, max_files_per_trigger))
-    return all_responses(spark, out)
+    return all_responses(spark, out, checkpoint)
