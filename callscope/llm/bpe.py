@@ -11,10 +11,12 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 from callscope.llm.common import map_batches
@@ -38,9 +40,34 @@ MEMO_PAIRS = 1_000_000
 _split_any, _split_common, _uncommon = regex.compile(SPLIT_PATTERN).findall, re.compile(COMMON_PATTERN).findall, re.compile(UNCOMMON).search
 
 
+# A character that is no letter, digit or white space in any version of Unicode.
+NO_LETTER = "\ue000"
+
+
+@lru_cache(1)
+def _newer_letters() -> regex.Pattern:
+    """Letters and digits of a newer Unicode version than tiktoken knows, which are other characters to it."""
+    named = r"[\p{L}\p{N}]"
+    here = regex.findall(named, "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    there = tiktoken.Encoding("bytes", pat_str=named, mergeable_ranks=single_bytes, special_tokens={}).encode_ordinary("".join(here))
+    newer = set(here) - set(bytes(there).decode())
+    return regex.compile(f"[{''.join(sorted(newer))}]" if newer else "(?!)")
+
+
+def as_known(text: str) -> str:
+    """``text``, of equal length, with each letter and digit that tiktoken does not know as such replaced."""
+    return _newer_letters().sub(NO_LETTER, text)
+
+
 def split(text: str) -> list[str]:
     """The matches of the split pattern, which cover the whole text."""
-    return _split_any(text) if _uncommon(text) else _split_common(text)
+    if not _uncommon(text):
+        return _split_common(text)
+    known = as_known(text)
+    if known == text:
+        return _split_any(text)
+    return [text[i:j] for i, j in pairwise(accumulate(map(len, _split_any(known)), initial=0))]
 
 
 class PrefixEncoder:
@@ -160,11 +187,11 @@ class EditableText:
             keep += 1
         old = {s + shift: i for i, s in enumerate(self.starts) if s >= end}
         starts, last, tail = self.starts[:keep], self.last[:keep], None
-        for match in self.pattern.finditer(new, self.starts[keep] if keep < len(ends) else (ends[-1] if ends else 0)):
+        for match in self.pattern.finditer(as_known(new), self.starts[keep] if keep < len(ends) else (ends[-1] if ends else 0)):
             if match.start() in old and match.start() >= start + len(text):
                 tail = old[match.start()]
                 break
-            data = match.group().encode()
+            data = new[match.start() : match.end()].encode()
             known = self.last[len(starts)] if len(starts) == keep < len(self.last) else []
             before = b"".join(self.encoder.tokens[t] for t in self.encoder.read_back(known))
             same = next((i for i, (a, b) in enumerate(zip(before, data)) if a != b), min(len(before), len(data)))

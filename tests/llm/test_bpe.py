@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from callscope.llm import bpe
@@ -26,10 +27,20 @@ def library(encoder):
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
 
 
-def test_both_splitters_agree():
+def test_texts_are_split_as_the_library_does(encoder, library):
+    memo = bpe._Memo(encoder)
     for low in range(1, 0x3000):
-        text = f"a{chr(low)}a 1{chr(low)}1 {chr(low)}?{chr(low)}" if not 0xD800 <= low < 0xE000 else ""
-        assert bpe.split(text) == bpe._split_any(text)
+        text = f"a{chr(low)}a 1{chr(low)}1 {chr(low)}?{chr(low)}"
+        packed = b"".join(map(memo.__getitem__, bpe.split(text)))
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text), hex(low)
+
+
+def test_every_character_is_of_the_class_that_the_library_gives_it():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    known = bpe.as_known(every)
+    for named in (r"\p{L}", r"\p{N}", r"\s"):
+        there = tiktoken.Encoding("test", pat_str=named, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        assert "".join(every[m.start()] for m in regex.finditer(named, known)) == bytes(there.encode_ordinary(every)).decode()
 
 
 def test_rows(spark, library):
@@ -50,7 +61,7 @@ def test_edits_equal_encoding_anew(encoder, library):
     for _ in range(1500):
         start = rng.randint(0, len(text))
         end = min(len(text), start + rng.choice([0, 0, 1, 4]))
-        new = "".join(rng.choice("ab 're\n12é!  ll") for _ in range(rng.randint(0, 6)))
+        new = "".join(rng.choice("ab 're\n12é!  ll\u088f") for _ in range(rng.randint(0, 6)))
         if rng.random() < 0.3:
             kept.append(new)
             text += new
