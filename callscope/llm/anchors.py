@@ -181,6 +181,24 @@ def _cut(docs: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame:
     return joined.mapInArrow(run, "key long, doc_id long, place long, content binary")
 
 
+def _sort_out(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which parts of a shard are repeated as a whole, and which share an anchor with others that differ, as masks.
+
+    A part without content, or with that of a smaller document, is repeated. One that is then alone
+    with its anchor's gram holds no repeated window. Only the rest has to be searched.
+    """
+    key, doc_id = table["key"].to_numpy(), table["doc_id"].to_numpy()
+    content = table["content"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    order = np.lexsort((doc_id, content))
+    _, first, copies = np.unique(content[order], return_index=True, return_counts=True)
+    repeated = content < 0
+    repeated[order] |= doc_id[order] > np.repeat(doc_id[order][first], copies)
+    searched = ~repeated
+    _, group, parts = np.unique(key[searched], return_inverse=True, return_counts=True)
+    searched[searched] = parts[group] > 1
+    return repeated, searched
+
+
 def repeated_runs(docs: DataFrame, windows: Windows, shard_units: int,
                   search: Callable[[pa.Table, Windows], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """The repeated windows of ``docs`` (``doc_id``, binary ``text``), as runs of starts: ``doc_id``, ``low``, ``high``.
@@ -196,11 +214,12 @@ def repeated_runs(docs: DataFrame, windows: Windows, shard_units: int,
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None:
             return
-        repeats = table.filter(pa.compute.is_null(table["content"]))
+        repeated, searched = _sort_out(table)
+        repeats = table.filter(repeated)
         _, low, high = unpack(repeats["place"].to_numpy())
         yield pa.RecordBatch.from_pydict({"doc_id": repeats["doc_id"].to_numpy(), "low": low, "high": high})
-        table = table.filter(pa.compute.is_valid(table["content"])).combine_chunks()
-        if table.num_rows > 1:
+        table = table.filter(searched).combine_chunks()
+        if table.num_rows:
             number, low, high = search(table, windows)
             ids = table["doc_id"].to_numpy()[number]
             yield pa.RecordBatch.from_pydict({"doc_id": ids, "low": low, "high": high})

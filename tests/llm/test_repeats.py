@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from callscope.llm import substring_dedup, suffix_dedup
-from callscope.llm.anchors import Windows, _pack, covered
+from callscope.llm.anchors import Windows, _pack, covered, repeated_runs
 from callscope.llm.common import read
 
 
@@ -84,3 +84,16 @@ def test_one_shard(search, words):
     number, low, high = search(table, windows)
     assert (number.tolist(), low.tolist(), high.tolist()) == ([1], [3], [8])
     assert covered(low, high, 8, 16).sum() == 12
+
+
+def test_copies_need_no_search(spark):
+    """Every passage here is a whole copy of one in the first text, which settles it."""
+
+    def search(table, windows):
+        raise AssertionError(f"{table.num_rows} parts searched")
+
+    passage = " ".join(f"w{i}" for i in range(300)).encode()
+    docs = spark.createDataFrame([(i, bytearray(passage)) for i in range(1, 5)], "doc_id long, text binary")
+    runs = repeated_runs(docs, Windows(50, 8, words=True), 500_000, search).collect()
+    starts = sorted((r.doc_id, start) for r in runs for start in range(r.low, r.high))
+    assert starts == [(i, start) for i in range(2, 5) for start in range(251)]
