pii_leak_audit: match the redaction rules only against texts that can hold a match

Symptom: pii_leak_audit spent nearly all its time in regular expressions, 979 JVM CPU seconds per input GB, although few texts hold personal data.
Evidence: a flight recording showed every rule, with its look-arounds, tried at every character of every text; over 0.06 GB the two scan stages took 57 s of task time.
Fix: a digit, an '@' or a word of 32 characters is looked for first, and only texts that hold it are matched against the rules that need it; redaction leaves texts without a match as they are instead of rewriting them once per rule.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 46 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4802 -> 578 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 99 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 888 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
 # One optional separator between phone number groups.
 SEPARATOR = rf"[.{WHITE_SPACE}-]?"
-# Word boundary over ASCII word characters only (a letter such as 'é' is not one).
-_WORD = "[A-Za-z0-9_]"
+# Word boundary over ASCII word characters only (a letter such as 'é' is not one; Java's \w holds just these).
+_WORD = r"\w"
 BOUNDARY = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 
 # The six server rules, in the order they are applied: (tag, pattern).
@@ -27,7 +27,7 @@ PHONE = ("[PHONE]", rf"(?:\+?1{SEPARATOR})?\(?[0-9]{{3}}\)?{SEPARATOR}[0-9]{{3}}
 CARD = ("[CARD]", rf"{BOUNDARY}(?:[0-9][ -]?){{13,16}}{BOUNDARY}")
 SSN = ("[SSN]", rf"{BOUNDARY}[0-9]{{3}}-?[0-9]{{2}}-?[0-9]{{4}}{BOUNDARY}")
 IP = ("[IP]", rf"{BOUNDARY}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{BOUNDARY}")
-TOKEN = ("[TOKEN]", rf"{BOUNDARY}(?:sk-|pk-|Bearer[{WHITE_SPACE}]+)?[A-Za-z0-9_-]{{32,}}{BOUNDARY}")
+TOKEN = ("[TOKEN]", rf"{BOUNDARY}(?:sk-|pk-|Bearer[{WHITE_SPACE}]+)?[\w-]{{32,}}{BOUNDARY}")
 
 PROFILES = {
     # Server-side rules applied at ingest and to chat previews.
@@ -36,12 +36,17 @@ PROFILES = {
     "client": (EMAIL, PHONE, SSN),
 }
 
+# All rules but EMAIL and TOKEN find numbers. Tried only where one can begin, they pass over other characters at once.
+NUMBER_START = "(?=[0-9+(])"
+
 PREVIEW_LENGTH = 200
 ELLIPSIS = "…"
 
 
 def _apply(text: Column, rule: tuple[str, str]) -> Column:
     tag, pattern = rule
+    if rule not in (EMAIL, TOKEN):
+        pattern = NUMBER_START + pattern
     replaced = F.regexp_replace(text, F.lit(pattern), F.lit(tag))
     if rule is EMAIL:
         # Most texts hold no '@' and need no match.
@@ -50,11 +55,15 @@ def _apply(text: Column, rule: tuple[str, str]) -> Column:
 
 
 def redact(text: Column, profile: str = "server") -> Column:
-    """Apply a profile's rules in order; NULL stays NULL, empty stays empty."""
+    """Apply a profile's rules in order; NULL stays NULL, empty stays empty.
+
+    Most texts hold nothing to redact: one look at them replaces a pass per rule.
+    """
     out = text
     for rule in PROFILES[profile]:
         out = _apply(out, rule)
-    return out
+    # Rewriting also mends texts that are not valid UTF-8.
+    return F.when(F.is_valid_utf8(text) & ~has_pii(text, profile), text).otherwise(out)
 
 
 def has_pii(text: Column, profile: str = "server") -> Column:
@@ -62,15 +71,17 @@ def has_pii(text: Column, profile: str = "server") -> Column:
 
     A tag never matches any rule, and a rule that finds nothing leaves the
     text as it was, so the text changes exactly when some rule matches the
-    original.  Detection therefore needs no rewriting and no ordering: one
-    scan with the rules as alternatives (email, the costly one, only when
-    the text holds an '@').
+    original.  Detection therefore needs no rewriting and no ordering.  What a
+    rule cannot do without (a digit, an '@', a word of 32 characters) is quick
+    to find, and only texts that hold it are matched against the rule itself.
     """
     rules = PROFILES[profile]
-    others = "|".join(f"(?:{pattern})" for _, pattern in rules if _ != EMAIL[0])
-    hit = F.regexp_like(text, F.lit(others))
+    numbers = "|".join(rule[1] for rule in rules if rule not in (EMAIL, TOKEN))
+    hit = F.regexp_like(text, F.lit("[0-9]")) & F.regexp_like(text, F.lit(f"{NUMBER_START}(?:{numbers})"))
     if EMAIL in rules:
         hit = hit | (F.contains(text, F.lit("@")) & F.regexp_like(text, F.lit(EMAIL[1])))
+    if TOKEN in rules:
+        hit = hit | (F.regexp_like(text, F.lit(r"[\w-]{32}")) & F.regexp_like(text, F.lit(TOKEN[1])))
     return hit
 
 
