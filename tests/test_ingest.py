@@ -106,6 +106,30 @@ def test_non_object_entries_and_envelope_sizes(spark):
     assert [(r.pos, r.entry, r.rejected) for r in exploded] == [(None, None, True)]
 
 
+def test_each_entry_is_checked_once(spark, sf001):
+    plan = P.normalize_logs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # The checks of the request id and of the conversation id.
+    assert plan.count(I.UUID_TEXT) == 2
+
+
+def test_odd_but_valid_entries_are_normalized(spark):
+    """Times with few, many and no digits after the point, empty previews, absent counts, and envelopes without entries."""
+    odd = [
+        payload(requestedAt="2024-01-01T10:00:00Z", respondedAt="2024-01-01T10:00:01.5Z"),
+        payload(requestedAt="2024-01-01T10:00:00.07Z", respondedAt="2024-01-01T10:00:00.1239999999Z", inputPreview=""),
+        payload(respondedAt=..., inputTokens=..., latencyMs=2**31, metadata=..., inputPreview=...),
+    ]
+    parsed = I.parse_log_payloads(bodies(spark, [json.dumps({"logs": odd}), '{"logs": []}', '{"logs": null}', '{"logs": [null]}']))
+    entries = I.log_entries(parsed)
+    assert sorted((r.arrival_seq, r.pos, r.valid) for r in entries.collect()) == [(0, 0, True), (0, 1, True), (0, 2, True), (3, 0, False)]
+    rows = I.normalize(entries.where("valid")).orderBy("pos").collect()
+    second = dt.datetime(2024, 1, 1, 10).timestamp()
+    assert [(r.requested_at.timestamp() - second, r.responded_at and r.responded_at.timestamp() - second) for r in rows] == [
+        (0, 1.5), (pytest.approx(0.07, abs=1e-6), pytest.approx(0.123, abs=1e-6)), (0, None)]
+    assert [(r.latency_ms, r.output_tokens, r.total_tokens, r.storable) for r in rows] == [(840, 30, 42, True), (840, 30, 42, True), (None, None, None, False)]
+    assert [(r.input_preview, r.metadata) for r in rows] == [("mail [EMAIL] now", '{"finish":"stop"}'), (None, '{"finish":"stop"}'), (None, None)]
+
+
 def test_normalized_row(spark):
     texts = [json.dumps(payload()), json.dumps(payload(requestId=rid(2), outputTokens=..., inputPreview=""))]
     parsed = I.parse_log_payloads(bodies(spark, texts))
