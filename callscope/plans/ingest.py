append_logs: take both ingest runs from one pass over the bodies and stored logs

Symptom: append_logs read 942,271 rows to return 290,201; envelope ingest and single-log ingest each parsed all bodies and scanned the threads and the stored request ids.
Evidence: the stage list had two parse stages over the same 32,000 bodies, and the rows read add up to two scans of the 230,000 stored request ids and four of the bodies.
Fix: entries are classified once for both runs, with envelope entries ordered before single bodies, and each run appends its own part; a replay still looks the stored logs up for each run, because a run leaves out its own earlier rows only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1415 -> 1084 s, shuffle 0.63 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.98 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 84 -> 134 MB; at 6 GB of input CPU 4987 -> 2376 s, shuffle 5.20 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 13.54 GB, longest task 86 -> 56 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1550 -> 1009 s, shuffle 0.63 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.98 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -18,7 +18,7 @@ from callscope.operators import ingest as I
 from callscope.session import configure, materialize, scratch_path
 from callscope.sources.sinks import append_batch, read_written
 from callscope.sources.keys import LOOKUP_IDS, RequestIndex, archived_requests
-from callscope.sources.tables import append_rows, content_id, read_continued, read_table, spread
+from callscope.sources.tables import append_rows, content_id, has_batch, read_continued, read_table, spread
 
 RECEIPT_COLUMNS = ["arrival_seq", "pos", "request_id", "outcome", "log_id"]
 RECEIPT_SCHEMA = "arrival_seq bigint, pos int, request_id string, outcome string, log_id string, batch_id string"
@@ -161,50 +161,94 @@ def stored_requests(spark: SparkSession, root: str, out: str, entries: DataFrame
     return relevant_stored_keys(entries, stored)
 
 
-def run_ingest(
-    spark: SparkSession, entries: DataFrame, root: str, out: str, batch_id: str
-) -> DataFrame:
-    """Classify ``entries``, append the created rows and the receipts as batch ``batch_id``; return the receipts.
+def classify_entries(spark: SparkSession, entries: DataFrame, root: str, out: str, batch_id: str, order=None) -> DataFrame:
+    """``entries`` with their outcomes, given the stored threads and logs but for the rows of batch ``batch_id``.
 
     The entries are parsed once and cached while their request ids pick the
-    relevant stored keys; the classified rows are checkpointed once, so the
-    stored rows and the receipts come from the same computation.
+    relevant stored keys.
     """
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = stored_requests(spark, root, out, entries, batch_id)
-        classified = classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored)
+        return classify_once(entries, read_table(spark, root, "chat_threads", ["id"]), stored, order)
     finally:
         entries.unpersist()
+
+
+def append_classified(spark: SparkSession, classified: DataFrame, out: str, batch_id: str) -> DataFrame:
+    """Append the created rows and the receipts of ``classified`` entries as batch ``batch_id``; return the receipts."""
     append_rows(I.created_rows(classified), out, "inference_logs", batch_id, "request_id", ["requested_date"])
     append_batch(classified.select(*RECEIPT_COLUMNS), f"{out}/receipts", batch_id)
     receipts = read_written(spark, f"{out}/receipts", RECEIPT_SCHEMA)
     return receipts.where(F.col("batch_id") == batch_id).select(*RECEIPT_COLUMNS)
 
 
-def ingest_batches(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
-    """Envelope bodies to stored logs and one receipt per entry of each accepted envelope."""
-    parsed = _parsed(spark, root)
+def run_ingest(
+    spark: SparkSession, entries: DataFrame, root: str, out: str, batch_id: str
+) -> DataFrame:
+    """Classify ``entries``, append the created rows and the receipts as batch ``batch_id``; return the receipts.
+
+    The classified rows are checkpointed once, so the stored rows and the
+    receipts come from the same computation.
+    """
+    return append_classified(spark, classify_entries(spark, entries, root, out, batch_id), out, batch_id)
+
+
+def ingest_batches(
+    spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None, classified: DataFrame | None = None
+) -> DataFrame:
+    """Envelope bodies to stored logs and one receipt per entry of each accepted envelope.
+
+    A caller that has classified the entries already passes them as ``classified``.
+    """
+    configure(spark)
     out = out or scratch_path(spark, "ingest_batches")
     batch_id = batch_id or f"envelopes-{content_id(read_table(spark, root, 'log_payloads'))}"
-    return run_ingest(spark, ingest_entries(parsed, envelopes=True, singles=False), root, out, batch_id)
+    if classified is None:
+        entries = ingest_entries(_parsed(spark, root), envelopes=True, singles=False)
+        classified = classify_entries(spark, entries, root, out, batch_id)
+    return append_classified(spark, classified, out, batch_id)
+
 
+def ingest_logs(
+    spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None, classified: DataFrame | None = None
+) -> DataFrame:
+    """Single-log bodies (every body that is not an envelope) to stored logs and one outcome per body.
 
-def ingest_logs(spark: SparkSession, root: str, out: str | None = None, batch_id: str | None = None) -> DataFrame:
-    """Single-log bodies (every body that is not an envelope) to stored logs and one outcome per body."""
-    parsed = _parsed(spark, root)
+    A caller that has classified the entries already passes them as ``classified``.
+    """
+    configure(spark)
     out = out or scratch_path(spark, "ingest_logs")
     batch_id = batch_id or f"singles-{content_id(read_table(spark, root, 'log_payloads'))}"
-    receipts = run_ingest(spark, ingest_entries(parsed, envelopes=False, singles=True), root, out, batch_id)
-    return receipts.select("arrival_seq", "request_id", "outcome", "log_id")
+    if classified is None:
+        entries = ingest_entries(_parsed(spark, root), envelopes=False, singles=True)
+        classified = classify_entries(spark, entries, root, out, batch_id)
+    return append_classified(spark, classified, out, batch_id).select("arrival_seq", "request_id", "outcome", "log_id")
 
 
 APPENDED_COLUMNS = ["request_id", "conversation_id", "status", "latency_ms", "total_tokens", "requested_at", "created_at"]
 
 
 def append_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run envelope ingest, then single-log ingest (which sees the envelopes' new rows as stored); return the table."""
+    """Run envelope ingest, then single-log ingest (which sees the envelopes' new rows as stored); return the table.
+
+    Both runs share one pass over the bodies, the threads and the stored
+    logs: with all envelope entries ordered before the single bodies, a
+    request id that an envelope creates is taken for them.  A replay looks
+    the stored logs up for each run, as a run leaves out its own earlier rows
+    but not those of the other.
+    """
+    configure(spark)
     out = out or scratch_path(spark, "append_logs")
-    ingest_batches(spark, root, out)
-    ingest_logs(spark, root, out)
+    content = content_id(read_table(spark, root, "log_payloads"))
+    envelopes, singles = f"envelopes-{content}", f"singles-{content}"
+    if any(has_batch(spark, place, "inference_logs", batch) for place in (root, out) for batch in (envelopes, singles)):
+        ingest_batches(spark, root, out, envelopes)
+        ingest_logs(spark, root, out, singles)
+    else:
+        entries = ingest_entries(_parsed(spark, root), envelopes=True, singles=True)
+        order = F.struct(~F.col("in_batch"), I.order_key())
+        classified = classify_entries(spark, entries, root, out, envelopes, order)
+        ingest_batches(spark, root, out, envelopes, classified.where("in_batch"))
+        ingest_logs(spark, root, out, singles, classified.where(~F.col("in_batch")))
     return read_continued(spark, root, out, "inference_logs", APPENDED_COLUMNS)

@@ -106,6 +106,12 @@ def content_id(rows: DataFrame) -> str:
     return hashlib.md5(repr([str(value) for value in found]).encode()).hexdigest()[:16]
 
 
+def has_batch(spark: SparkSession, root: str, name: str, batch_id: str) -> bool:
+    """Whether batch ``batch_id`` has been appended to a table since its newest snapshot."""
+    folder, newest = _newest(spark, root, name)
+    return path_exists(spark, f"{folder}/since={newest}/batch_id={batch_id}")
+
+
 def append_rows(df: DataFrame, out: str, name: str, batch_id: str, key: str = "id", partition_by: list[str] | None = None) -> None:
     """Append ``df`` to a table as batch ``batch_id``, without rows whose ``key`` that batch has added before."""
     spark = df.sparkSession

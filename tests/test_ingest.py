@@ -192,3 +192,39 @@ def test_replay_adds_nothing(spark, scratch, sf001):
 def test_request_ids_are_unique_after_append(spark, scratch, sf001):
     table = P.append_logs(spark, sf001, out=scratch)
     assert table.count() == table.select("request_id").distinct().count()
+
+
+def test_append_looks_the_stored_logs_up_once_and_stores_what_both_runs_store(spark, scratch, sf001, monkeypatch):
+    """Made-up bodies: envelopes and single bodies share request ids, in either order of arrival; some name no thread."""
+    for name in ("chat_threads", "inference_logs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    known = [r.id for r in spark.read.parquet(f"{scratch}/chat_threads.parquet").orderBy("id").limit(2).collect()]
+    old = spark.read.parquet(f"{scratch}/inference_logs.parquet").agg(F.min("request_id")).first()[0]
+
+    def log(i, thread=0, **more):
+        return payload(requestId=rid(i), conversationId=known[thread] if thread is not None else rid(99), **more)
+
+    texts = [
+        json.dumps(log(1, model="single")), json.dumps({"logs": [log(1, model="envelope"), log(2, thread=None), log(3)]}),
+        json.dumps(log(2)), json.dumps(log(3, thread=None)), json.dumps(log(3)), json.dumps(log(4, latencyMs=2**31)), json.dumps(log(4)),
+        json.dumps({"logs": [log(4, inputTokens=2**31), log(5) | {"requestId": old}]}), json.dumps({"logs": [log(6), log(7, provider="none")]}),
+        json.dumps(log(6) | {"requestId": old}), "[1]", "{", json.dumps({"logs": []}),
+    ]
+    bodies(spark, texts).write.parquet(f"{scratch}/log_payloads.parquet")
+    lookups, look_up = [], P.stored_requests
+    monkeypatch.setattr(P, "stored_requests", lambda *args: lookups.append(args) or look_up(*args))
+
+    def written(out, table, *columns):
+        return sorted(map(repr, spark.read.parquet(f"{scratch}/{out}/{table}").select(*columns, "batch_id").collect()))
+
+    tables = []
+    for _ in range(2):  # the second time as a replay
+        tables.append(sorted(map(repr, P.append_logs(spark, scratch, out=f"{scratch}/at_once").collect())))
+        assert len(lookups) == 1 or len(tables) == 2
+        P.ingest_batches(spark, scratch, out=f"{scratch}/apart")
+        P.ingest_logs(spark, scratch, out=f"{scratch}/apart")
+        assert written("at_once", "receipts", *P.RECEIPT_COLUMNS) == written("apart", "receipts", *P.RECEIPT_COLUMNS)
+        rows = written("at_once", "inference_logs/since=-1", *I.STORED_COLUMNS)
+        assert rows == written("apart", "inference_logs/since=-1", *I.STORED_COLUMNS)
+        assert len(rows) == 4 and sum("model='envelope'" in r for r in rows) == 1
+    assert tables[0] == tables[1]
