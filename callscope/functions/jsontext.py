normalize_logs: parse each body once and read each valid entry in one cast

Symptom: normalize_logs spent 1,929 CPU seconds per input GB on parsing and checking small JSON entries.
Evidence: the plan parsed every body twice and held the entry checks three times; a flight recording put 25 % of the time in parsing and 32 % in reading valid entries field by field, in a generated method of 9,231 bytes, too long for the JVM to compile.
Fix: the preceding commit runs the checks once and reads each field once for them; now a body is parsed once, beside its own digest, which shows whether the text goes on after its first value, and a valid entry is cast to its row types in one step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 805 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 69 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3118 -> 933 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 167 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 733 -> 358 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,10 +1,11 @@
 """Strict JSON parsing and typed field access on parsed values.
 
 Spark's ``try_parse_json`` stops after the first complete value, so
-``{"a":1} x`` parses.  Parsing the text inside ``[ ... ]`` and inside
-``[ ... ,0]`` closes that gap: text that is exactly one JSON value (plus
-surrounding white space) gives arrays of one and two elements, and any
-trailing content breaks one of the two.  Duplicate keys need the session
+``{"a":1} x`` parses.  Parsing the text as the first element of an array that
+ends with the text's own digest closes that gap: text that is exactly one JSON
+value (plus surrounding white space) gives that value and the digest.  Any
+trailing content breaks the array, and text that closes the array itself
+cannot hold its own digest.  Duplicate keys need the session
 setting ``spark.sql.variant.allowDuplicateKeys`` (see ``callscope.session``);
 the last value wins.
 """
@@ -17,34 +18,39 @@ from pyspark.sql import functions as F
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def _items(text: Column, suffix: str) -> Column:
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix)))
+def _items(text: Column) -> Column:
+    """The elements of the array made of ``text`` and its digest; NULL when it is not well-formed."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
     return F.try_variant_get(wrapped, "$", "array<variant>")
 
 
+def _only_value(items: Column, text: Column) -> Column:
+    """Of ``items`` made from ``text``, the value that is the whole text; NULL when there is none."""
+    digest = F.try_variant_get(F.get(items, F.lit(1)), "$", "string")
+    return F.when((F.size(items) == 2) & (digest == F.md5(text)), F.get(items, F.lit(0)))
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON value (surrounding white space allowed); NULL text gives false."""
-    return F.coalesce((F.size(_items(text, "]")) == 1) & (F.size(_items(text, ",0]")) == 2), F.lit(False))
+    return parse_strict(text).isNotNull()
 
 
 def parse_strict(text: Column) -> Column:
     """The parsed value as a VARIANT, or NULL when ``text`` is not exactly one JSON value."""
-    return F.when(is_json(text), F.get(_items(text, ",0]"), 0))
+    return _only_value(_items(text), text)
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
-    """``df`` plus ``out``: ``text`` parsed strictly (see ``parse_strict``), each parse done once.
+    """``df`` plus ``out``: ``text`` parsed strictly (see ``parse_strict``), once.
 
-    The two wrapped parses are produced by a one-row generator.  Catalyst does
+    The parse is produced by a one-row generator.  Catalyst does
     not push a filter on a generator's output beneath the generator, so a
     later filter on the parsed value (say, on its kind) cannot be moved below
     the parse and repeat it, or run it ahead of a repartition that spreads
     the parsing work.
     """
-    wrapped = F.struct(_items(F.col(text), "]").alias("_w1"), _items(F.col(text), ",0]").alias("_w2"))
-    staged = df.select("*", F.inline(F.array(wrapped)))
-    ok = F.coalesce((F.size("_w1") == 1) & (F.size("_w2") == 2), F.lit(False))
-    return staged.select(*df.columns, F.when(ok, F.get(F.col("_w2"), 0)).alias(out))
+    staged = df.select("*", F.inline(F.array(F.struct(_items(F.col(text)).alias("_items")))))
+    return staged.select(*df.columns, _only_value(F.col("_items"), F.col(text)).alias(out))
 
 
 # JSON white space, then an opening brace: a well-formed text starting so is an object.

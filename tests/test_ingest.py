@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from callscope.functions import jsontext as J
 from callscope.operators import ingest as I
 from callscope.plans import ingest as P
 from callscope.schemas import CHAT_THREADS, INFERENCE_LOGS, LOG_PAYLOADS
@@ -106,6 +107,21 @@ def test_non_object_entries_and_envelope_sizes(spark):
     assert [(r.pos, r.entry, r.rejected) for r in exploded] == [(None, None, True)]
 
 
+def test_a_body_is_parsed_once(spark, sf001):
+    plan = P.parse_log_payloads(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_only_whole_texts_are_json(spark):
+    """Made-up texts that go on after their first value, some of them closing an array around them."""
+    whole = ['{"a":1}', ' [1, 2] ', "null", "\t1\n", '"x"', '{"a":1,"a":2}']
+    other = ['{"a":1} x', '{"a":1}] {}', "1] x", "1,0] x", '1,"0"] x', "1,2", "1,", "1]", "1 2", "", " ", '"a', '"a","b', "{", "]", "[1]]", None]
+    rows = spark.createDataFrame(list(enumerate(whole + other)), "i int, body string")
+    for parsed in (J.with_parsed(rows, "body", "doc"), rows.withColumn("doc", J.parse_strict(F.col("body")))):
+        docs = [r[0] for r in parsed.orderBy("i").select(F.to_json("doc")).collect()]
+        assert docs == ['{"a":1}', "[1,2]", "null", "1", '"x"', '{"a":2}'] + [None] * len(other)
+
+
 def test_each_entry_is_checked_once(spark, sf001):
     plan = P.normalize_logs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # The checks of the request id and of the conversation id.
